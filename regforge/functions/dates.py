@@ -45,5 +45,5 @@ def parse_day_first(text: Column) -> Column:
     iso = F.format_string("%04d-%02d-%02d", year, month, day.cast("int"))
     return F.when(
         text.rlike(DAY_FIRST_PATTERN) & month.isNotNull(),
-        F.try_to_date(iso, F.lit("yyyy-MM-dd")),
+        F.try_to_date(iso, "yyyy-MM-dd"),
     )
