@@ -83,13 +83,17 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int = 5) -> DataFrame:
     )
 
 
-def distinct_estimates(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values, one pass for all columns.
+def distinct_estimates(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimates of distinct non-null values, one pass for all columns.
 
-    ``rsd`` is the relative standard deviation; 0.01 keeps estimates within
-    5% with overwhelming probability, using about 16 KB of state per column.
+    Each column feeds one sketch of 2**lg_k buckets (lg_k = 14: relative
+    standard error about 0.8%, so estimates stay well within 5%). Sketches
+    are compact binary buffers that merge map-side and across partitions.
+    Values are compared as text, which keeps distinct values distinct.
     """
-    est = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(c) for c in columns])
+    est = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(col(c).cast("string"), lg_k)).alias(c) for c in columns]
+    )
     return melt(est, [], columns, "column_name", "n_distinct").select(
         "column_name", F.col("n_distinct").cast("double")
     )

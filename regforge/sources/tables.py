@@ -28,12 +28,19 @@ def read_table(
     name: str,
     columns: list[str] | None = None,
     position: bool = False,
+    balance: bool = True,
 ) -> DataFrame:
     """Read one source table.
 
     ``position=True`` adds ``_ord``, a struct of the file path and the row
     index inside that file. It orders rows as the download lists them, is
     stable across re-reads and task retries, and costs no shuffle.
+
+    With ``balance``, a table whose scan plans fewer splits than the
+    cluster's default parallelism (a small download stored as one row
+    group reads in a single task) is spread round-robin over that many
+    partitions. Large tables already scan in many splits and are left as
+    they are.
     """
     df = spark.read.parquet(table_path(base, name))
     picked = [col(c) for c in (columns if columns is not None else df.columns)]
@@ -44,7 +51,12 @@ def read_table(
                 F.col("_metadata.row_index").alias("row"),
             ).alias(POSITION)
         )
-    return df.select(*picked)
+    out = df.select(*picked)
+    if balance:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            out = out.repartition(target)
+    return out
 
 
 def position_order(df: DataFrame) -> list[Column]:
