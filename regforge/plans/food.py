@@ -61,7 +61,9 @@ PART_A_ROLLUP = "PartAAllSections"
 # First id of the species register.
 SPECIES_FIRST_ID = 11
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 # --------------------------------------------------------------------------
@@ -389,8 +391,8 @@ def rollup_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """
     food = _food(spark, base)
     sections = [c for c in food.columns if c.startswith(PART_A_PREFIX)]
-    items = F.flatten(F.array(*[F.coalesce(split_on(clean_cell(col(c)), LIST_SEP), _EMPTY) for c in sections]))
-    rollup = F.coalesce(split_on(clean_cell(col(PART_A_ROLLUP)), LIST_SEP), _EMPTY)
+    items = F.flatten(F.array(*[F.coalesce(split_on(clean_cell(col(c)), LIST_SEP), _empty()) for c in sections]))
+    rollup = F.coalesce(split_on(clean_cell(col(PART_A_ROLLUP)), LIST_SEP), _empty())
     rows = food.select(clean_cell(col(APP)).alias(APP), items.alias("_s"), rollup.alias("_r"))
     return rows.where(F.array_sort("_s") != F.array_sort("_r")).select(
         APP, F.size("_r").cast("long").alias("n_rollup"), F.size("_s").cast("long").alias("n_sections")
@@ -468,7 +470,7 @@ def food_row_problems(food: DataFrame) -> DataFrame:
     Decided within each row from its own cells; no join.
     """
     headers = section_headers_of(food.columns)
-    pieces = F.flatten(F.array(*[F.coalesce(split_on(clean_cell(col(h)), LIST_SEP), _EMPTY) for h in headers]))
+    pieces = F.flatten(F.array(*[F.coalesce(split_on(clean_cell(col(h)), LIST_SEP), _empty()) for h in headers]))
     facs = F.transform(pieces, facility_of)
     app = clean_cell(col(APP))
     species = clean_cell(col("Species"))
