@@ -19,22 +19,26 @@ MONTH_NAMES = (
 # Two-digit years from this value up are read as 19xx, lower ones as 20xx.
 CENTURY_PIVOT = 69
 
-_SEP = r"[^\p{L}\p{N}]+"
-DAY_FIRST_PATTERN = (
-    r"^([0-9]{1,2})" + _SEP + r"([0-9]{1,2}|[A-Za-z]+)" + _SEP + r"([0-9]{4}|[0-9]{2})\z"
-)
+# Separators: runs of characters that are neither letters nor digits.
+SEPARATOR = r"[^\p{L}\p{N}]+"
+DAY_PATTERN = "^[0-9]{1,2}$"
+MONTH_PATTERN = "^([0-9]{1,2}|[A-Za-z]+)$"
+YEAR_PATTERN = "^([0-9]{4}|[0-9]{2})$"
 
 
 def parse_day_first(text: Column) -> Column:
-    """Parse ``text`` as a day-first date; null when it is not one."""
-    day = F.regexp_extract(text, DAY_FIRST_PATTERN, 1)
-    month_text = F.regexp_extract(text, DAY_FIRST_PATTERN, 2)
-    year_text = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
+    """Parse ``text`` as a day-first date; null when it is not one.
+
+    The text is split once on separator runs; it is a date when it has
+    exactly three parts (a leading or trailing separator makes an empty
+    part) of the shapes day, month, year, and the date exists.
+    """
+    parts = F.split(text, SEPARATOR, -1)
+    day, month_text, year_text = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
     names = F.array(*[F.lit(m) for m in MONTH_NAMES], *[F.lit(m[:3]) for m in MONTH_NAMES])
     name_pos = F.array_position(names, F.lower(month_text))
-    month = (
-        F.when(month_text.rlike("^[0-9]+$"), month_text.cast("int"))
-        .when(name_pos > 0, ((name_pos - 1) % 12 + 1).cast("int"))
+    month = F.when(month_text.rlike("^[0-9]+$"), month_text.cast("int")).when(
+        name_pos > 0, ((name_pos - 1) % 12 + 1).cast("int")
     )
     short_year = year_text.cast("int")
     year = (
@@ -42,8 +46,11 @@ def parse_day_first(text: Column) -> Column:
         .when(short_year >= CENTURY_PIVOT, short_year + 1900)
         .otherwise(short_year + 2000)
     )
-    iso = F.format_string("%04d-%02d-%02d", year, month, day.cast("int"))
-    return F.when(
-        text.rlike(DAY_FIRST_PATTERN) & month.isNotNull(),
-        F.try_to_date(iso, "yyyy-MM-dd"),
+    shaped = (
+        (F.size(parts) == 3)
+        & day.rlike(DAY_PATTERN)
+        & month_text.rlike(MONTH_PATTERN)
+        & year_text.rlike(YEAR_PATTERN)
     )
+    iso = F.format_string("%04d-%02d-%02d", year, month, day.cast("int"))
+    return F.when(shaped & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))

@@ -30,12 +30,16 @@ def melt(
     value_col: str = "value",
     value: Callable[[Column], Column] | None = None,
     extra: dict[str, Callable[[str], Column]] | None = None,
+    keep: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """One row per (input row, melted column); nulls are kept.
 
     ``value`` transforms each cell (e.g. cleaning). ``extra`` adds columns
     computed from the column name; given literal names they are folded to
-    constants by the optimizer.
+    constants by the optimizer. ``keep`` is a predicate on the (transformed)
+    value; a null predicate drops the cell. It runs as a filter fused with
+    the generator in one generated-code stage (a higher-order filter inside
+    the generator would disable code generation for the whole stage).
     """
     value = value or (lambda c: c)
     extra = extra or {}
@@ -48,7 +52,15 @@ def melt(
         for name in columns
     ]
     id_cols = [col(i) if isinstance(i, str) else i for i in ids]
-    return df.select(*id_cols, F.inline(F.array(*cells)))
+    if any(not isinstance(i, str) for i in ids):
+        # Compute derived id columns once per input row, below the generator;
+        # written in the same select they would be evaluated per output row.
+        staged = df.select(*id_cols, *[col(c) for c in columns])
+        df, id_cols = staged, [col(c) for c in staged.columns[: len(id_cols)]]
+    out = df.select(*id_cols, F.inline(F.array(*cells)))
+    if keep is not None:
+        out = out.where(F.coalesce(keep(F.col(value_col)), F.lit(False)))
+    return out
 
 
 def split_rows(

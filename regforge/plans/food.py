@@ -90,7 +90,8 @@ def facility_items(food: DataFrame) -> DataFrame:
         "_cell",
         value=clean_cell,
         extra={"part": lambda h: part_of(F.lit(h)), "section": lambda h: section_of(F.lit(h))},
-    ).where(F.col("_cell").isNotNull())
+        keep=lambda v: v.isNotNull(),
+    )
     items = cells.select(
         APP, "_header", "part", "section", "_cell",
         F.posexplode(split_on(F.col("_cell"), LIST_SEP)).alias("_pos", "_piece"),
@@ -131,8 +132,8 @@ def species_long_of(food: DataFrame, positions: bool = False) -> DataFrame:
 def species_from_flags_of(food: DataFrame) -> DataFrame:
     """``(AppNo, species)``: one row per non-null species flag cell."""
     flags = columns_between(food, *SPECIES_FLAGS)
-    cells = melt(food, [clean_cell(col(APP)).alias(APP)], flags, "species", "_v", value=clean_cell)
-    return cells.where(F.col("_v").isNotNull()).select(APP, "species")
+    cells = melt(food, [clean_cell(col(APP)).alias(APP)], flags, "species", "_v", value=clean_cell, keep=lambda v: v.isNotNull())
+    return cells.select(APP, "species")
 
 
 def _food(spark: SparkSession, base: str, position: bool = False) -> DataFrame:

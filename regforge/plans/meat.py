@@ -141,9 +141,12 @@ def outcome_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
 def flag_value_domain(spark: SparkSession, base: str) -> DataFrame:
     """Counts of flag values other than Yes and No, nulls included."""
     m = _meat(spark, base)
-    cells = melt(m, [], flag_columns(m), "flag", "value", value=clean_cell)
-    odd = F.coalesce(~F.col("value").isin(YES, NO), F.lit(True))
-    return count_by(cells.where(odd), ["flag", "value"])
+
+    def odd(v):
+        return F.coalesce(~v.isin(YES, NO), F.lit(True))
+
+    cells = melt(m, [], flag_columns(m), "flag", "value", value=clean_cell, keep=odd)
+    return count_by(cells, ["flag", "value"])
 
 
 def _any_yes(meat: DataFrame):
@@ -207,8 +210,9 @@ def operations_per_approval(spark: SparkSession, base: str) -> DataFrame:
         "_v",
         value=clean_cell,
         extra={"_flag": lambda f: F.lit(index[f])},
+        keep=lambda v: v != NO,
     )
-    kept = cells.where(F.col("_v") != NO)
+    kept = cells
     listed = attach_group_list(
         kept, [APPROVAL, "Activity"], F.col("operation"), [F.col(POSITION), F.col("_flag")], "operations"
     )
@@ -222,8 +226,14 @@ def audit_date_quarantine(spark: SparkSession, base: str, out: str | None = None
     ``out``, by default the session's checkpoint folder) and returned from it.
     """
     m = _meat(spark, base)
-    cells = melt(m, [clean_cell(col(APPROVAL)).alias(APPROVAL)], list(DATE_COLUMNS), "column_name", "value", value=clean_cell)
-    bad = cells.where(F.col("value").isNotNull() & parse_day_first(F.col("value")).isNull())
+
+    def unreadable(v):
+        return v.isNotNull() & parse_day_first(v).isNull()
+
+    bad = melt(
+        m, [clean_cell(col(APPROVAL)).alias(APPROVAL)], list(DATE_COLUMNS), "column_name", "value",
+        value=clean_cell, keep=unreadable,
+    )
     return spark.read.parquet(write_side_table(bad, out, "audit_date_quarantine"))
 
 
@@ -285,7 +295,7 @@ def _register_rows(meat: DataFrame) -> DataFrame:
     ]
     if RELEASED in meat.columns:
         ids.append(col(RELEASED).alias(RELEASED))
-    cells = melt(meat, ids, flags, "_operation", "_flag", value=clean_cell).where(F.col("_flag") == YES)
+    cells = melt(meat, ids, flags, "_operation", "_flag", value=clean_cell, keep=lambda v: v == YES)
     return cells.withColumn("_code", F.explode_outer(split_on(F.col("_activity"), " ")))
 
 
