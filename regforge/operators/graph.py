@@ -8,8 +8,6 @@ level, not the whole history. The driver only sees row counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,34 +22,36 @@ def ancestors(
 ) -> DataFrame:
     """Every (child, ancestor) pair within each group, with the fewest links.
 
-    Breadth-first: level d + 1 extends level d by one link and keeps only
-    pairs not reached before, so a pair is found first at its shortest
-    distance and cycles end the loop. The join key is the frontier's
-    ancestor; each node has few parents, so a popular ancestor only makes
-    the frontier side of its key long, never a product.
+    Path doubling: the table of known pairs is joined with itself, so after
+    step k it holds every pair whose shortest chain has at most 2**k links,
+    at its shortest distance (a shortest chain splits into two shortest
+    halves). It takes about log2 of the deepest chain steps instead of one
+    step per level. A step that adds no pair and shortens no distance
+    leaves the table closed under chaining, which ends the loop; cycles
+    give finitely many pairs, so they end it too. Duplicate chains through
+    different middles merge map-side before the shuffle.
     """
     g = list(groups)
     edges = links.select(*g, F.col(child).alias("_a"), F.col(parent).alias("_b")).distinct()
-    edges = edges.checkpoint(eager=True)
-    level = edges.withColumn("_d", F.lit(1))
-    levels = [level]
+    known = edges.withColumn("_d", F.lit(1)).checkpoint(eager=True)
+    size = _size(known)
     while True:
-        step = (
-            level.alias("f")
+        via = (
+            known.alias("l")
             .join(
-                edges.alias("e"),
-                [F.col(f"f.{k}") == F.col(f"e.{k}") for k in g] + [F.col("f._b") == F.col("e._a")],
+                known.alias("r"),
+                [F.col(f"l.{k}") == F.col(f"r.{k}") for k in g] + [F.col("l._b") == F.col("r._a")],
             )
-            .select(*[F.col(f"f.{k}") for k in g], F.col("f._a"), F.col("e._b"), (F.col("f._d") + 1).alias("_d"))
-            .distinct()
+            .select(*[F.col(f"l.{k}") for k in g], F.col("l._a"), F.col("r._b"), (F.col("l._d") + F.col("r._d")).alias("_d"))
+        )
+        grown = (
+            known.unionByName(via).groupBy(*g, "_a", "_b").agg(F.min("_d").alias("_d")).checkpoint(eager=True)
         )
-        known = reduce(DataFrame.unionByName, levels).select(*g, "_a", "_b")
-        fresh = step.join(known, [*g, "_a", "_b"], "left_anti").checkpoint(eager=True)
-        if fresh.isEmpty():
+        grown_size = _size(grown)
+        if grown_size == size:
             break
-        levels.append(fresh)
-        level = fresh
-    return reduce(DataFrame.unionByName, levels).select(
+        known, size = grown, grown_size
+    return known.select(
         *g,
         F.col("_a").alias(child),
         F.col("_b").alias(ancestor_col),
@@ -59,6 +59,12 @@ def ancestors(
     )
 
 
+def _size(pairs: DataFrame) -> tuple[int, int]:
+    """Pair count and distance total; both unchanged means nothing changed."""
+    row = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum("_d").alias("d")).first()
+    return row["n"], row["d"] or 0
+
+
 def cycle_members(parent_of: DataFrame, node: str, parent: str) -> DataFrame:
     """Nodes that lie on a cycle of a graph where each node has at most one parent.
 
