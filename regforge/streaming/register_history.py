@@ -75,15 +75,13 @@ def register_history_of(
     by_snapshot = Window.partitionBy(*[col(c) for c in snapshot]).orderBy(col(time))
     releases = releases.withColumn("_next", F.lead(col(time)).over(by_snapshot))
     obs = join_null_safe(observed, releases, [*snapshot, time], "left")
-    attrs = F.struct(*[col(a) for a in attributes])
-    by_key = Window.partitionBy(*[col(k) for k in key]).orderBy(col(time), attrs)
-    prev_attrs = F.lag(attrs).over(by_key)
-    prev_next = F.lag(F.col("_next")).over(by_key)
-    starts = prev_attrs.isNull() | ~prev_attrs.eqNullSafe(attrs) | ~prev_next.eqNullSafe(col(time))
-    marked = obs.withColumn("_attrs", attrs).withColumn("_new", F.when(starts, 1).otherwise(0))
-    running = Window.partitionBy(*[col(k) for k in key]).orderBy(col(time), F.col("_attrs")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    by_key = Window.partitionBy(*[col(k) for k in key]).orderBy(col(time), F.col("_attrs"))
+    prev_attrs = F.lag("_attrs").over(by_key)
+    prev_next = F.lag("_next").over(by_key)
+    starts = prev_attrs.isNull() | ~prev_attrs.eqNullSafe(F.col("_attrs")) | ~prev_next.eqNullSafe(col(time))
+    marked = obs.withColumn("_attrs", F.struct(*[col(a) for a in attributes]))
+    marked = marked.withColumn("_new", F.when(starts, 1).otherwise(0))
+    running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = marked.withColumn("_version", F.sum("_new").over(running))
     versions = marked.groupBy(*[col(k) for k in key], "_version").agg(
         F.first("_attrs").alias("_attrs"),
