@@ -595,13 +595,16 @@ def presence_matrix(
 ) -> DataFrame:
     """Mark which (row keys, column value) combinations occur.
 
-    ``pairs`` must already be distinct. The column values are counted first;
-    up to ``max_columns`` of them become columns (pivot with the value list
-    given, so no second discovery pass), each cell ``mark`` or null. Above
+    ``pairs`` must already be distinct; it is checkpointed once, as the
+    label count, the label list and the pivot all read it. The column
+    values are counted first; up to ``max_columns`` of them become columns
+    (pivot with the value list given, so no second discovery pass), each
+    cell ``mark`` or null. Above
     that the result keeps one row per row key with the sorted list of its
     values in ``column``, which holds the same information without a schema
     that grows with the data.
     """
+    pairs = pairs.checkpoint(eager=True)
     labels = pairs.select(column).distinct()
     if labels.count() <= max_columns:
         values = sorted(r[0] for r in labels.collect())
