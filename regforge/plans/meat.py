@@ -15,11 +15,14 @@ measures before choosing a broadcast.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regforge.functions.dates import parse_day_first
-from regforge.functions.text import clean_cell, col, split_on
+from regforge.functions.text import CELL_PAD, clean_cell, col, split_on
 from regforge.operators.ids import assign_ids
 from regforge.operators.profile import distinct_estimates, top_values
 from regforge.operators.relate import attach_group_list, count_by, join_null_safe
@@ -150,10 +153,16 @@ def flag_value_domain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _any_yes(meat: DataFrame):
-    return F.exists(
-        F.array(*[clean_cell(col(f)) for f in flag_columns(meat)]),
-        lambda v: F.coalesce(v == YES, F.lit(False)),
-    )
+    """Whether any operation flag of the row is Yes (never null).
+
+    A plain OR of comparisons with one null guard outside, which code
+    generation compiles into a short method; a higher-order ``exists`` over
+    an array of the flags would be interpreted row by row. A cleaned cell
+    equals ``Yes`` exactly when its trimmed text does, so the comparison
+    skips the null-token check.
+    """
+    hits = [F.btrim(col(f), F.lit(CELL_PAD)) == YES for f in flag_columns(meat)]
+    return F.coalesce(reduce(operator.or_, hits), F.lit(False))
 
 
 def establishments_without_operations(spark: SparkSession, base: str) -> DataFrame:
