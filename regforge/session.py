@@ -6,10 +6,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from measured
 # sizes, coalesces small shuffles and splits skewed partitions.
+# Shuffles aim at partitions of about 256 MiB after coalescing, so set
+# spark.sql.shuffle.partitions high for the cluster (several per core at the
+# largest input) and let adaptive execution merge the small ones.
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
