@@ -152,7 +152,7 @@ def flag_value_domain(spark: SparkSession, base: str) -> DataFrame:
     return count_by(cells, ["flag", "value"])
 
 
-def _any_yes(meat: DataFrame):
+def any_operation(meat: DataFrame):
     """Whether any operation flag of the row is Yes (never null).
 
     A plain OR of comparisons with one null guard outside, which code
@@ -169,7 +169,7 @@ def establishments_without_operations(spark: SparkSession, base: str) -> DataFra
     """Approval numbers none of whose rows flags any operation Yes."""
     m = _meat(spark, base)
     per = m.groupBy(clean_cell(col(APPROVAL)).alias(APPROVAL)).agg(
-        F.count(F.lit(1)).alias("n"), F.max(_any_yes(m)).alias("_yes")
+        F.count(F.lit(1)).alias("n"), F.max(any_operation(m)).alias("_yes")
     )
     return per.where(~F.col("_yes")).select(APPROVAL, "n")
 
@@ -317,9 +317,21 @@ ESTABLISHMENT_COLUMNS = (
 
 
 def encode_establishments(rows: DataFrame, types: DataFrame, operations: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Swap activity code, operation acronym and outcome for register keys."""
-    rows = rows.join(types.select(F.col("Activity").alias("_code"), "meat-establishment-type"), "_code", "left")
-    rows = rows.join(operations.select(F.col("acronym").alias("_operation"), "meat-establishment-operation"), "_operation", "left")
+    """Swap activity code, operation acronym and outcome for register keys.
+
+    The type and operation registers are fixed code lists (three and twenty
+    rows), so they are broadcast and the melted rows are not shuffled for
+    them. The outcome register comes from the data; adaptive execution
+    broadcasts it when its measured size allows.
+    """
+    rows = rows.join(
+        F.broadcast(types.select(F.col("Activity").alias("_code"), "meat-establishment-type")), "_code", "left"
+    )
+    rows = rows.join(
+        F.broadcast(operations.select(F.col("acronym").alias("_operation"), "meat-establishment-operation")),
+        "_operation",
+        "left",
+    )
     rows = join_null_safe(
         rows, outcomes.select(F.col("name").alias("_outcome"), "meat-establishment-outcome"), ["_outcome"], "left"
     )
@@ -355,5 +367,5 @@ def establishment_register(spark: SparkSession, base: str) -> DataFrame:
 def county_list(spark: SparkSession, base: str) -> DataFrame:
     """Distinct local authorities (counties) of establishments in the register."""
     m = _meat(spark, base)
-    rows = m.where(_any_yes(m)).select(clean_cell(col("County")).alias("local-authority"))
+    rows = m.where(any_operation(m)).select(clean_cell(col("County")).alias("local-authority"))
     return rows.distinct()

@@ -26,12 +26,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regforge.functions.text import col
+from regforge.functions.text import clean_cell, col
 from regforge.operators.relate import join_null_safe
 from regforge.plans.meat import (
+    APPROVAL,
     ESTABLISHMENT_COLUMNS,
     RELEASED,
     _register_rows,
+    any_operation,
     encode_establishments,
     operation_register,
     outcome_register_of,
@@ -62,16 +64,20 @@ def register_history_of(
     attributes: Sequence[str] = ENTRY_ATTRIBUTES,
     snapshot: Sequence[str] = (ESTABLISHMENT,),
     time: str = RELEASED,
+    releases: DataFrame | None = None,
 ) -> DataFrame:
     """Versions of every entry with start and end times and dates.
 
     Windows are partitioned by entry key or by establishment, never
     globally; each establishment's release times are listed once to find
-    the release that follows each observation.
+    the release that follows each observation. ``releases`` gives the
+    distinct (snapshot columns, time) pairs when they are cheaper to get
+    elsewhere; by default they are taken from ``observed``.
     """
     key, attributes, snapshot = list(key), list(attributes), list(snapshot)
     observed = observed.select(*[col(c) for c in (*key, *attributes, time)]).distinct()
-    releases = observed.select(*[col(c) for c in snapshot], col(time)).distinct()
+    if releases is None:
+        releases = observed.select(*[col(c) for c in snapshot], col(time)).distinct()
     by_snapshot = Window.partitionBy(*[col(c) for c in snapshot]).orderBy(col(time))
     releases = releases.withColumn("_next", F.lead(col(time)).over(by_snapshot))
     obs = join_null_safe(observed, releases, [*snapshot, time], "left")
@@ -100,9 +106,21 @@ def register_history_of(
 
 
 def establishment_register_history(spark: SparkSession, base: str) -> DataFrame:
-    """Establishment register versions over all releases of the audit download."""
+    """Establishment register versions over all releases of the audit download.
+
+    An establishment's releases are those in which one of its rows flags an
+    operation Yes, since exactly those rows give observations. They are read
+    straight from the download's approval, release and flag columns, so the
+    melt of the flags runs once.
+    """
     meat = read_table(spark, base, "meat_audits")
-    return register_history_of(observations_of(meat))
+    return register_history_of(observations_of(meat), releases=release_times_of(meat))
+
+
+def release_times_of(meat: DataFrame) -> DataFrame:
+    """Distinct (establishment, release time) of rows that flag an operation Yes."""
+    listed = meat.where(any_operation(meat))
+    return listed.select(clean_cell(col(APPROVAL)).alias(ESTABLISHMENT), col(RELEASED)).distinct()
 
 
 def merge_release(observations_path: str, outcomes: DataFrame):
