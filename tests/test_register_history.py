@@ -3,7 +3,14 @@
 import datetime as dt
 from collections import defaultdict
 
-from regforge.streaming.register_history import register_history_of
+from regforge.sources.tables import read_table
+from regforge.streaming.register_history import (
+    ESTABLISHMENT,
+    RELEASED,
+    observations_of,
+    register_history_of,
+    release_times_of,
+)
 
 
 def t(day):
@@ -55,3 +62,12 @@ def test_history_matches_replay(spark):
     got = {(r["est"], r["kind"], r["a"], r["b"], r["start_time"], r["end_time"]) for r in hist.collect()}
     assert hist.count() == len(got)
     assert got == replay(OBS)
+
+
+def test_release_times_are_those_of_the_observations(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        meat = read_table(spark, f"{data_dir}/{folder}", "meat_audits")
+        want = {tuple(r) for r in observations_of(meat).select(ESTABLISHMENT, RELEASED).distinct().collect()}
+        got = [tuple(r) for r in release_times_of(meat).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == want
