@@ -96,6 +96,15 @@ def word_chunks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[Words]
             first = last
 
 
+def runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash for each run of ``n`` neighbouring words."""
+    if len(hashes) < n:
+        return np.zeros(0, dtype=np.uint64)
+    total = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers(_BASE, len(hashes)), out=total[1:])
+    return mix((total[n:] - total[:-n]) * _powers(_BASE_INVERSE, len(total) - n))
+
+
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words within a row, and each row's first run.
 
