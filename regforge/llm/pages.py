@@ -52,6 +52,8 @@ _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 _WORD = re.compile(r"[a-z]+", re.I)
 
 Weights = dict[str, float]
+#: A word and a tag of a kind that the labelled pages lack.
+UNSEEN: Weights = {"": 1.0, "<": -0.3}
 
 
 class Page:
@@ -106,7 +108,7 @@ class Page:
         return np.cumsum(out)[:-1] > 0
 
     def scores(self, weights: Weights) -> np.ndarray:
-        other = {True: weights.get("<", -1.0), False: weights.get("", 1.0)}
+        other = {True: weights["<"], False: weights[""]}
         return np.array([weights.get(k, other[t is None]) * (1 if t is None else t.count(" ") + 1 if t.strip() else 0) for k, t in zip(self.kinds, self.texts)])
 
 
@@ -155,9 +157,9 @@ def main_text(source: str | None, weights: Weights) -> str:
 def learn(pages: DataFrame, sample: int, column: str = "html") -> Weights:
     """Log odds that a word in each kind of block, and each tag, belongs to the article.
 
-    Counts at most ``sample`` pages that mark their article; the driver gets one
-    row for each kind of token and task. Without such pages a word weighs 1 and
-    a tag -1.
+    Counts at most ``sample`` pages that mark their article. What stands in
+    menus and the like is left out of them anyway, so it doesn't count. Kinds
+    that these pages lack take the weights ``""`` (a word) and ``"<"`` (a tag).
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,14 +172,15 @@ def learn(pages: DataFrame, sample: int, column: str = "html") -> Weights:
                     inside[a : b + 1] = True
                 if not inside.any():
                     continue
-                for kind, text, there in zip(page.kinds, page.texts, inside.tolist()):
-                    counts[there][kind] += 1 if text is None else len(text.split())
+                for kind, text, there, aside in zip(page.kinds, page.texts, inside.tolist(), page.aside().tolist()):
+                    if not aside:
+                        counts[there][kind] += 1 if text is None else len(text.split())
         rows = [(k, counts[True][k], counts[False][k]) for k in {*counts[True], *counts[False]}]
         yield pa.RecordBatch.from_pylist([{"kind": k, "inside": i, "outside": o} for k, i, o in rows], schema=pa.schema([("kind", pa.string()), ("inside", pa.int64()), ("outside", pa.int64())]))
 
     marked = pages.select(F.col(column)).where(F.lower(column).rlike("<(article|main)[ >]")).limit(sample)
     counts = marked.mapInArrow(count, "kind string, inside long, outside long").groupBy("kind").agg(F.sum("inside"), F.sum("outside")).collect()
-    weights: Weights = {"": 1.0, "<": -1.0}
+    weights = dict(UNSEEN)
     for kind, inside, outside in counts:
         odds = float(np.clip(np.log((inside + 1) / (outside + 1)), -3, 3))
         # A tag inside an article is a small cost, so that tables and lists hold together.
