@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regforge.sources.tables import saved
+
 
 def ancestors(
     links: DataFrame,
@@ -33,7 +35,7 @@ def ancestors(
     """
     g = list(groups)
     edges = links.select(*g, F.col(child).alias("_a"), F.col(parent).alias("_b")).distinct()
-    known = edges.withColumn("_d", F.lit(1)).checkpoint(eager=True)
+    known = edges.withColumn("_d", F.lit(1)).transform(saved)
     size = _size(known)
     while True:
         via = (
@@ -45,7 +47,7 @@ def ancestors(
             .select(*[F.col(f"l.{k}") for k in g], F.col("l._a"), F.col("r._b"), (F.col("l._d") + F.col("r._d")).alias("_d"))
         )
         grown = (
-            known.unionByName(via).groupBy(*g, "_a", "_b").agg(F.min("_d").alias("_d")).checkpoint(eager=True)
+            known.unionByName(via).groupBy(*g, "_a", "_b").agg(F.min("_d").alias("_d")).transform(saved)
         )
         grown_size = _size(grown)
         if grown_size == size:
@@ -73,14 +75,14 @@ def cycle_members(parent_of: DataFrame, node: str, parent: str) -> DataFrame:
     is the set of cycle members (a node with a finite in-tree of height h
     drops out once 2**k > h). Takes about log2 of the deepest tree steps.
     """
-    jump = parent_of.select(F.col(node).alias("_x"), F.col(parent).alias("_y")).checkpoint(eager=True)
+    jump = parent_of.select(F.col(node).alias("_x"), F.col(parent).alias("_y")).transform(saved)
     targets = jump.select("_y").distinct().count()
     while True:
         nxt = (
             jump.alias("a")
             .join(jump.alias("b"), F.col("a._y") == F.col("b._x"))
             .select(F.col("a._x"), F.col("b._y"))
-            .checkpoint(eager=True)
+            .transform(saved)
         )
         n = nxt.select("_y").distinct().count()
         if n == targets:

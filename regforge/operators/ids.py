@@ -17,6 +17,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regforge.sources.tables import saved
+
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
 
@@ -36,7 +38,7 @@ def assign_ids(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    fixed = ranged.checkpoint(eager=True)
+    fixed = ranged.transform(saved)
     pid = F.spark_partition_id()
     sizes = dict(
         (r["pid"], r["n"])

@@ -38,7 +38,7 @@ from regforge.operators.profile import empty_columns as profile_empty
 from regforge.operators.profile import value_counts
 from regforge.operators.relate import collect_ordered, count_by, join_null_safe
 from regforge.operators.reshape import columns_between, melt, nest_rows
-from regforge.sources.tables import POSITION, read_table, write_side_table
+from regforge.sources.tables import POSITION, read_table, saved, write_side_table
 
 FOOD = "food_approvals"
 APP = "AppNo"
@@ -604,7 +604,7 @@ def presence_matrix(
     values in ``column``, which holds the same information without a schema
     that grows with the data.
     """
-    pairs = pairs.checkpoint(eager=True)
+    pairs = pairs.transform(saved)
     labels = pairs.select(column).distinct()
     if labels.count() <= max_columns:
         values = sorted(r[0] for r in labels.collect())

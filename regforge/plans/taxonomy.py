@@ -32,7 +32,7 @@ from regforge.operators.ids import assign_ids
 from regforge.operators.profile import column_has_null as profile_has_null
 from regforge.operators.profile import value_counts
 from regforge.operators.relate import count_by
-from regforge.sources.tables import read_table
+from regforge.sources.tables import read_table, saved
 
 CONCEPTS = "food_concepts"
 LINKS = "concept_links"
@@ -292,7 +292,7 @@ def allergen_register_of(allergens: DataFrame) -> DataFrame:
     known = c.select(F.col("iri").alias("parent"))
     c = c.join(known.withColumn("_k", F.lit(True)), "parent", "left").withColumn(
         "parent", F.when(F.col("_k"), F.col("parent"))
-    ).drop("_k").checkpoint(eager=True)
+    ).drop("_k").transform(saved)
     step = F.struct(F.col("name").alias("label"), F.col("iri").alias("iri"))
     level = c.where(F.col("parent").isNull()).select("iri", F.array(step).alias("path"))
     paths = [level]
@@ -301,7 +301,7 @@ def allergen_register_of(allergens: DataFrame) -> DataFrame:
             c.alias("c")
             .join(level.alias("l"), F.col("c.parent") == F.col("l.iri"))
             .select(F.col("c.iri"), F.concat(F.col("l.path"), F.array(F.struct(F.col("c.name").alias("label"), F.col("c.iri").alias("iri")))).alias("path"))
-            .checkpoint(eager=True)
+            .transform(saved)
         )
         if nxt.isEmpty():
             break

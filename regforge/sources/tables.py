@@ -7,6 +7,8 @@ needs two columns of a 64-column download reads two.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,13 +66,24 @@ def position_order(df: DataFrame) -> list[Column]:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    """The folder for checkpoints, which every executor can reach.
+
+    It is the one that the cluster names in ``spark.checkpoint.dir``. Only a
+    session on a single machine gets a temporary folder where that is unset.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="regforge-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the checkpoint folder, from where lost tasks read it again."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def write_side_table(df: DataFrame, base: str | None, name: str) -> str:
