@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from regforge.llm.components import components
 from regforge.llm.counts import count_slots, slots
 from regforge.llm.words import mix, shingles, word_chunks
-from regforge.sources.tables import table_path
+from regforge.sources.tables import saved, table_path
 
 #: Shingles are counted in a table of 2**BITS slots to tell common ones from rare ones.
 BITS = 22
@@ -120,12 +120,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     common = commonness(docs, words, "text")
-    signed = signatures(docs, common, words, percent).checkpoint()
+    signed = signatures(docs, common, words, percent).transform(saved)
     # Equal sets are one node, which is named by its smallest document.
     nodes = signed.where("n > 0").groupBy("content", "n").agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"))
     posted = nodes.select("node", "n", F.posexplode("prefix").alias("place", "token"))
     shared = posted.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("top"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
-    posted = posted.join(shared, "token").select("token", "node", "n", "place", "top").checkpoint()
+    posted = posted.join(shared, "token").select("token", "node", "n", "place", "top").transform(saved)
 
     wanted = posted.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.join(wanted, "doc_id", "left_semi")
@@ -134,16 +134,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         for rows, sets in shingle_sets(batches, words, "text"):
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "tokens"])
 
-    sets = texts.mapInArrow(tokens, "doc_id long, tokens binary").checkpoint()
+    sets = texts.mapInArrow(tokens, "doc_id long, tokens binary").transform(saved)
 
     typical = posted.where("node <> top.node").where(_may_match(F.col("n"), F.col("place"), F.col("top.n"), F.col("top.place"), percent))
     pairs = typical.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct()
-    links = verify(pairs, sets, common, percent).checkpoint()
+    links = verify(pairs, sets, common, percent).transform(saved)
 
     grouped = components(links)
     placed = posted.join(grouped, "node", "left").select("token", "node", "n", "place", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    placed = placed.join(split, "token").checkpoint()
+    placed = placed.join(split, "token").transform(saved)
     other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "component")])
     apart = placed.join(other, "token").where("node < other_node and component <> other_component")
     apart = apart.where(_may_match(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent))
