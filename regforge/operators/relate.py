@@ -3,9 +3,8 @@
 Registers treat a missing key as a value: a null outcome still finds the
 register row whose name is null. Spark's ``=`` never matches null, so the
 joins here use ``<=>``, which still plans as a hash or sort-merge join.
-No join here forces a broadcast; adaptive execution switches a join to a
-broadcast at run time when the measured side is under
-``spark.sql.autoBroadcastJoinThreshold``, and keeps the shuffle join above it.
+They leave the choice of a broadcast to adaptive execution, which measures the
+sides at run time. Only ``by_keys`` asks for one, after it has counted the keys.
 """
 
 from __future__ import annotations
@@ -16,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regforge.functions.text import col
+from regforge.sources.tables import saved
+
+#: Keys that every executor can hold: some ten megabytes.
+BROADCAST_KEYS = 500_000
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -77,3 +80,14 @@ def attach_group_list(
     """
     lists = collect_ordered(df, keys, value, order, name)
     return join_null_safe(df, lists, list(keys), "left")
+
+
+def by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join (``left_semi``, ``left_anti``) of wide rows with a one-column table of keys.
+
+    Up to ``BROADCAST_KEYS`` distinct keys go to the rows, which then stay where
+    they are; more are joined by a shuffle.
+    """
+    distinct = keys.distinct().transform(saved)
+    few = distinct.count() <= BROADCAST_KEYS
+    return rows.join(F.broadcast(distinct) if few else distinct, keys.columns, how)
