@@ -17,6 +17,7 @@ from regforge.llm.mixing import mix
 from regforge.llm.quality import keep_good
 from regforge.llm.similar import near_duplicates
 from regforge.llm.templates import drop_recurring
+from regforge.operators.relate import by_keys
 from regforge.sources.tables import scratch_root, table_path
 
 
@@ -34,13 +35,13 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id."""
     copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return by_keys(docs, copies, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return docs.join(find_leaks(docs, benchmark).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return by_keys(docs, find_leaks(docs, benchmark).select("doc_id"), "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from regforge.llm.components import components
 from regforge.llm.counts import count_slots, slots
 from regforge.llm.words import mix, shingles, word_chunks
+from regforge.operators.relate import by_keys
 from regforge.sources.tables import saved, table_path
 
 #: Shingles are counted in a table of 2**BITS slots to tell common ones from rare ones.
@@ -77,8 +78,16 @@ def signatures(docs: DataFrame, common: np.ndarray, words: int, percent: int) ->
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, content long, prefix array<int>")
 
 
-def verify(pairs: DataFrame, sets: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, docs: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that share a prefix token in every order and are similar enough."""
+
+    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sets in shingle_sets(batches, words, "text"):
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "tokens"])
+
+    pairs = pairs.transform(saved)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = by_keys(docs.select("doc_id", "text"), ends, "left_semi").mapInArrow(tokens, "doc_id long, tokens binary").transform(saved)
     shared = pairs.sparkSession.sparkContext.broadcast(common)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,18 +136,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     shared = posted.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("top"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
     posted = posted.join(shared, "token").select("token", "node", "n", "place", "top").transform(saved)
 
-    wanted = posted.select(F.col("node").alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi")
-
-    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in shingle_sets(batches, words, "text"):
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "tokens"])
-
-    sets = texts.mapInArrow(tokens, "doc_id long, tokens binary").transform(saved)
-
     typical = posted.where("node <> top.node").where(_may_match(F.col("n"), F.col("place"), F.col("top.n"), F.col("top.place"), percent))
     pairs = typical.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct()
-    links = verify(pairs, sets, common, percent).transform(saved)
+    links = verify(pairs, docs, common, words, percent).transform(saved)
 
     grouped = components(links)
     placed = posted.join(grouped, "node", "left").select("token", "node", "n", "place", F.coalesce("component", "node").alias("component"))
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     apart = placed.join(other, "token").where("node < other_node and component <> other_component")
     apart = apart.where(_may_match(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent))
     rest = apart.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    links = links.union(verify(rest, sets, common, percent))
+    links = links.union(verify(rest, docs, common, words, percent))
 
     # A document links to its node, so that rows with one id and several texts join their groups.
     named = signed.where("n > 0").join(nodes.select("content", "n", "node"), ["content", "n"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
