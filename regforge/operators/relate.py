@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regforge.functions.text import col
-from regforge.sources.tables import saved
+from regforge.sources.tables import stored
 
 #: Keys that every executor can hold: some ten megabytes.
 BROADCAST_KEYS = 500_000
@@ -88,6 +88,6 @@ def by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     Up to ``BROADCAST_KEYS`` distinct keys go to the rows, which then stay where
     they are; more are joined by a shuffle.
     """
-    distinct = keys.distinct().transform(saved)
+    distinct = keys.distinct().transform(stored)
     few = distinct.count() <= BROADCAST_KEYS
     return rows.join(F.broadcast(distinct) if few else distinct, keys.columns, how)

@@ -86,6 +86,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder as a Parquet table and read again.
+
+    It takes a fraction of a checkpoint's disk, but the order of rows is lost.
+    """
+    path = f"{scratch_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_side_table(df: DataFrame, base: str | None, name: str) -> str:
     """Write ``df`` as Parquet to a new folder under ``base`` and return its path.
 
