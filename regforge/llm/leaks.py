@@ -25,6 +25,9 @@ BLOCKS = 4
 _BLOCK = np.uint64(0xFFFF)
 #: Each window length serves items up to this many times as long as the shortest one it fits.
 _LENGTHS = 1.5
+#: Longest window, in word pairs.
+_LONGEST = 255
+_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 def pair_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -32,14 +35,22 @@ def pair_hashes(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes[:-1] * np.uint64(3) + hashes[1:])
 
 
-def fingerprints(pairs: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
+def running_counts(pairs: np.ndarray) -> np.ndarray:
+    """Running sums of each bit of the hashes, eight counters of a byte to an integer.
+
+    A counter may flow over into the next one; differences of two sums are right
+    nevertheless, if they are below 256.
+    """
+    total = np.zeros((8, len(pairs) + 1), dtype=np.uint64)
+    for bit, row in enumerate(total):
+        np.cumsum((pairs >> np.uint64(bit)) & _EACH_BYTE, out=row[1:])
+    return total
+
+
+def fingerprints(total: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
     """SimHash of ``length`` pairs from each position: the majority of every bit."""
-    bits = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1)
-    total = np.zeros((len(pairs) + 1, 64), dtype=np.uint16)
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=total[1:])
-    # Differences of running sums are right even where the sums have wrapped around.
-    majority = (total[begins + length] - total[begins]) > length // 2
-    return np.packbits(majority, axis=1).view(np.uint64).reshape(-1)
+    counts = np.ascontiguousarray((total[:, begins + length] - total[:, begins]).T).view(np.uint8)
+    return np.packbits(counts > length // 2, axis=1).view(np.uint64).reshape(-1)
 
 
 class Index:
@@ -53,7 +64,7 @@ class Index:
     def add(self, item: int, hashes: np.ndarray) -> None:
         pairs = pair_hashes(hashes)
         begins = np.arange(len(pairs) - self.length + 1)
-        self.prints.append(fingerprints(pairs, begins, self.length))
+        self.prints.append(fingerprints(running_counts(pairs), begins, self.length))
         self.items.append(np.stack([np.full(len(begins), item), begins], axis=1))
 
     def build(self) -> None:
@@ -86,7 +97,7 @@ def _matches(words: Words, indexes: list[Index], items: dict[int, tuple[np.ndarr
     """(row, item, similarity) of the items that some windows hold."""
     if len(words.hashes) < 2:
         return
-    pairs = pair_hashes(words.hashes)
+    total = running_counts(pair_hashes(words.hashes))
     candidates = set()
     for index in indexes:
         # Windows lie on a grid that starts anew with each row.
@@ -94,7 +105,7 @@ def _matches(words: Words, indexes: list[Index], items: dict[int, tuple[np.ndarr
         rows = np.repeat(np.arange(len(counts)), counts)
         begins = words.starts[rows] + index.stride * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
         if len(begins):
-            at, entry = index.near(fingerprints(pairs, begins, index.length))
+            at, entry = index.near(fingerprints(total, begins, index.length))
             item, offset = index.item[entry].T
             candidates.update(zip(rows[at].tolist(), item.tolist(), (begins[at] - offset).tolist()))
     best: dict[tuple[int, int], float] = {}
@@ -159,7 +170,7 @@ def _search(docs: DataFrame, block: list[tuple[int, str]], n: int, similarity: f
     # A window that starts on the grid fits into every item of a quarter more pairs.
     indexes: list[Index] = []
     for i in sorted(items, key=lambda i: len(hashes[i])):
-        fitting = (len(hashes[i]) - 1) * 4 // 5
+        fitting = min(_LONGEST, (len(hashes[i]) - 1) * 4 // 5)
         if not indexes or fitting >= _LENGTHS * indexes[-1].length:
             indexes.append(Index(fitting, radius))
         indexes[-1].add(i, hashes[i])
