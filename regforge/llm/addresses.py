@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regforge.sources.tables import saved, table_path
+from regforge.sources.tables import stored, table_path
 
 #: (verdict, host, path). A rule holds for the host and its subdomains, below the path; the longest one wins.
 RULES = (
@@ -92,8 +92,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url:
     def times(said: str) -> Column:
         return F.sum(F.when(F.col("verdict") == said, F.col("n")).otherwise(0))
 
-    counted = letters.groupBy("letter").agg(times("allow").alias("accepted"), times("block").alias("rejected")).transform(saved)
-    scores = letters.join(letter_weights(counted), "letter", "left").groupBy("_text", "verdict", "n").agg(F.avg(F.coalesce("weight", F.lit(0.0))).alias("score")).transform(saved)
+    counted = letters.groupBy("letter").agg(times("allow").alias("accepted"), times("block").alias("rejected")).transform(stored)
+    scores = letters.join(letter_weights(counted), "letter", "left").groupBy("_text", "verdict", "n").agg(F.avg(F.coalesce("weight", F.lit(0.0))).alias("score")).transform(stored)
 
     known = {r["verdict"]: r for r in scores.where("verdict is not null").groupBy("verdict").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     cut = 0.0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regforge.sources.tables import saved
+from regforge.sources.tables import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,17 +16,17 @@ def components(links: DataFrame) -> DataFrame:
     every component into a star in few rounds, whatever its shape. Only minima
     are gathered per node, so a node with many links is no large group.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().transform(saved)
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().transform(stored)
     seen = _state(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # A node's smaller neighbours and itself go to the smallest of them.
-        edges = larger.distinct().transform(saved)
+        edges = larger.distinct().transform(stored)
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
         smaller = edges.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = smaller.union(lowest.select("a", F.col("low").alias("b"))).distinct().transform(saved)
+        edges = smaller.union(lowest.select("a", F.col("low").alias("b"))).distinct().transform(stored)
         now = _state(edges)
         if now == seen:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

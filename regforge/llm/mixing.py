@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from regforge.sources.tables import saved, table_path
+from regforge.sources.tables import stored, table_path
 
 #: monotonically_increasing_id() keeps the partition above this bit.
 _PARTITION_BIT = 33
@@ -30,7 +30,7 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
     """Add ``position``: 0, 1, 2, ... in the given order, without sorting in one task."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The bounds between partitions come from sampling; the checkpoint fixes them.
-    fixed = ranged.withColumn("_at", F.monotonically_increasing_id()).transform(saved)
+    fixed = ranged.withColumn("_at", F.monotonically_increasing_id()).transform(stored)
     part = F.shiftright("_at", _PARTITION_BIT)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each partition.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regforge.sources.tables import saved, table_path
+from regforge.sources.tables import stored, table_path
 
 #: Vectors in a page and in a leaf, about; queries that are searched together.
 PAGE, LEAF, BLOCK = 4096, 256, 4096
@@ -143,7 +143,7 @@ def build(vectors: DataFrame, width: int, longest: float) -> DataFrame:
     def route(column: pa.Array) -> pa.Array:
         return pa.array(_distances(_lift(_matrix(column, width), longest), centres).argmin(axis=1).astype(np.int32))
 
-    routed = vectors.withColumn("route", route("vector")).transform(saved)
+    routed = vectors.withColumn("route", route("vector")).transform(stored)
     # At most ROUTES rows. A route with many vectors, equal ones too, has many pages.
     sizes = routed.groupBy("route").agg(F.ceil(F.count(F.lit(1)) / PAGE).alias("pages"))
     first = F.sum("pages").over(Window.orderBy("route").rowsBetween(Window.unboundedPreceding, -1))
@@ -159,7 +159,7 @@ def build(vectors: DataFrame, width: int, longest: float) -> DataFrame:
         row = [rows["page"][0].as_py(), centre.tobytes(), radius, rows["vec_id"].to_numpy().tobytes(), _packed(x), asks.tobytes()]
         return pa.table([[v] for v in row], names=["page", "centre", "radius", "ids", "vectors", "asks"])
 
-    return paged.groupBy("page").applyInArrow(pack, "page long, centre binary, radius double, ids binary, vectors binary, asks binary").transform(saved)
+    return paged.groupBy("page").applyInArrow(pack, "page long, centre binary, radius double, ids binary, vectors binary, asks binary").transform(stored)
 
 
 def top_k(rows: DataFrame, asks: Column, k: int = 20, scale: int = 64, id_col: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -188,11 +188,11 @@ def top_k(rows: DataFrame, asks: Column, k: int = 20, scale: int = 64, id_col: s
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     # Queries of a page are searched together. Their number of hits so far is k at most.
-    first = pages.select("ids", "vectors", "asks").mapInArrow(own, _HIT).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).drop("rank").transform(saved)
+    first = pages.select("ids", "vectors", "asks").mapInArrow(own, _HIT).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).drop("rank").transform(stored)
     worst = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("worst"))
     queries = vectors.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(worst, "query_id", "left")
     homes = pages.select("page", "ids", "asks").mapInArrow(_askers, "query_id long, home long")
-    queries = queries.join(homes.distinct(), "query_id").transform(saved)
+    queries = queries.join(homes.distinct(), "query_id").transform(stored)
     last = pages.agg(F.max("page")).first()[0]
     # Neighbouring pages mostly lie around the same routing vector, so their queries need the same pages.
     block = F.floor(F.col("home") * -(-queries.count() // BLOCK) / (last + 1))
@@ -203,7 +203,7 @@ def top_k(rows: DataFrame, asks: Column, k: int = 20, scale: int = 64, id_col: s
         row = [rows["home"].to_numpy().tobytes(), rows["query_id"].to_numpy().tobytes(), _packed(x), worst.astype(np.int64).tobytes()]
         return pa.table([[v] for v in row], names=["homes", "names", "queries", "worst"])
 
-    blocks = queries.groupBy(block.alias("block")).applyInArrow(bundle, "homes binary, names binary, queries binary, worst binary").transform(saved)
+    blocks = queries.groupBy(block.alias("block")).applyInArrow(bundle, "homes binary, names binary, queries binary, worst binary").transform(stored)
     everywhere = blocks.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(last))))
 
     def others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

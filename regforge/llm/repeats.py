@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regforge.llm.words import Words, runs, word_chunks
-from regforge.sources.tables import saved, table_path
+from regforge.sources.tables import stored, table_path
 
 #: One suffix is kept among so many neighbouring ones at least.
 SPARSITY = 16
@@ -148,7 +148,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     length = min_words - SPARSITY + 1
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     ordered = suffixes(rows, length).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    found = neighbours(ordered, length).transform(saved)
+    found = neighbours(ordered, length).transform(stored)
     # Neighbours that were parted meet here: two blocks for each partition.
     ends = found.where("suffix is not null").select("doc_id", "at", "suffix", "before").repartition(1).sortWithinPartitions(*_ORDER)
     matches = found.unionByName(neighbours(ends, length)).where("stop is not null")

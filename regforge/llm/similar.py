@@ -25,7 +25,7 @@ from regforge.llm.components import components
 from regforge.llm.counts import count_slots, slots
 from regforge.llm.words import mix, shingles, word_chunks
 from regforge.operators.relate import by_keys
-from regforge.sources.tables import saved, table_path
+from regforge.sources.tables import stored, table_path
 
 #: Shingles are counted in a table of 2**BITS slots to tell common ones from rare ones.
 BITS = 22
@@ -83,18 +83,18 @@ def verify(pairs: DataFrame, docs: DataFrame, common: np.ndarray, words: int, pe
 
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in shingle_sets(batches, words, "text"):
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([_packed(x) for x in sets], pa.binary())], names=["doc_id", "tokens"])
 
-    pairs = pairs.transform(saved)
+    pairs = pairs.transform(stored)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = by_keys(docs.select("doc_id", "text"), ends, "left_semi").mapInArrow(tokens, "doc_id long, tokens binary").transform(saved)
+    sets = by_keys(docs.select("doc_id", "text"), ends, "left_semi").mapInArrow(tokens, "doc_id long, tokens binary").transform(stored)
     shared = pairs.sparkSession.sparkContext.broadcast(common)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(side.as_buffer(), dtype=np.uint64) for side in (left, right))
+                x, y = _unpacked(left), _unpacked(right)
                 keep.append(_similar(x, y, shared.value, percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
@@ -103,6 +103,18 @@ def verify(pairs: DataFrame, docs: DataFrame, common: np.ndarray, words: int, pe
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """The upper five bytes of each token: enough to tell any two sets' tokens apart."""
+    return np.ascontiguousarray(tokens.astype(">u8")[:, None].view(np.uint8)[:, :5]).tobytes()
+
+
+def _unpacked(tokens: pa.Scalar) -> np.ndarray:
+    upper = np.frombuffer(tokens.as_buffer(), dtype=np.uint8).reshape(-1, 5)
+    whole = np.zeros((len(upper), 8), dtype=np.uint8)
+    whole[:, :5] = upper
+    return whole.view(">u8")[:, 0].astype(np.uint64)
+
+
 def _similar(x: np.ndarray, y: np.ndarray, common: np.ndarray, percent: int) -> bool:
     for order in range(1, ORDERS):
         first, second = (ranked(side, common, order)[: prefix_length(len(side), percent)] for side in (x, y))
@@ -129,21 +141,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     common = commonness(docs, words, "text")
-    signed = signatures(docs, common, words, percent).transform(saved)
+    signed = signatures(docs, common, words, percent).transform(stored)
     # Equal sets are one node, which is named by its smallest document.
     nodes = signed.where("n > 0").groupBy("content", "n").agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"))
     posted = nodes.select("node", "n", F.posexplode("prefix").alias("place", "token"))
     shared = posted.groupBy("token").agg(F.min(F.struct("place", "node", "n")).alias("top"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
-    posted = posted.join(shared, "token").select("token", "node", "n", "place", "top").transform(saved)
+    posted = posted.join(shared, "token").select("token", "node", "n", "place", "top").transform(stored)
 
     typical = posted.where("node <> top.node").where(_may_match(F.col("n"), F.col("place"), F.col("top.n"), F.col("top.place"), percent))
     pairs = typical.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct()
-    links = verify(pairs, docs, common, words, percent).transform(saved)
+    links = verify(pairs, docs, common, words, percent).transform(stored)
 
     grouped = components(links)
     placed = posted.join(grouped, "node", "left").select("token", "node", "n", "place", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    placed = placed.join(split, "token").transform(saved)
+    placed = placed.join(split, "token").transform(stored)
     other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "component")])
     apart = placed.join(other, "token").where("node < other_node and component <> other_component")
     apart = apart.where(_may_match(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent))

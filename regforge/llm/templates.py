@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regforge.sources.tables import saved, table_path
+from regforge.sources.tables import stored, table_path
 
 #: The tree splits lines by so many leading tokens.
 DEPTH = 3
@@ -50,7 +50,7 @@ def recurring_lines(docs: DataFrame, min_docs: int, similarity: float, text: str
         .join(leaves, "leaf")
         .groupBy("leaf", "text")
         .agg(F.count(F.lit(1)).alias("docs"))
-        .transform(saved)
+        .transform(stored)
     )
     common = (
         lines.select("leaf", "docs", F.posexplode(F.split("text", " ")).alias("place", "token"))
