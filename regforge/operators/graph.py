@@ -24,35 +24,31 @@ def ancestors(
 ) -> DataFrame:
     """Every (child, ancestor) pair within each group, with the fewest links.
 
-    Path doubling: the table of known pairs is joined with itself, so after
-    step k it holds every pair whose shortest chain has at most 2**k links,
-    at its shortest distance (a shortest chain splits into two shortest
-    halves). It takes about log2 of the deepest chain steps instead of one
-    step per level. A step that adds no pair and shortens no distance
-    leaves the table closed under chaining, which ends the loop; cycles
+    Path doubling: the table holds every pair whose shortest chain has at most
+    n links, at its shortest distance. A longer one starts with a shortest
+    chain of exactly n links, so joining those with all known pairs extends the
+    table to 2n. It takes about log2 of the deepest chain steps instead of one
+    step per level, and ends when no pair is n links apart; cycles
     give finitely many pairs, so they end it too. Duplicate chains through
     different middles merge map-side before the shuffle.
     """
     g = list(groups)
     edges = links.select(*g, F.col(child).alias("_a"), F.col(parent).alias("_b")).distinct()
     known = edges.withColumn("_d", F.lit(1)).transform(saved)
-    size = _size(known)
-    while True:
+    reach = 1
+    while not (furthest := known.where(F.col("_d") == reach)).isEmpty():
         via = (
-            known.alias("l")
+            furthest.alias("l")
             .join(
                 known.alias("r"),
                 [F.col(f"l.{k}") == F.col(f"r.{k}") for k in g] + [F.col("l._b") == F.col("r._a")],
             )
             .select(*[F.col(f"l.{k}") for k in g], F.col("l._a"), F.col("r._b"), (F.col("l._d") + F.col("r._d")).alias("_d"))
         )
-        grown = (
+        known = (
             known.unionByName(via).groupBy(*g, "_a", "_b").agg(F.min("_d").alias("_d")).transform(saved)
         )
-        grown_size = _size(grown)
-        if grown_size == size:
-            break
-        known, size = grown, grown_size
+        reach *= 2
     return known.select(
         *g,
         F.col("_a").alias(child),
@@ -61,12 +57,6 @@ def ancestors(
     )
 
 
-def _size(pairs: DataFrame) -> tuple[int, int]:
-    """Pair count and distance total; both unchanged means nothing changed."""
-    row = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum("_d").alias("d")).first()
-    return row["n"], row["d"] or 0
-
-
 def cycle_members(parent_of: DataFrame, node: str, parent: str) -> DataFrame:
     """Nodes that lie on a cycle of a graph where each node has at most one parent.
 

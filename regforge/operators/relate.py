@@ -35,8 +35,8 @@ def join_null_safe(
     """Equi-join where null keys match each other.
 
     ``on`` is a list of shared names or a mapping left name -> right name.
-    The right key columns are dropped from the result (for semi and anti
-    joins only the left columns exist anyway).
+    The result has the left key columns only. Right and full joins fill them
+    from the right side where a row has no left one.
     """
     pairs = dict(on) if isinstance(on, dict) else {k: k for k in on}
     renamed = {r: f"__right_{i}" for i, r in enumerate(pairs.values())}
@@ -45,6 +45,8 @@ def join_null_safe(
     out = left.join(r, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out
+    if how in ("right", "full", "outer", "right_outer", "full_outer", "rightouter", "fullouter"):
+        out = out.withColumns({lk: F.coalesce(col(lk), col(renamed[rk])) for lk, rk in pairs.items()})
     return out.drop(*renamed.values())
 
 

@@ -583,48 +583,32 @@ def refresh_species_register(previous: DataFrame, species_items: DataFrame) -> D
 # Presence matrix
 # --------------------------------------------------------------------------
 
-# Column of the crosstab for facility rows whose approval lists no species.
-NO_SPECIES = "<NA>"
-# Widest matrix built with one column per species; beyond it the matrix is
-# returned in its sparse form (a sorted species list per row).
-MAX_MATRIX_COLUMNS = 1000
-
-
-def presence_matrix(
-    pairs: DataFrame, rows: list[str], column: str, mark: str = "x", max_columns: int = MAX_MATRIX_COLUMNS
-) -> DataFrame:
-    """Mark which (row keys, column value) combinations occur.
-
-    ``pairs`` must already be distinct; it is checkpointed once, as the
-    label count, the label list and the pivot all read it. The column
-    values are counted first; up to ``max_columns`` of them become columns
-    (pivot with the value list given, so no second discovery pass), each
-    cell ``mark`` or null. Above
-    that the result keeps one row per row key with the sorted list of its
-    values in ``column``, which holds the same information without a schema
-    that grows with the data.
-    """
-    pairs = pairs.transform(saved)
-    labels = pairs.select(column).distinct()
-    if labels.count() <= max_columns:
-        values = sorted(r[0] for r in labels.collect())
-        return pairs.groupBy(*rows).pivot(column, values).agg(F.first(F.lit(mark)))
-    return pairs.groupBy(*rows).agg(F.array_sort(F.collect_list(column)).alias(column))
+MARK = "x"
 
 
 def facility_species_crosstab(spark: SparkSession, base: str) -> DataFrame:
-    """Facility and section against species, ``x`` where the combination occurs.
+    """Which species occur with which facility and section: one marked row each.
 
-    Facility rows and species rows of the same approval are paired after
-    both are reduced to distinct values per approval. Facility rows of
-    approvals without species fall in the ``<NA>`` column; species of
-    approvals without facilities give a row with null facility and section.
+    The species are data, so they are rows, not columns. A null species marks
+    facilities of approvals that list none, and null facilities and sections
+    mark species of approvals without facilities.
     """
     food = _food(spark, base)
     fac = facilities_long_of(food).select(APP, "facility", "section").distinct()
     spe = species_long_of(food).select(APP, "Species").distinct()
-    both = join_null_safe(fac, spe, [APP], "full")
-    pairs = both.select(
-        "facility", "section", F.coalesce(F.col("Species"), F.lit(NO_SPECIES)).alias("Species")
-    ).distinct()
-    return presence_matrix(pairs, ["facility", "section"], "Species")
+    return join_null_safe(fac, spe, [APP], "full").select("facility", "section", "Species", F.lit(MARK).alias("mark")).distinct()
+
+
+def facility_species_flag_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Facility and section against the species flag columns, ``x`` where they occur together.
+
+    The columns are those of the download, whatever its rows hold.
+    ``no_species`` marks facilities of some approval that flags no species.
+    """
+    food = _food(spark, base)
+    fac = facilities_long_of(food).select(APP, "facility", "section").distinct()
+    flagged = species_from_flags_of(food).distinct()
+    both = join_null_safe(fac, flagged.withColumn("_flagged", F.lit(True)), [APP], "full")
+    marks = [F.max(F.when(F.col("species") == name, MARK)).alias(name) for name in columns_between(food, *SPECIES_FLAGS)]
+    none = F.max(F.when(F.col("_flagged").isNull(), MARK)).alias("no_species")
+    return both.groupBy("facility", "section").agg(*marks, none)

@@ -54,7 +54,8 @@ def write_register(
 
     ``null_token`` spells missing values (``""`` or ``"NA"``). Non-string
     columns are cast to text first, so an untyped null column still writes.
-    ``single_file`` coalesces to one part; use it only for code lists.
+    Values that hold a tab, a quote or a line break are quoted, so read the
+    register with quoting on. ``single_file`` coalesces to one part; use it only for code lists.
     """
     out = df.select(*[col(c).cast("string").alias(c) for c in df.columns])
     if single_file:
@@ -63,7 +64,8 @@ def write_register(
         out.write.mode("errorifexists")
         .option("header", True)
         .option("sep", "\t")
-        .option("quote", "\u0000")
+        .option("quote", '"')
+        .option("escape", '"')
         .option("nullValue", null_token)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

@@ -30,7 +30,7 @@ def read_table(
     name: str,
     columns: list[str] | None = None,
     position: bool = False,
-    balance: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read one source table.
 
@@ -38,11 +38,8 @@ def read_table(
     index inside that file. It orders rows as the download lists them, is
     stable across re-reads and task retries, and costs no shuffle.
 
-    With ``balance``, a table whose scan plans fewer splits than the
-    cluster's default parallelism (a small download stored as one row
-    group reads in a single task) is spread round-robin over that many
-    partitions. Large tables already scan in many splits and are left as
-    they are.
+    A scan has as many tasks as the files have splits. ``partitions`` deals the
+    rows out to more of them, for a download that is stored as one row group.
     """
     df = spark.read.parquet(table_path(base, name))
     picked = [col(c) for c in (columns if columns is not None else df.columns)]
@@ -54,11 +51,7 @@ def read_table(
             ).alias(POSITION)
         )
     out = df.select(*picked)
-    if balance:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            out = out.repartition(target)
-    return out
+    return out.repartition(partitions) if partitions else out
 
 
 def position_order(df: DataFrame) -> list[Column]:

@@ -68,8 +68,11 @@ def register_history_of(
 ) -> DataFrame:
     """Versions of every entry with start and end times and dates.
 
-    Windows are partitioned by entry key or by establishment, never
-    globally; each establishment's release times are listed once to find
+    A version lasts while every release of the establishment states the entry
+    with the same attributes; a release may state it with several. Rows without
+    an establishment can't be followed, so each is a version without an end.
+
+    Windows are partitioned by entry or by establishment, never globally; each establishment's release times are listed once to find
     the release that follows each observation. ``releases`` gives the
     distinct (snapshot columns, time) pairs when they are cheaper to get
     elsewhere; by default they are taken from ``observed``.
@@ -78,25 +81,25 @@ def register_history_of(
     observed = observed.select(*[col(c) for c in (*key, *attributes, time)]).distinct()
     if releases is None:
         releases = observed.select(*[col(c) for c in snapshot], col(time)).distinct()
+    unnamed = observed.where(" or ".join(f"`{c}` is null" for c in snapshot))
+    observed = observed.where(" and ".join(f"`{c}` is not null" for c in snapshot))
+    releases = releases.where(" and ".join(f"`{c}` is not null" for c in snapshot))
     by_snapshot = Window.partitionBy(*[col(c) for c in snapshot]).orderBy(col(time))
     releases = releases.withColumn("_next", F.lead(col(time)).over(by_snapshot))
     obs = join_null_safe(observed, releases, [*snapshot, time], "left")
-    by_key = Window.partitionBy(*[col(k) for k in key]).orderBy(col(time), F.col("_attrs"))
-    prev_attrs = F.lag("_attrs").over(by_key)
-    prev_next = F.lag("_next").over(by_key)
-    starts = prev_attrs.isNull() | ~prev_attrs.eqNullSafe(F.col("_attrs")) | ~prev_next.eqNullSafe(col(time))
-    marked = obs.withColumn("_attrs", F.struct(*[col(a) for a in attributes]))
-    marked = marked.withColumn("_new", F.when(starts, 1).otherwise(0))
+    fact = [col(c) for c in (*key, *attributes)]
+    by_key = Window.partitionBy(*fact).orderBy(col(time))
+    continued = F.lag("_next").over(by_key).eqNullSafe(col(time))
+    marked = obs.withColumn("_new", F.when(continued, 0).otherwise(1))
     running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = marked.withColumn("_version", F.sum("_new").over(running))
-    versions = marked.groupBy(*[col(k) for k in key], "_version").agg(
-        F.first("_attrs").alias("_attrs"),
+    versions = marked.groupBy(*fact, "_version").agg(
         F.min(col(time)).alias("start_time"),
         F.max_by(F.col("_next"), col(time)).alias("end_time"),
     )
-    return versions.select(
-        *[col(k) for k in key],
-        *[F.col("_attrs")[a].alias(a) for a in attributes],
+    alone = unnamed.select(*fact, col(time).alias("start_time"), F.lit(None).cast("timestamp").alias("end_time"))
+    return versions.drop("_version").unionByName(alone).select(
+        *fact,
         F.lit(None).cast("string").alias("local-authority"),
         "start_time",
         "end_time",

@@ -122,3 +122,8 @@ def test_cycle_members_match_walks(spark, parent):
     df = spark.createDataFrame([(str(a), str(b)) for a, b in parent.items()], "x string, p string")
     got = {r["x"] for r in cycle_members(df, "x", "p").collect()}
     assert got == {str(n) for n in brute_cycles(parent)}
+
+
+def test_full_join_keeps_the_key_of_right_rows(spark):
+    left, right = spark.createDataFrame([(1, "a")], "k int, l string"), spark.createDataFrame([(1, "b"), (2, "c")], "k int, r string")
+    assert sorted(map(tuple, join_null_safe(left, right, ["k"], "full").collect())) == [(1, "a", "b"), (2, None, "c")]

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from regforge.plans import food, meat
-from regforge.streaming.register_history import establishment_register_history
+from regforge.streaming.register_history import ENTRY_ATTRIBUTES, ENTRY_KEY, establishment_register_history
 
 
 def frame(data_dir, table):
@@ -87,26 +87,38 @@ def test_operations_per_approval_lists(spark, data_dir):
 
 def test_crosstab_marks_pairs(spark, data_dir):
     path = f"{data_dir}/sf0.001"
-    matrix = food.facility_species_crosstab(spark, path)
-    species = [c for c in matrix.columns if c not in ("facility", "section")]
-    marked = {(r["facility"], r["section"], s) for r in matrix.collect() for s in species if r[s] == "x"}
+    marked = {(r["facility"], r["section"], r["Species"]) for r in food.facility_species_crosstab(spark, path).collect()}
     fl = {(r["AppNo"], r["facility"], r["section"]) for r in food.facilities_long(spark, path).collect()}
     sl = {(r["AppNo"], r["Species"]) for r in food.species_long(spark, path).collect()}
     apps_with_species = {a for a, _ in sl}
     want = {(f, s, sp) for a, f, s in fl for b, sp in sl if a == b}
-    want |= {(f, s, food.NO_SPECIES) for a, f, s in fl if a not in apps_with_species}
+    want |= {(f, s, None) for a, f, s in fl if a not in apps_with_species}
     apps_with_facility = {a for a, _, _ in fl}
     want |= {(None, None, sp) for a, sp in sl if a not in apps_with_facility}
     assert marked == want
 
 
+def test_flag_matrix_has_the_flag_columns(spark, data_dir, tmp_path):
+    path = f"{data_dir}/sf0.001"
+    food.facility_species_flag_matrix(spark, path).write.parquet(str(tmp_path / "matrix"))
+    rows = spark.read.parquet(str(tmp_path / "matrix")).collect()
+    species = [c for c in rows[0].asDict() if c not in ("facility", "section", "no_species")]
+    assert (species[0], species[-1], len(species)) == ("Bovine", "WildGameBirds", 14)
+    marked = {(r["facility"], r["section"], s) for r in rows for s in species if r[s] == "x"}
+    fl = {(r["AppNo"], r["facility"], r["section"]) for r in food.facilities_long(spark, path).collect()}
+    sl = {(r["AppNo"], r["species"]) for r in food.species_from_flags(spark, path).collect()}
+    with_facility, with_species = {a for a, _, _ in fl}, {a for a, _ in sl}
+    assert marked == {(f, s, sp) for a, f, s in fl for b, sp in sl if a == b} | {(None, None, sp) for a, sp in sl if a not in with_facility}
+    assert {(r["facility"], r["section"]) for r in rows if r["no_species"]} == {(f, s) for a, f, s in fl if a not in with_species}
+
+
 @pytest.fixture(scope="module")
 def history(spark, data_dir):
     return establishment_register_history(spark, f"{data_dir}/sf0.001").collect()
 
 
 def test_history_versions_do_not_overlap(history):
-    key = ("approved-meat-establishment", "meat-establishment-type", "meat-establishment-operation")
+    key = (*ENTRY_KEY, *ENTRY_ATTRIBUTES)
     by_key = defaultdict(list)
     for r in history:
         assert r["end_time"] is None or r["start_time"] < r["end_time"]

@@ -25,7 +25,7 @@ def test_no_python_or_cartesian(spark, data_dir, module, name):
 
 
 def test_melts_do_not_shuffle(spark, data_dir):
-    src = read_table(spark, f"{data_dir}/sf0.001", "food_approvals", balance=False)
+    src = read_table(spark, f"{data_dir}/sf0.001", "food_approvals")
     for df in (food.facilities_long_of(src), food.species_long_of(src), food.activities_long_of(src), food.species_from_flags_of(src)):
         assert "Exchange" not in plan(df)
 

@@ -28,3 +28,11 @@ def test_read_csv_keeps_text_and_nulls(spark, tmp_path):
     assert rows == [("007", 'Smith, "J"', None), ("TH 1", None, "Bovine")]
     assert dict(df.dtypes)["AppNo"] == "string"
     assert df.where(F.col("AppNo") == "007").count() == 1
+
+
+def test_register_quotes_tabs_and_quotes(spark, tmp_path):
+    # Made-up names that hold the separator and the quote.
+    names = ["a\tb", 'the "Old" farm', "plain"]
+    write_register(spark.createDataFrame([(n,) for n in names], "name string"), str(tmp_path / "reg"))
+    back = read_delimited(spark, str(tmp_path / "reg"), sep="\t")
+    assert sorted(r["name"] for r in back.collect()) == sorted(names)
