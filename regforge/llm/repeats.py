@@ -53,9 +53,9 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
             after, before = at[:, None] + length + step, at[:, None] - 1 - step
             after = np.where(after < words.starts[row + 1][:, None], after, len(short) - 1)
             before = np.where(before >= words.starts[row][:, None], before, len(short) - 1)
-            suffix = np.concatenate([seeds.astype(">u8")[:, None].view(np.uint8), short[after].view(np.uint8).reshape(len(at), -1)], axis=1)
+            suffix = np.concatenate([seeds.astype(">u8")[:, None].view(np.uint8), short[after].view(np.uint8).reshape(len(at), 2 * SPARSITY)], axis=1)
             yield pa.RecordBatch.from_arrays(
-                [words.rows.column(0).take(pa.array(row)), pa.array((at - words.starts[row]).astype(np.int32)), _binary(suffix), _binary(short[before].view(np.uint8).reshape(len(at), -1))],
+                [words.rows.column(0).take(pa.array(row)), pa.array((at - words.starts[row]).astype(np.int32)), _binary(suffix), _binary(short[before].view(np.uint8).reshape(len(at), 2 * SPARSITY))],
                 names=["doc_id", "at", "suffix", "before"],
             )
 
