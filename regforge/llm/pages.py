@@ -157,7 +157,7 @@ def main_text(source: str | None, weights: Weights) -> str:
 def learn(pages: DataFrame, sample: int, column: str = "html") -> Weights:
     """Log odds that a word in each kind of block, and each tag, belongs to the article.
 
-    Counts at most ``sample`` pages that mark their article. What stands in
+    Counts those of about ``sample`` pages that mark their article. What stands in
     menus and the like is left out of them anyway, so it doesn't count. Kinds
     that these pages lack take the weights ``""`` (a word) and ``"<"`` (a tag).
     """
@@ -166,7 +166,7 @@ def learn(pages: DataFrame, sample: int, column: str = "html") -> Weights:
         counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
         for batch in batches:
             for source in batch.column(0).to_pylist():
-                page = Page(source)
+                page = Page(source or "")
                 inside = np.zeros(len(page.kinds), dtype=bool)
                 for a, b in page.articles:
                     inside[a : b + 1] = True
@@ -178,8 +178,8 @@ def learn(pages: DataFrame, sample: int, column: str = "html") -> Weights:
         rows = [(k, counts[True][k], counts[False][k]) for k in {*counts[True], *counts[False]}]
         yield pa.RecordBatch.from_pylist([{"kind": k, "inside": i, "outside": o} for k, i, o in rows], schema=pa.schema([("kind", pa.string()), ("inside", pa.int64()), ("outside", pa.int64())]))
 
-    marked = pages.select(F.col(column)).where(F.lower(column).rlike("<(article|main)[ >]")).limit(sample)
-    counts = marked.mapInArrow(count, "kind string, inside long, outside long").groupBy("kind").agg(F.sum("inside"), F.sum("outside")).collect()
+    share = min(1.0, sample / max(1, pages.count()))
+    counts = pages.select(F.col(column)).sample(share, seed=5).mapInArrow(count, "kind string, inside long, outside long").groupBy("kind").agg(F.sum("inside"), F.sum("outside")).collect()
     weights = dict(UNSEEN)
     for kind, inside, outside in counts:
         odds = float(np.clip(np.log((inside + 1) / (outside + 1)), -3, 3))
@@ -202,7 +202,7 @@ def extract_pages(pages: DataFrame, sample: int = 2000, column: str = "html", te
     """Add the main text of every page; a column of that name is replaced.
 
     A null or empty page and one without words give an empty text. Whole pages
-    are read, however long. The weights come from at most ``sample`` pages.
+    are read, however long. The weights come from about ``sample`` pages.
     """
     return pages.withColumn(text, extracted(F.col(column), learn(pages, sample, column)))
 
