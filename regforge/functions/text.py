@@ -32,22 +32,6 @@ def clean_cell(c: Column) -> Column:
     return F.when(t.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
-def cleaned(df, names=None):
-    """Project ``names`` (default: every string column) as cleaned cells.
-
-    Columns that are not strings keep their values. Only the named columns
-    are read, so the scan prunes the rest.
-    """
-    types = dict(df.dtypes)
-    names = list(names) if names is not None else list(df.columns)
-    return df.select(
-        *[
-            (clean_cell(col(n)) if types[n] == "string" else col(n)).alias(n)
-            for n in names
-        ]
-    )
-
-
 def trim_unicode(c: Column) -> Column:
     """Strip Unicode whitespace (no-break space included) from both ends."""
     return F.regexp_replace(c, f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+\\z", "")

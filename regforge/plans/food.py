@@ -14,6 +14,8 @@ splits skewed keys.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ from regforge.operators.profile import empty_columns as profile_empty
 from regforge.operators.profile import value_counts
 from regforge.operators.relate import collect_ordered, count_by, join_null_safe
 from regforge.operators.reshape import columns_between, melt, nest_rows
-from regforge.sources.tables import POSITION, read_table, write_side_table
+from regforge.sources.delimited import read_delimited, write_register
+from regforge.sources.tables import POSITION, read_table, scratch_root, write_side_table
 
 FOOD = "food_approvals"
 APP = "AppNo"
@@ -261,11 +264,9 @@ def summary_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     acts = activities_long_of(food).select(
         APP, "AllActivities", before_marker(F.col("AllActivities"), " (").alias("name")
     )
-    summary = count_by(
-        acts.join(lookup, "name").select(F.col("code").alias("facility"), APP, "AllActivities").distinct(),
-        ["facility"],
-        "n_summary",
-    )
+    # An activity has one name, so counts by name add up, and few rows meet the lookup.
+    named = count_by(acts.distinct(), ["name"]).join(lookup, "name")
+    summary = named.groupBy(F.col("code").alias("facility")).agg(F.sum("n").alias("n_summary"))
     both = summary.join(detail, "facility", "full")
     return both.select(
         "facility",
@@ -561,6 +562,17 @@ def category_register(spark: SparkSession, base: str) -> DataFrame:
     return category_register_of(facilities_long_of(food), species_long_of(food), register)
 
 
+def publish_category_register(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the category register as headed TSV and return it as its readers see it, all text.
+
+    It goes to a new folder under ``out``, by default the session's
+    checkpoint folder.
+    """
+    path = f"{(out or scratch_root(spark)).rstrip('/')}/category_register/{uuid.uuid4().hex}"
+    write_register(category_register(spark, base), path)
+    return read_delimited(spark, path, sep="\t")
+
+
 def refresh_species_register(previous: DataFrame, species_items: DataFrame) -> DataFrame:
     """Refresh a published species register from a new download.
 

@@ -5,10 +5,9 @@ cells hold IRIs, language-tagged literals and prefixed names.
 ``concept_links`` lists, per hierarchy, each concept code with its parent
 code. ``allergen_concepts`` is a two-level allergen scheme.
 
-Concept codes are the end of the concept IRI. Parent tables join
-concepts to the links of each hierarchy on the code; the links of one
-hierarchy join in turn onto the same key, so after the first shuffle
-only the link side moves. Reachability and cycle jobs iterate joins with
+Concept codes are the end of the concept IRI. Parent tables read the
+links once: they gather each concept's parents in one list per hierarchy,
+join these to the concepts and expand them. Reachability and cycle jobs iterate joins with
 checkpointed levels (``regforge.operators.graph``).
 """
 
@@ -20,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regforge.functions.linked_data import (
+    decode_item,
     decode_items,
     first_iri,
     iri_code,
     iri_suffix_code,
+    split_items,
     strip_brackets,
 )
 from regforge.functions.text import clean_cell, col
@@ -58,9 +59,13 @@ def concept_codes_of(concepts: DataFrame) -> DataFrame:
     return concepts.select(code.alias("notation")).where(F.col("notation").isNotNull()).distinct()
 
 
+def _link_cells(links: DataFrame) -> DataFrame:
+    return links.select(*[clean_cell(col(c)).alias(c) for c in ("hierarchy", "notation", "parent_notation")])
+
+
 def links_of(links: DataFrame) -> DataFrame:
     """Distinct cleaned links ``(hierarchy, notation, parent_notation)``."""
-    return links.select(*[clean_cell(col(c)).alias(c) for c in ("hierarchy", "notation", "parent_notation")]).distinct()
+    return _link_cells(links).distinct()
 
 
 def parent_links_of(links: DataFrame) -> DataFrame:
@@ -74,11 +79,13 @@ def hierarchy_parents_of(concepts: DataFrame, links: DataFrame, required: bool =
     ``required`` keeps only concepts with a parent in every hierarchy;
     otherwise a missing parent is null.
     """
-    parents = parent_links_of(links)
-    out = concept_codes_of(concepts)
+    parent = F.col("parent_notation")
+    lists = [F.collect_set(F.when(F.col("hierarchy") == h, parent)).alias(h) for h in HIERARCHIES]
+    parents = _link_cells(links).where(F.col("notation").isNotNull() & parent.isNotNull()).groupBy("notation").agg(*lists)
+    out = concept_codes_of(concepts).join(parents, "notation", "inner" if required else "left")
     for h in HIERARCHIES:
-        side = parents.where(F.col("hierarchy") == h).select("notation", F.col("parent_notation").alias(f"{h}_notation"))
-        out = out.join(side, "notation", "inner" if required else "left")
+        each = F.explode(h) if required else F.explode_outer(h)
+        out = out.withColumn(f"{h}_notation", each).drop(h)
     return out
 
 
@@ -229,11 +236,13 @@ def concept_triples_of(table: DataFrame, source: str) -> DataFrame:
     predicates = [c for c in table.columns if c != "iri"]
     subject = strip_brackets(clean_cell(col("iri")))
     cells = F.array(
-        *[F.struct(F.lit(p).alias("predicate"), decode_items(clean_cell(col(p))).alias("items")) for p in predicates]
+        *[F.struct(F.lit(p).alias("predicate"), split_items(clean_cell(col(p))).alias("items")) for p in predicates]
     )
     per_cell = table.select(subject.alias("subject"), F.inline(cells))
-    items = per_cell.select("subject", "predicate", F.inline("items"))
-    return items.select(F.lit(source).alias("source"), "subject", "predicate", "kind", "value", "lang")
+    items = per_cell.select("subject", "predicate", F.explode("items").alias("item"))
+    return items.select(F.lit(source).alias("source"), "subject", "predicate", decode_item(F.col("item")).alias("_i")).select(
+        "source", "subject", "predicate", "_i.kind", "_i.value", "_i.lang"
+    )
 
 
 def concept_triples(spark: SparkSession, base: str) -> DataFrame:

@@ -30,6 +30,11 @@ def test_melts_do_not_shuffle(spark, data_dir):
         assert "Exchange" not in plan(df)
 
 
+def test_parent_tables_read_the_links_once(spark, data_dir):
+    for job in (taxonomy.hierarchy_parents, taxonomy.hierarchy_parents_optional):
+        assert plan(job(spark, f"{data_dir}/sf0.001")).count("FileScan parquet") == 2
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     df = meat.unknown_activity_codes(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()

@@ -80,6 +80,25 @@ def test_outcome_and_establishment_registers(spark):
     assert dates["3"] is None and str(dates["1"]) == "2017-02-01"
 
 
+def test_parents_in_every_hierarchy(spark):
+    concepts = spark.createDataFrame([("<u/A1>",), ("<u/A2>",), ("<u/A3>",), (None,)], "iri string")
+    links = [(h, "A1", "P1") for h in taxonomy.HIERARCHIES] + [("biomo", "A1", "P2"), ("biomo", "A1", "P2"), ("expo", "A2", "P3"), ("pest", "A2", None), ("pest", None, "P4")]
+    links = spark.createDataFrame(links, "hierarchy string, notation string, parent_notation string")
+    placed = [("A1", first, "P1", "P1", "P1", "P1", "P1") for first in ("P1", "P2")]
+    rest = [("A2", None, None, "P3", None, None, None), ("A3", None, None, None, None, None, None)]
+    assert sorted(map(tuple, taxonomy.hierarchy_parents_of(concepts, links).collect())) == placed
+    assert sorted(map(tuple, taxonomy.hierarchy_parents_of(concepts, links, required=False).collect())) == placed + rest
+
+
+def test_published_register_reads_back(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    register = food.category_register(spark, base)
+    wanted = [tuple(None if v is None else str(v) for v in r) for r in register.collect()]
+    published = food.publish_category_register(spark, base, str(tmp_path))
+    assert published.columns == register.columns
+    assert sorted(map(tuple, published.collect()), key=str) == sorted(wanted, key=str)
+
+
 def test_allergen_register_pre_order(spark):
     rows = [
         ("<u/apple>", "'Apple'@en", "<u/fruit>"),
