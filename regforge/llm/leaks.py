@@ -1,125 +1,77 @@
 """Benchmark decontamination: find documents that hold benchmark passages.
 
-Texts are cut into overlapping windows about as long as the benchmark items,
-and each window gets a SimHash of its word pairs. Fingerprints within the
-radius agree in at least one block up to a few bits, so looking up every
-block with those bits flipped finds all of them. Candidates are verified on
-the exact shingles, weighted by how rare they are in the benchmark.
+A passage that has most of an item's weight in shingles cannot lack all of the
+item's rarest ones, if those weigh more than what may be missing. These are the
+item's keys. Documents are searched for keys only, which finds every candidate,
+and candidates are verified on all shingles, weighted by how rare they are in
+the benchmark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regforge.llm.words import Words, mix, shingles, word_chunks
+from regforge.llm.words import Words, shingles, word_chunks
 from regforge.sources.tables import table_path
 
-#: Fingerprints have 64 bits, in blocks of 16.
-BLOCKS = 4
-_BLOCK = np.uint64(0xFFFF)
-#: Each window length serves items up to this many times as long as the shortest one it fits.
-_LENGTHS = 1.5
-#: Longest window, in word pairs.
-_LONGEST = 255
-_EACH_BYTE = np.uint64(0x0101010101010101)
+#: Hashes are looked up by so many of their bits first.
+_BITS = 22
+_LOW = np.uint64((1 << _BITS) - 1)
 
 
-def pair_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each pair of neighbouring words."""
-    return mix(hashes[:-1] * np.uint64(3) + hashes[1:])
+class Item:
+    """A benchmark item: its distinct shingles in order, their weights, and where its keys stand."""
 
-
-def running_counts(pairs: np.ndarray) -> np.ndarray:
-    """Running sums of each bit of the hashes, eight counters of a byte to an integer.
-
-    A counter may flow over into the next one; differences of two sums are right
-    nevertheless, if they are below 256.
-    """
-    total = np.zeros((8, len(pairs) + 1), dtype=np.uint64)
-    for bit, row in enumerate(total):
-        np.cumsum((pairs >> np.uint64(bit)) & _EACH_BYTE, out=row[1:])
-    return total
-
-
-def fingerprints(total: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of ``length`` pairs from each position: the majority of every bit."""
-    counts = np.ascontiguousarray((total[:, begins + length] - total[:, begins]).T).view(np.uint8)
-    return np.packbits(counts > length // 2, axis=1).view(np.uint64).reshape(-1)
+    def __init__(self, prints: np.ndarray, wanted: np.ndarray, weights: np.ndarray, similarity: float):
+        self.length, self.wanted, self.weights = len(prints), wanted, weights
+        rarest = np.argsort(-weights, kind="stable")
+        missing = (1 - similarity) * weights.sum() * (1 + 1e-9)
+        keys = rarest[: np.searchsorted(np.cumsum(weights[rarest]), missing, side="right") + 1]
+        self.places = np.flatnonzero(np.isin(prints, wanted[keys]))
+        self.keys = prints[self.places]
 
 
 class Index:
-    """Fingerprints of the windows of a block of items, for one window length."""
-
-    def __init__(self, length: int, radius: int):
-        self.length, self.stride, self.radius = length, max(1, length // 4), radius
-        self.prints: list[np.ndarray] = []
-        self.items: list[np.ndarray] = []
-
-    def add(self, item: int, hashes: np.ndarray) -> None:
-        pairs = pair_hashes(hashes)
-        begins = np.arange(len(pairs) - self.length + 1)
-        self.prints.append(fingerprints(running_counts(pairs), begins, self.length))
-        self.items.append(np.stack([np.full(len(begins), item), begins], axis=1))
-
-    def build(self) -> None:
-        """Tables from a block's value to the fingerprints that have it, give or take a few bits."""
-        self.print, self.item = np.concatenate(self.prints), np.concatenate(self.items)
-        flips = [sum(1 << b for b in bits) for n in range(self.radius // BLOCKS + 1) for bits in combinations(range(16), n)]
-        flips = np.array(flips, dtype=np.uint64)
-        self.first, self.entry = [], []
-        for block in range(BLOCKS):
-            values = ((self.print >> np.uint64(16 * block)) & _BLOCK)[:, None] ^ flips
-            order = np.argsort(values.reshape(-1), kind="stable")
-            self.entry.append(order // len(flips))
-            self.first.append(np.searchsorted(values.reshape(-1)[order], np.arange((1 << 16) + 1)))
-
-    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (position in ``prints``, entry of this index) within the radius."""
-        found = []
-        for block in range(BLOCKS):
-            value = ((prints >> np.uint64(16 * block)) & _BLOCK).astype(np.int64)
-            first, count = self.first[block][value], self.first[block][value + 1] - self.first[block][value]
-            at = np.repeat(np.arange(len(prints)), count)
-            within = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
-            entry = self.entry[block][first[at] + within]
-            close = np.bitwise_count(prints[at] ^ self.print[entry]) <= self.radius
-            found.append(np.stack([at[close], entry[close]]))
-        return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
-
-
-def _matches(words: Words, indexes: list[Index], items: dict[int, tuple[np.ndarray, np.ndarray]], n: int, similarity: float) -> Iterator[tuple[int, int, float]]:
-    """(row, item, similarity) of the items that some windows hold."""
-    if len(words.hashes) < 2:
-        return
-    total = running_counts(pair_hashes(words.hashes))
-    candidates = set()
-    for index in indexes:
-        # Windows lie on a grid that starts anew with each row.
-        counts = np.maximum(0, (np.diff(words.starts) - 1 - index.length) // index.stride + 1)
-        rows = np.repeat(np.arange(len(counts)), counts)
-        begins = words.starts[rows] + index.stride * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
-        if len(begins):
-            at, entry = index.near(fingerprints(total, begins, index.length))
-            item, offset = index.item[entry].T
-            candidates.update(zip(rows[at].tolist(), item.tolist(), (begins[at] - offset).tolist()))
+    """The keys of a block of items, with the item and the place of each."""
+
+    def __init__(self, items: list[Item]):
+        keys = np.concatenate([np.zeros(0, np.uint64), *(x.keys for x in items)])
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.item = np.repeat(np.arange(len(items)), [len(x.keys) for x in items])[order]
+        self.place = np.concatenate([np.zeros(0, np.int64), *(x.places for x in items)])[order]
+        self.known = np.zeros(1 << _BITS, dtype=bool)
+        self.known[keys & _LOW] = True
+
+    def find(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each position in ``prints`` that holds a key, the key's item and its place there."""
+        at = np.flatnonzero(self.known[prints & _LOW])
+        first = np.searchsorted(self.keys, prints[at])
+        count = np.searchsorted(self.keys, prints[at], side="right") - first
+        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(at, count), self.item[entry], self.place[entry]
+
+
+def _matches(words: Words, index: Index, items: list[Item], n: int, similarity: float) -> Iterator[tuple[int, int, float]]:
+    """(row, item, similarity) of the items that some passages hold."""
+    firsts, prints = shingles(words, n)
+    at, item, place = index.find(prints)
+    row = np.searchsorted(firsts, at, side="right") - 1
     best: dict[tuple[int, int], float] = {}
-    for row, item, begin in candidates:
-        wanted, weights = items[item]
-        length = len(wanted) + n - 1
-        # An edit can move the rest of the passage by some words.
-        low, high = max(begin - n, words.starts[row]), min(begin + length + n, words.starts[row + 1])
-        passage = words.hashes[low:high]
-        _, there = shingles(Words(words.rows, np.array([0, len(passage)]), passage), n)
+    for r, i, begin in np.unique(np.stack([row, item, at - place], axis=1), axis=0).tolist():
+        wanted, weights, length = items[i].wanted, items[i].weights, items[i].length
+        # Edits can move the rest of the passage by some words.
+        slack = n + length // 4
+        there = prints[max(begin - slack, firsts[r]) : min(begin + length + slack, firsts[r + 1])]
         share = float(weights[np.isin(wanted, there)].sum() / weights.sum())
         if share >= similarity:
-            best[row, item] = max(share, best.get((row, item), 0.0))
-    yield from ((row, item, share) for (row, item), share in best.items())
+            best[r, i] = max(share, best.get((r, i), 0.0))
+    yield from ((r, i, share) for (r, i), share in best.items())
 
 
 def find_leaks(
@@ -129,7 +81,6 @@ def find_leaks(
     text: str = "text",
     words: int = 5,
     similarity: float = 0.8,
-    radius: int = 7,
     min_words: int = 8,
     block_items: int = 20_000,
 ) -> DataFrame:
@@ -149,39 +100,30 @@ def find_leaks(
     for row in rows.toLocalIterator():
         block.append(tuple(row))
         if len(block) == block_items:
-            found, block = found.union(_search(docs, block, words, similarity, radius, min_words)), []
+            found, block = found.union(_search(docs, block, words, similarity, min_words)), []
     if block:
-        found = found.union(_search(docs, block, words, similarity, radius, min_words))
+        found = found.union(_search(docs, block, words, similarity, min_words))
     return found
 
 
-def _search(docs: DataFrame, block: list[tuple[int, str]], n: int, similarity: float, radius: int, min_words: int) -> DataFrame:
+def _search(docs: DataFrame, block: list[tuple[int, str]], n: int, similarity: float, min_words: int) -> DataFrame:
     ids, texts = zip(*block)
     batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(texts, pa.large_string())], names=["item_id", "text"])
     hashes: list[np.ndarray] = []
     for chunk in word_chunks([batch], "text"):
         hashes += np.split(chunk.hashes, chunk.starts[1:-1])
     long_enough = [i for i, h in enumerate(hashes) if len(h) >= max(min_words, n)]
-    wanted = {i: np.unique(shingles(Words(batch, np.array([0, len(hashes[i])]), hashes[i]), n)[1]) for i in long_enough}
-    every, counts = np.unique(np.concatenate([*wanted.values(), np.zeros(0, np.uint64)]), return_counts=True)
+    prints = [shingles(Words(batch, np.array([0, len(hashes[i])]), hashes[i]), n)[1] for i in long_enough]
+    wanted = [np.unique(x) for x in prints]
+    every, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *wanted]), return_counts=True)
     rarity = np.log(1 + len(wanted) / np.maximum(1, counts))
-    items = {i: (x, rarity[np.searchsorted(every, x)]) for i, x in wanted.items()}
-
-    # A window that starts on the grid fits into every item of a quarter more pairs.
-    indexes: list[Index] = []
-    for i in sorted(items, key=lambda i: len(hashes[i])):
-        fitting = min(_LONGEST, (len(hashes[i]) - 1) * 4 // 5)
-        if not indexes or fitting >= _LENGTHS * indexes[-1].length:
-            indexes.append(Index(fitting, radius))
-        indexes[-1].add(i, hashes[i])
-    for index in indexes:
-        index.build()
-    shared = docs.sparkSession.sparkContext.broadcast((indexes, items, np.array(ids)))
+    items = [Item(x, w, rarity[np.searchsorted(every, w)], similarity) for x, w in zip(prints, wanted)]
+    shared = docs.sparkSession.sparkContext.broadcast((Index(items), items, np.array(ids)[long_enough]))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes, items, names = shared.value
+        index, items, names = shared.value
         for chunk in word_chunks(batches, "text"):
-            found = list(_matches(chunk, indexes, items, n, similarity))
+            found = list(_matches(chunk, index, items, n, similarity))
             at, item, share = (np.array(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
             yield pa.RecordBatch.from_arrays([chunk.rows.column(0).take(pa.array(at)), pa.array(names[item], pa.int64()), pa.array(share)], names=["doc_id", "item_id", "similarity"])
 

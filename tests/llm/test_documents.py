@@ -94,6 +94,23 @@ def test_benchmark_item_is_found_despite_an_edit(spark, odd_docs):
     assert find_leaks(odd_docs, bench.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items_equal_brute_force(spark):
+    rng, items, docs, wanted = random.Random(11), [], [], set()
+    for i in range(400):
+        item = prose(1000 + i, rng.randint(16, 200))
+        edited = list(item)
+        for _ in range(rng.randint(1, 1 + len(item) // 25)):
+            at = rng.randrange(len(edited))
+            edited[at : at + rng.randint(0, 1)] = ["changed"] * rng.randint(0, 2)
+        shingles, there = ({tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (item, edited))
+        if 100 * len(shingles & there) >= 80 * len(shingles):
+            wanted.add((i, i))
+        items.append((i, " ".join(item)))
+        docs.append((i, " ".join([*prose(5000 + i, rng.randint(0, 90)), *edited, *prose(9000 + i, 40)]), "s"))
+    found = find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert len(wanted) > 200 and {(r["doc_id"], r["item_id"]) for r in found.collect()} == wanted
+
+
 def test_recurring_template_goes_and_the_rest_stays(spark, odd_docs, no_docs):
     rows = [(i, "\n".join([" ".join(prose(i, 30)), f"Copyright notice of {2000 + i} by nobody"]), "s") for i in range(20)]
     kept = {r["doc_id"]: r["text"] for r in drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
