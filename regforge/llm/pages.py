@@ -5,7 +5,7 @@ tags negative; how much is learnt from pages that mark their article with an
 ``article`` or ``main`` element. The contiguous run with the highest sum is the
 content, and one pass over the page finds it. On top of that, elements that by
 their name, role or class hold menus, adverts, comments and the like are left
-out wherever they stand.
+out wherever they stand, unless they wrap the article itself.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ _NAMES = set(
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = {"article", "main"}
+#: A form or an element with a telling name that holds this share of the words wraps the page's text.
+_WRAPS = 0.75
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)"
@@ -100,12 +102,25 @@ class Page:
 
     def aside(self) -> np.ndarray:
         """Which tokens stand in menus, adverts, comments and the like."""
-        out = np.zeros(len(self.kinds) + 1, dtype=np.int64)
+        out = np.zeros(len(self.kinds), dtype=bool)
+        wrappers = []
         for i, aside, header in self.opened:
             if (aside or header and not any(a < i < b for a, b in self.articles)) and i in self.ends:
-                out[i] += 1
-                out[self.ends[i] + 1 if self.ends[i] < len(self.kinds) else -1] -= 1
-        return np.cumsum(out)[:-1] > 0
+                if self.kinds[i][1:] in _ASIDE - {"form"} or header:
+                    out[i : self.ends[i] + 1] = True
+                else:
+                    wrappers.append((i, self.ends[i]))
+        if not wrappers:
+            return out
+        words = np.array([len(t.split()) if t else 0 for t in self.texts])
+        # Comments and teasers can be articles too, but the page's own is the longest.
+        articles = [(words[a:b][~out[a:b]].sum(), -a) for a, b in self.articles if not out[a]]
+        longest = -max(articles)[1] if articles else -1
+        for i, end in sorted(wrappers, key=lambda x: x[1] - x[0]):
+            left = np.where(out, 0, words)
+            if not (i < longest < end or not articles and 0 < _WRAPS * left.sum() <= left[i:end].sum()):
+                out[i : end + 1] = True
+        return out
 
     def scores(self, weights: Weights) -> np.ndarray:
         other = {True: weights["<"], False: weights[""]}

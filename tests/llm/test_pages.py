@@ -26,6 +26,20 @@ def test_main_text_of_odd_pages(source, text):
     assert main_text(source, UNSEEN) == text
 
 
+@pytest.mark.parametrize("wrapper", ['form action="./"', 'div class="content-sidebar-wrap"', 'div class="site right-sidebar"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_main_text_within_a_wrapper_with_a_telling_name(wrapper, inner):
+    head, body = PAGE.split("<body>")
+    body = body.replace('<div class="text">', f"<{inner}>").replace('</ul></div>', f"</ul></{inner}>").replace("</body></html>", "")
+    source = f"{head}<body><{wrapper}>{body}</{wrapper.split()[0]}></body></html>"
+    assert main_text(source, UNSEEN) == main_text(PAGE, UNSEEN)
+
+
+def test_comments_that_are_articles_stay_out():
+    source = PAGE.replace('<div class="text">', "<article>").replace("</ul></div>", "</ul></article>").replace("<p>I liked this page a lot</p>", "<article>I liked this page</article>" * 9)
+    assert main_text(source, UNSEEN) == main_text(PAGE, UNSEEN)
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "x"), (2, None, "y")], "page_id long, html string, text string")
     assert {r["page_id"]: r["text"].count("\n") for r in extract_pages(pages).collect()} == {1: 3, 2: 0}
