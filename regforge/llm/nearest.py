@@ -155,8 +155,12 @@ def build(vectors: DataFrame, width: int, longest: float) -> DataFrame:
         lifted = _lift(x, longest)
         centre = lifted.mean(axis=0)
         radius = float(_distances(lifted, centre[None])[:, 0].max())
-        asks = rows["asks"].to_numpy(zero_copy_only=False).astype(np.int64)
-        row = [rows["page"][0].as_py(), centre.tobytes(), radius, rows["vec_id"].to_numpy().tobytes(), _packed(x), asks.tobytes()]
+        ids, asking = rows["vec_id"].to_numpy(), np.flatnonzero(rows["asks"].to_numpy(zero_copy_only=False))
+        # Equal rows are in the same page, and one of them asks for all.
+        _, once = np.unique(np.column_stack([ids[asking], x[asking]]), axis=0, return_index=True)
+        asks = np.zeros(len(ids), dtype=np.int64)
+        asks[asking[once]] = 1
+        row = [rows["page"][0].as_py(), centre.tobytes(), radius, ids.tobytes(), _packed(x), asks.tobytes()]
         return pa.table([[v] for v in row], names=["page", "centre", "radius", "ids", "vectors", "asks"])
 
     return paged.groupBy("page").applyInArrow(pack, "page long, centre binary, radius double, ids binary, vectors binary, asks binary").transform(stored)
@@ -169,7 +173,8 @@ def top_k(rows: DataFrame, asks: Column, k: int = 20, scale: int = 64, id_col: s
     1), ``vec_id`` and ``score``; ties go to the smaller id. A row isn't its own
     result, nor are others with its id. Null ids, null vectors and vectors with
     a null or non-finite component take no part. Missing components of shorter
-    vectors count as 0. Repeated rows are results as often as they occur.
+    vectors count as 0. Repeated rows are results as often as they occur,
+    but ask once.
     """
     vectors = rows.select(F.col(id_col).cast("long").alias("vec_id"), scaled(F.col(vector), scale).alias("vector"), F.coalesce(asks, F.lit(False)).alias("asks"))
     vectors = vectors.where("vec_id is not null and vector is not null")
@@ -190,9 +195,18 @@ def top_k(rows: DataFrame, asks: Column, k: int = 20, scale: int = 64, id_col: s
     # Queries of a page are searched together. Their number of hits so far is k at most.
     first = pages.select("ids", "vectors", "asks").mapInArrow(own, _HIT).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).drop("rank").transform(stored)
     worst = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("worst"))
-    queries = vectors.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(worst, "query_id", "left")
-    homes = pages.select("page", "ids", "asks").mapInArrow(_askers, "query_id long, home long")
-    queries = queries.join(homes.distinct(), "query_id").transform(stored)
+
+    def askers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The queries and the page that each is in."""
+        for batch in batches:
+            for page, ids, packed, asks in zip(*(batch[c] for c in ("page", "ids", "vectors", "asks"))):
+                asking = _numbers(asks) > 0
+                x = _unpacked(packed, width)[asking]
+                vector = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * width), pa.array(x.reshape(-1)))
+                yield pa.RecordBatch.from_arrays([pa.array(_numbers(ids)[asking]), vector, pa.array(np.full(len(x), page.as_py()))], names=["query_id", "vector", "home"])
+
+    queries = pages.select("page", "ids", "vectors", "asks").mapInArrow(askers, "query_id long, vector array<long>, home long")
+    queries = queries.join(worst, "query_id", "left").transform(stored)
     last = pages.agg(F.max("page")).first()[0]
     # Neighbouring pages mostly lie around the same routing vector, so their queries need the same pages.
     block = F.floor(F.col("home") * -(-queries.count() // BLOCK) / (last + 1))
@@ -229,14 +243,6 @@ def top_k(rows: DataFrame, asks: Column, k: int = 20, scale: int = 64, id_col: s
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _askers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The page that each query is in."""
-    for batch in batches:
-        for page, ids, asks in zip(*(batch[c] for c in ("page", "ids", "asks"))):
-            found = _numbers(ids)[_numbers(asks) > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), page.as_py()))], names=["query_id", "home"])
-
-
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 vectors with the highest inner product for every twentieth one."""
     return top_k(spark.read.parquet(table_path(sf_dir, "embeddings")), F.col("vec_id") % 20 == 0)

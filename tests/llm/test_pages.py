@@ -96,3 +96,17 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         want |= {(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)}
     assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
+def test_repeated_queries_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PAGE", 64)
+    x = np.random.default_rng(2).normal(size=(300, 8))
+    ids = [*range(300), 20, 20, 40, 41]
+    rows = [(i, x[i].tolist()) for i in ids]
+    got = nearest.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5).collect()
+    whole = np.floor(64 * x).astype(int)
+    want = []
+    for q in range(0, 300, 20):
+        best = sorted((-int(whole[i] @ whole[q]), i) for i in ids if i != q)[:5]
+        want += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
+    assert sorted(map(tuple, got)) == want
