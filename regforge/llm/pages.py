@@ -193,8 +193,9 @@ def learn(pages: DataFrame, sample: int, column: str = "html") -> Weights:
         rows = [(k, counts[True][k], counts[False][k]) for k in {*counts[True], *counts[False]}]
         yield pa.RecordBatch.from_pylist([{"kind": k, "inside": i, "outside": o} for k, i, o in rows], schema=pa.schema([("kind", pa.string()), ("inside", pa.int64()), ("outside", pa.int64())]))
 
-    share = min(1.0, sample / max(1, pages.count()))
-    counts = pages.select(F.col(column)).sample(share, seed=5).mapInArrow(count, "kind string, inside long, outside long").groupBy("kind").agg(F.sum("inside"), F.sum("outside")).collect()
+    marked = pages.select(F.col(column)).where(F.col(column).rlike(rf"(?i)<({'|'.join(sorted(_ARTICLE))})[\s/>]"))
+    share = min(1.0, sample / max(1, marked.count()))
+    counts = marked.sample(share, seed=5).mapInArrow(count, "kind string, inside long, outside long").groupBy("kind").agg(F.sum("inside"), F.sum("outside")).collect()
     weights = dict(UNSEEN)
     for kind, inside, outside in counts:
         odds = float(np.clip(np.log((inside + 1) / (outside + 1)), -3, 3))
@@ -217,7 +218,8 @@ def extract_pages(pages: DataFrame, sample: int = 2000, column: str = "html", te
     """Add the main text of every page; a column of that name is replaced.
 
     A null or empty page and one without words give an empty text. Whole pages
-    are read, however long. The weights come from about ``sample`` pages.
+    are read, however long. The weights come from about ``sample`` pages
+    that mark their article.
     """
     return pages.withColumn(text, extracted(F.col(column), learn(pages, sample, column)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regforge.llm import nearest
 from regforge.llm.addresses import judge
-from regforge.llm.pages import UNSEEN, extract_pages, main_text
+from regforge.llm.pages import UNSEEN, extract_pages, learn, main_text
 from regforge.llm.warc import read_archives, with_revisits, write_archives
 
 PAGE = """<html><head><title>t</title></head><body><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
@@ -46,6 +46,12 @@ def test_pages_keep_their_other_columns(spark):
     assert extract_pages(pages.limit(0)).count() == 0
 
 
+def test_weights_come_from_the_few_pages_that_mark_their_article(spark):
+    rows = [("<div>some words</div>",)] * 3000 + [("<ARTICLE><p>some words</p></ARTICLE><div>others</div>",)] * 20
+    weights = learn(spark.createDataFrame(rows, "html string"), 20, "html")
+    assert weights["p"] == 3 and weights["div"] < 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "é" * 2000
     rows = [(1, "http://a/\r\nb", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "z")]
