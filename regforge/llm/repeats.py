@@ -5,7 +5,8 @@ that start at a minimiser: the smallest hash among some neighbouring runs of
 words. The choice depends on the words alone, so equal passages keep the same
 suffixes. The suffixes are sorted over the whole cluster, each is compared with
 its nearest neighbours from other documents, and matches are extended to the
-left and to the right.
+left and to the right. Neighbours with a common passage are links, and linked
+suffixes form a group, whose smallest document keeps its copy.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regforge.llm.components import components
 from regforge.llm.words import Words, runs, word_chunks
 from regforge.sources.tables import stored, table_path
 
@@ -91,6 +93,7 @@ def _matches(rows: pa.Table, length: int) -> pa.Table:
     doc, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
     suffix, before = _matrix(rows["suffix"].combine_chunks(), np.uint8), _matrix(rows["before"].combine_chunks(), np.uint16)
     after = np.ascontiguousarray(suffix[:, 8:]).view(np.uint16)
+    seed = np.ascontiguousarray(suffix[:, :8]).view(np.int64).reshape(-1)
     block = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     found = []
     for near in (bounds[block] - 1, bounds[block + 1]):
@@ -98,13 +101,13 @@ def _matches(rows: pa.Table, length: int) -> pa.Table:
         mine = mine[(suffix[mine, :8] == suffix[near[mine], :8]).all(axis=1)]
         other = near[mine]
         left, right = _common(before[mine], before[other]), _common(after[mine], after[other])
-        found.append((doc[mine], at[mine] - left, at[mine] + length + right, doc[other]))
-    return pa.table([pa.array(np.concatenate(x)) for x in zip(*found)], names=["doc_id", "start", "stop", "other_doc_id"])
+        found.append((doc[mine], at[mine] - left, at[mine] + length + right, doc[other], seed[mine]))
+    return pa.table([pa.array(np.concatenate(x)) for x in zip(*found)], names=["doc_id", "start", "stop", "other_doc_id", "seed"])
 
 
 def neighbours(ordered: DataFrame, length: int) -> DataFrame:
     """Matches between neighbours in each sorted partition, and the suffixes at the partition's two ends."""
-    kinds = [("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("other_doc_id", pa.int64()), ("at", pa.int32()), ("suffix", pa.binary()), ("before", pa.binary())]
+    kinds = [("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("other_doc_id", pa.int64()), ("seed", pa.int64()), ("at", pa.int32()), ("suffix", pa.binary()), ("before", pa.binary())]
 
     def out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         columns = [rows[k].cast(kind) if k in rows.column_names else pa.nulls(len(rows), kind) for k, kind in kinds]
@@ -130,16 +133,17 @@ def neighbours(ordered: DataFrame, length: int) -> DataFrame:
             bounds = _blocks(held)
             yield from out(held if first else held.slice(bounds[-2]))
 
-    return ordered.mapInArrow(compare, "doc_id long, start int, stop int, other_doc_id long, at int, suffix binary, before binary")
+    return ordered.mapInArrow(compare, "doc_id long, start int, stop int, other_doc_id long, seed long, at int, suffix binary, before binary")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Where documents hold passages of at least ``min_words`` words that others hold too.
 
     Gives ``doc_id``, ``start`` and ``stop`` (places of words, from 0, ``stop``
-    excluded), ``n_words`` and ``other_doc_id``, the smallest document that it
-    was matched with. Matches that overlap are one passage. A passage can go
-    from every document whose ``other_doc_id`` is smaller, and one copy stays.
+    excluded), ``n_words`` and ``other_doc_id``, the smallest document of all that
+    hold it; for that document itself, another one. A passage can go from every
+    document whose ``other_doc_id`` is smaller, and one copy stays. Matches that
+    overlap are one passage if all of them can go or all stay.
 
     Words are compared with A-Z lower-cased. Null and empty texts hold nothing,
     rows with a null id are left out, and rows that share an id count as one
@@ -152,19 +156,30 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     # Neighbours that were parted meet here: two blocks for each partition.
     ends = found.where("suffix is not null").select("doc_id", "at", "suffix", "before").repartition(1).sortWithinPartitions(*_ORDER)
     matches = found.unionByName(neighbours(ends, length)).where("stop is not null")
-    return _merged(matches).where(F.col("n_words") >= min_words)
+    return _merged(_grouped(matches, min_words)).where(F.col("n_words") >= min_words)
+
+
+def _grouped(matches: DataFrame, min_words: int) -> DataFrame:
+    """The matches with the smallest document of their group in place of a larger neighbour."""
+    # The ends of a link share the seed, so the smallest end has the smallest document.
+    mine, other = F.struct("doc_id", "seed"), F.struct(F.col("other_doc_id").alias("doc_id"), "seed")
+    links = matches.where(F.col("stop") - F.col("start") >= min_words).select(mine.alias("a"), other.alias("b"))
+    groups = components(links).select(F.col("node.doc_id").alias("doc_id"), F.col("node.seed").alias("seed"), F.col("component.doc_id").alias("_first"))
+    first = F.when(F.col("_first") < F.col("doc_id"), F.col("_first")).otherwise(F.col("other_doc_id"))
+    return matches.join(groups, ["doc_id", "seed"], "left").withColumn("other_doc_id", first).drop("_first", "seed")
 
 
 def _merged(matches: DataFrame) -> DataFrame:
     """Overlapping matches of a document as one."""
-    each = matches.groupBy("doc_id", "start").agg(F.max("stop").alias("stop"), F.min("other_doc_id").alias("other_doc_id"))
-    of_doc = Window.partitionBy("doc_id").orderBy("start")
+    goes = (F.col("other_doc_id") < F.col("doc_id")).alias("_goes")
+    each = matches.groupBy("doc_id", goes, "start").agg(F.max("stop").alias("stop"), F.min("other_doc_id").alias("other_doc_id"))
+    of_doc = Window.partitionBy("doc_id", "_goes").orderBy("start")
     reached: Column = F.max("stop").over(of_doc.rowsBetween(Window.unboundedPreceding, -1))
     part = F.sum("_new").over(of_doc.rowsBetween(Window.unboundedPreceding, 0))
     return (
         each.withColumn("_new", F.when(F.col("start") <= reached, 0).otherwise(1))
         .withColumn("_part", part)
-        .groupBy("doc_id", "_part")
+        .groupBy("doc_id", "_goes", "_part")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("other_doc_id").alias("other_doc_id"))
         .select("doc_id", "start", "stop", (F.col("stop") - F.col("start")).alias("n_words"), "other_doc_id")
     )

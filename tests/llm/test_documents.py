@@ -42,6 +42,13 @@ def test_repeated_passage_is_found_between_its_words(spark):
     assert sorted((r["doc_id"], r["start"], r["stop"]) for r in found) == [(i, 40 + i, 100 + i) for i in range(3)]
 
 
+def test_one_copy_of_a_passage_in_many_documents_stays(spark):
+    shared = prose(0, 51)
+    rows = [(i, " ".join([*prose(100 + i, 30), *shared, *prose(900 + i, 30)]), "s") for i in range(300)]
+    found = {r["doc_id"]: r["other_doc_id"] for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(found) == 300 and [i for i, other in found.items() if other > i] == [0]
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     assert sorted((r["doc_id"], r["n_words"], r["other_doc_id"]) for r in repeated_passages(odd_docs).collect()) == [(5, 30_000, 6), (6, 30_000, 5)]
     assert repeated_passages(no_docs).count() == 0
