@@ -3,8 +3,9 @@
 Lines that many documents share, such as licence notes, share a template even
 where a number, a name or a date differs. The tree has a fixed depth: lines
 are split by their number of tokens and then by their leading tokens. In each
-leaf the most common token of each place forms the template. Templates that
-recur across documents are dropped from them.
+leaf, and among its lines that share a quarter of their tokens, the most common
+token of each place forms a template. Templates that recur across documents are
+dropped from them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,16 @@ def leaf(line: Column) -> Column:
     return F.xxhash64(spaces, F.substring_index(line, " ", DEPTH))
 
 
+def _parts(line: Column, leaf: Column) -> Column:
+    """The groups of lines that a line can share a template with: its leaf, and there each quarter of its tokens."""
+    tokens = F.split(line, " ")
+    size = F.size(tokens)
+    bounds = [F.floor(size * i / 4).cast("int") for i in range(5)]
+    quarters = [F.xxhash64(leaf, F.lit(i), F.slice(tokens, bounds[i] + 1, bounds[i + 1] - bounds[i])) for i in range(4)]
+    # Fewer than eight tokens have quarters of a single one, which says little.
+    return F.when(size >= 8, F.array(leaf, *quarters)).otherwise(F.array(leaf))
+
+
 def _lines(docs: DataFrame, text: str) -> Column:
     """The distinct masked lines of a text that hold anything."""
     return F.filter(F.array_distinct(F.split(masked(docs[text]), "\n")), lambda line: F.trim(line) != "")
@@ -52,20 +63,23 @@ def recurring_lines(docs: DataFrame, min_docs: int, similarity: float, text: str
         .agg(F.count(F.lit(1)).alias("docs"))
         .transform(stored)
     )
+    parted = lines.withColumn("part", F.explode(_parts(F.col("text"), F.col("leaf"))))
+    often = parted.groupBy("part").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs).select("part")
+    parted = parted.join(often, "part").select("part", "text", "docs")
     common = (
-        lines.select("leaf", "docs", F.posexplode(F.split("text", " ")).alias("place", "token"))
-        .groupBy("leaf", "place", "token")
+        parted.select("part", "docs", F.posexplode(F.split("text", " ")).alias("place", "token"))
+        .groupBy("part", "place", "token")
         .agg(F.sum("docs").alias("docs"))
-        .groupBy("leaf", "place")
+        .groupBy("part", "place")
         .agg(F.max(F.struct("docs", "token")).alias("top"))
     )
-    template = common.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "top.token"))), lambda x: x["token"]).alias("template"))
+    template = common.groupBy("part").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "top.token"))), lambda x: x["token"]).alias("template"))
     tokens = F.split("text", " ")
     same = F.aggregate(F.zip_with(tokens, "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    followed = lines.join(template, "leaf").where(same >= similarity * F.size(tokens))
-    recurring = followed.groupBy("leaf").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs).select("leaf")
-    # A line that recurs as it stands needs no template, even if its leaf's is another.
-    found = followed.join(recurring, "leaf").select("text").union(lines.where(F.col("docs") >= min_docs).select("text"))
+    followed = parted.join(template, "part").where(same >= similarity * F.size(tokens)).select("part", "text", "docs")
+    recurring = followed.groupBy("part").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs).select("part")
+    # A line that recurs as it stands needs no template, even if it follows none.
+    found = followed.join(recurring, "part").select("text").union(lines.where(F.col("docs") >= min_docs).select("text"))
     return found.select(F.xxhash64("text").alias("line")).distinct()
 
 
@@ -79,7 +93,7 @@ def drop_recurring(
 ) -> DataFrame:
     """Drop the lines with recurring templates; add ``n_dropped``, how many a document lost.
 
-    A line follows its leaf's template if they agree in the share ``similarity``
+    A line follows a template if they agree in the share ``similarity``
     of the places. A document keeps all lines if more than the share ``most``
     of its characters recur: then the document itself is copied, and its
     lines are content.

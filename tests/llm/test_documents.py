@@ -126,6 +126,14 @@ def test_recurring_template_goes_and_the_rest_stays(spark, odd_docs, no_docs):
     assert drop_recurring(no_docs).count() == 0
 
 
+def test_the_rarer_of_two_notices_in_a_leaf_goes_too(spark):
+    # Made-up notices with as many tokens and the same leading ones; a name varies.
+    notices = ["All rights reserved by {} and no part may be copied or sold", "All rights reserved for {} who grants free use to any reader"]
+    rows = [(i, "\n".join([" ".join(prose(i, 40)), notices[i % 3 == 0].format(prose(500 + i, 1)[0])]), "s") for i in range(60)]
+    kept = {r["doc_id"]: r["text"] for r in drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i: text.split("\n")[0] for i, text, _ in rows}
+
+
 def test_quality_on_held_out_documents(spark, odd_docs):
     good, bad = prose(1, 300), prose(2, 300)
     rng = random.Random(5)
