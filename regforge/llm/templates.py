@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regforge.operators.relate import by_keys
 from regforge.sources.tables import stored, table_path
 
 #: The tree splits lines by so many leading tokens.
@@ -45,6 +46,14 @@ def _lines(docs: DataFrame, text: str) -> Column:
     return F.filter(F.array_distinct(F.split(masked(docs[text]), "\n")), lambda line: F.trim(line) != "")
 
 
+def _without_copies(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """One document of each text, as the lines of a copied document don't recur by themselves."""
+    bodies = docs.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(id_col, F.xxhash64(text).alias("_body"))
+    copied = bodies.groupBy("_body").agg(F.min(id_col).alias("_first"), F.max(id_col).alias("_last")).where("_first < _last")
+    copies = bodies.join(copied, "_body").where(F.col(id_col) > F.col("_first")).select(id_col)
+    return by_keys(docs, copies, "left_anti")
+
+
 def recurring_lines(docs: DataFrame, min_docs: int, similarity: float, text: str) -> DataFrame:
     """Hashes (``line``) of the masked lines whose template at least ``min_docs`` documents have."""
     each = docs.select(_lines(docs, text).alias("lines"))
@@ -95,13 +104,13 @@ def drop_recurring(
 
     A line follows a template if they agree in the share ``similarity``
     of the places. A document keeps all lines if more than the share ``most``
-    of its characters recur: then the document itself is copied, and its
-    lines are content.
+    of its characters recur: then the document itself is copied with edits, and
+    its lines are content. Equal documents count as one.
 
     Null and empty texts stay. Rows with the same id lose the same lines. A
     column called ``n_dropped`` is replaced.
     """
-    recurring = recurring_lines(docs, min_docs, similarity, text)
+    recurring = recurring_lines(_without_copies(docs, id_col, text), min_docs, similarity, text)
     lines = docs.select(F.col(id_col).alias("_id"), F.length(text).alias("_all"), F.explode(_lines(docs, text)).alias("_text"))
     lost = (
         lines.select("_id", "_all", F.length("_text").alias("_n"), F.xxhash64("_text").alias("line"))

@@ -134,6 +134,13 @@ def test_the_rarer_of_two_notices_in_a_leaf_goes_too(spark):
     assert kept == {i: text.split("\n")[0] for i, text, _ in rows}
 
 
+def test_copied_documents_lose_their_notice_only(spark):
+    notice = "Licensed to all readers"
+    rows = [(i, "\n".join([" ".join(prose(max(i, 20), 30)), " ".join(prose(99 + max(i, 20), 30)), notice]), "s") for i in range(40)]
+    kept = {r["doc_id"]: r["text"] for r in drop_recurring(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i: text.removesuffix("\n" + notice) for i, text, _ in rows}
+
+
 def test_quality_on_held_out_documents(spark, odd_docs):
     good, bad = prose(1, 300), prose(2, 300)
     rng = random.Random(5)
