@@ -19,38 +19,19 @@ MONTH_NAMES = (
 # Two-digit years from this value up are read as 19xx, lower ones as 20xx.
 CENTURY_PIVOT = 69
 
-# Separators: runs of characters that are neither letters nor digits.
-SEPARATOR = r"[^\p{L}\p{N}]+"
-DAY_PATTERN = "^[0-9]{1,2}$"
-MONTH_PATTERN = "^([0-9]{1,2}|[A-Za-z]+)$"
-YEAR_PATTERN = "^([0-9]{4}|[0-9]{2})$"
+# Day, month and year, separated by runs of characters that are neither letters nor digits.
+SHAPE = r"^([0-9]{1,2})[^\p{L}\p{N}]+([0-9]{1,2}|[A-Za-z]+)[^\p{L}\p{N}]+([0-9]{4}|[0-9]{2})\z"
 
 
 def parse_day_first(text: Column) -> Column:
     """Parse ``text`` as a day-first date; null when it is not one.
 
-    The text is split once on separator runs; it is a date when it has
-    exactly three parts (a leading or trailing separator makes an empty
-    part) of the shapes day, month, year, and the date exists.
+    The parts are put together as year-month-day, which Spark casts if the date
+    exists. The expression is kept short, as it is compiled into one method
+    with the rest of its stage, and a long method runs without the JIT.
     """
-    parts = F.split(text, SEPARATOR, -1)
-    day, month_text, year_text = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
-    names = F.array(*[F.lit(m) for m in MONTH_NAMES], *[F.lit(m[:3]) for m in MONTH_NAMES])
-    name_pos = F.array_position(names, F.lower(month_text))
-    month = F.when(month_text.rlike("^[0-9]+$"), month_text.cast("int")).when(
-        name_pos > 0, ((name_pos - 1) % 12 + 1).cast("int")
-    )
-    short_year = year_text.cast("int")
-    year = (
-        F.when(F.length(year_text) == 4, short_year)
-        .when(short_year >= CENTURY_PIVOT, short_year + 1900)
-        .otherwise(short_year + 2000)
-    )
-    shaped = (
-        (F.size(parts) == 3)
-        & day.rlike(DAY_PATTERN)
-        & month_text.rlike(MONTH_PATTERN)
-        & year_text.rlike(YEAR_PATTERN)
-    )
-    iso = F.format_string("%04d-%02d-%02d", year, month, day.cast("int"))
-    return F.when(shaped & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    day, month, year = (F.regexp_extract(text, SHAPE, i) for i in (1, 2, 3))
+    numbers = {name: str(i) for i, full in enumerate(MONTH_NAMES, 1) for name in (full, full[:3])}
+    number = F.try_element_at(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]), F.lower(month))
+    century = F.when(F.length(year) == 4, "").when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
+    return F.concat(century, year, F.lit("-"), F.coalesce(number, month), F.lit("-"), day).try_cast("date")

@@ -8,10 +8,12 @@ level, not the whole history. The driver only sees row counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regforge.sources.tables import saved
+from regforge.sources.tables import saved, stored
 
 
 def ancestors(
@@ -57,6 +59,24 @@ def ancestors(
     )
 
 
+def distances_to(links: DataFrame, marks: DataFrame, node: str, parent: str, mark: str) -> DataFrame:
+    """The fewest links from each node to one that bears a mark: ``node``, ``mark``, ``distance``.
+
+    ``marks`` names the marked nodes, which are at distance 0. The marks spread
+    from all of them at once, each step to the nodes that link to the last ones,
+    so only pairs of the result are ever formed. A pair that is known already is
+    dropped, which also ends the loop on cycles.
+    """
+    edges = links.select(F.col(node), F.col(parent).alias("_parent")).distinct().transform(stored)
+    levels = [marks.select(node, mark).distinct().transform(stored)]
+    while not levels[-1].isEmpty():
+        nearer = reduce(DataFrame.union, levels)
+        last = levels[-1].withColumnRenamed(node, "_parent")
+        further = edges.join(last, "_parent").select(node, mark).distinct()
+        levels.append(further.join(nearer, [node, mark], "left_anti").transform(stored))
+    return reduce(DataFrame.union, [level.withColumn("distance", F.lit(i)) for i, level in enumerate(levels)])
+
+
 def cycle_members(parent_of: DataFrame, node: str, parent: str) -> DataFrame:
     """Nodes that lie on a cycle of a graph where each node has at most one parent.
 

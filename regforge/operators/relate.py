@@ -68,6 +68,14 @@ def collect_ordered(
     )
 
 
+def names_by_count(conditions: dict[str, Column]) -> Column:
+    """An aggregate: each name as often as its condition holds in the group, in the given order.
+
+    Only counts are kept and merged, so it needs no sorted list of the group's rows.
+    """
+    return F.flatten(F.array(*[F.array_repeat(F.lit(name), F.count_if(holds).cast("int")) for name, holds in conditions.items()]))
+
+
 def attach_group_list(
     df: DataFrame,
     keys: Sequence[str],

@@ -26,6 +26,7 @@ from regforge.functions.sections import (
     section_of,
 )
 from regforge.functions.text import (
+    UNICODE_SPACE,
     before_marker,
     clean_cell,
     col,
@@ -38,10 +39,10 @@ from regforge.operators.ids import assign_ids
 from regforge.operators.profile import column_domains as profile_domains
 from regforge.operators.profile import empty_columns as profile_empty
 from regforge.operators.profile import value_counts
-from regforge.operators.relate import collect_ordered, count_by, join_null_safe
+from regforge.operators.relate import collect_ordered, count_by, join_null_safe, names_by_count
 from regforge.operators.reshape import columns_between, melt, nest_rows
-from regforge.sources.delimited import read_delimited, write_register
-from regforge.sources.tables import POSITION, read_table, scratch_root, write_side_table
+from regforge.sources.delimited import read_delimited, read_escaped, write_escaped, write_register
+from regforge.sources.tables import POSITION, read_table, scratch_root, stored, write_side_table
 
 FOOD = "food_approvals"
 APP = "AppNo"
@@ -82,12 +83,14 @@ def facility_items(food: DataFrame) -> DataFrame:
     """Every listed item of every section cell, with where it came from.
 
     Columns: AppNo, part, section, facility, and for ordering ``_header``,
-    ``_cell``, ``_pos`` (piece position) and the item text ``_piece``.
+    ``_cell``, ``_pos`` (piece position) and the item text ``_piece``. The source
+    row position is kept if the table was read with it.
     """
     headers = section_headers_of(food.columns)
+    position = [POSITION] if POSITION in food.columns else []
     cells = melt(
         food,
-        [clean_cell(col(APP)).alias(APP)],
+        [clean_cell(col(APP)).alias(APP), *[F.col(c) for c in position]],
         headers,
         "_header",
         "_cell",
@@ -96,7 +99,7 @@ def facility_items(food: DataFrame) -> DataFrame:
         keep=lambda v: v.isNotNull(),
     )
     items = cells.select(
-        APP, "_header", "part", "section", "_cell",
+        APP, *position, "_header", "part", "section", "_cell",
         F.posexplode(split_on(F.col("_cell"), LIST_SEP)).alias("_pos", "_piece"),
     )
     return items.withColumn("facility", facility_of(F.col("_piece")))
@@ -321,6 +324,21 @@ def orphan_approvals(spark: SparkSession, base: str) -> DataFrame:
     return no_species.unionByName(no_facility)
 
 
+def species_source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """Species that an approval lists but doesn't flag, or flags but doesn't list.
+
+    Names are compared in lower case and without white space. One aggregate over
+    the rows of both sources tells where each species occurs.
+    """
+    food = _food(spark, base)
+    listed = species_long_of(food).select(APP, F.col("Species").alias("species"), F.lit("list_only").alias("side"))
+    flagged = species_from_flags_of(food).select(APP, "species", F.lit("flag_only").alias("side"))
+    name = F.regexp_replace(F.lower("species"), UNICODE_SPACE, "")
+    rows = listed.unionByName(flagged).withColumn("species", name).where(F.col("species") != "")
+    found = rows.groupBy(APP, "species").agg(F.min("side").alias("side"), F.max("side").alias("_other"))
+    return found.where(F.col("side") == F.col("_other")).drop("_other")
+
+
 def facility_species_counts_of(food: DataFrame) -> DataFrame:
     """Per (facility, section): facility rows without species, and facility-species pairs.
 
@@ -439,20 +457,40 @@ def species_pair_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def facility_lists_of(food: DataFrame) -> DataFrame:
+    """Each approval's facilities in one list.
+
+    They follow header name, cell text, source row and piece position, so the
+    pieces of one cell stay together. ``food`` is read with its row positions.
+    """
+    order = [F.col(c) for c in ("_header", "_cell", POSITION, "_pos")]
+    return collect_ordered(facility_items(food), [APP], F.col("facility"), order, "facility")
+
+
 def approval_lists(spark: SparkSession, base: str) -> DataFrame:
     """Approvals having both species and facilities, with both lists.
 
-    Species follow the download (row, then position in the cell);
-    facilities follow header name, cell text and position.
+    Species follow the download (row, then position in the cell).
     """
     food = _food(spark, base, position=True)
     species = collect_ordered(
         species_long_of(food, positions=True), [APP], F.col("Species"), [F.col(POSITION), F.col("_pos")], "species"
     )
-    facility = collect_ordered(
-        facility_items(food), [APP], F.col("facility"), [F.col("_header"), F.col("_cell"), F.col("_pos")], "facility"
-    )
-    return join_null_safe(species, facility, [APP], "inner").select(APP, "species", "facility")
+    return join_null_safe(species, facility_lists_of(food), [APP], "inner").select(APP, "species", "facility")
+
+
+def flag_species_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Each approval's flagged species and facilities, and whether it has only one of the two.
+
+    Species stand in column order, as often as rows flag them; they are counted,
+    not collected.
+    """
+    food = _food(spark, base, position=True)
+    flagged = {name: clean_cell(col(name)).isNotNull() for name in columns_between(food, *SPECIES_FLAGS)}
+    species = food.groupBy(clean_cell(col(APP)).alias(APP)).agg(names_by_count(flagged).alias("species"))
+    both = join_null_safe(species.where(F.size("species") > 0), facility_lists_of(food), [APP], "full")
+    side = F.when(F.col("facility").isNull(), "only_species").when(F.col("species").isNull(), "only_facility").otherwise("both")
+    return both.select(APP, side.alias("side"), "species", "facility")
 
 
 def approval_nested(spark: SparkSession, base: str) -> DataFrame:
@@ -525,30 +563,36 @@ def species_register(spark: SparkSession, base: str) -> DataFrame:
     return species_register_of(species_long_of(_food(spark, base, position=True), positions=True))
 
 
-def category_register_of(facilities: DataFrame, species: DataFrame, register: DataFrame) -> DataFrame:
-    """Approved (section, facility, species) combinations with a composite key.
+def _approved(facilities: DataFrame, species: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct ``keep``, section, facility and Species combinations that are approved.
 
     Species matter only for slaughterhouses; a slaughterhouse without
-    species and a row without a facility do not make a category. Both
-    sides are deduplicated before the join, and only slaughterhouse rows
-    meet the species.
+    species and a row without a facility are left out. Both sides are
+    deduplicated before the join, and only slaughterhouse rows meet the species.
     """
     f = F.col("facility")
     plain = facilities.where(f.isNotNull() & (f != SLAUGHTERHOUSE)).select(
-        "section", "facility", F.lit(None).cast("string").alias("Species")
+        *keep, "section", "facility", F.lit(None).cast("string").alias("Species")
     ).distinct()
     sh = facilities.where(f == SLAUGHTERHOUSE).select(APP, "section").distinct()
     sp = species.select(APP, "Species").distinct()
     slaughter = join_null_safe(sh, sp, [APP], "inner").select(
-        "section", F.lit(SLAUGHTERHOUSE).alias("facility"), "Species"
+        *keep, "section", F.lit(SLAUGHTERHOUSE).alias("facility"), "Species"
     ).distinct()
-    triples = plain.unionByName(slaughter)
-    keyed = join_null_safe(
-        triples, register.select(F.col("name").alias("Species"), "food-species"), ["Species"], "left"
-    )
-    key = composite_key(F.col("section"), F.col("facility"), F.col("food-species"))
-    return keyed.select(
-        key.alias("food-category"),
+    return plain.unionByName(slaughter)
+
+
+def _with_category(approved: DataFrame, register: DataFrame) -> DataFrame:
+    """Swap species for their register keys and add the composite key ``food-category``."""
+    ids = register.select(F.col("name").alias("Species"), "food-species")
+    keyed = join_null_safe(approved, ids, ["Species"], "left")
+    return keyed.withColumn("food-category", composite_key(F.col("section"), F.col("facility"), F.col("food-species")))
+
+
+def category_register_of(facilities: DataFrame, species: DataFrame, register: DataFrame) -> DataFrame:
+    """Approved (section, facility, species) combinations with a composite key, sorted by it."""
+    return _with_category(_approved(facilities, species), register).select(
+        "food-category",
         F.col("section").alias("food-section"),
         F.col("facility").alias("food-activity"),
         F.col("food-species").cast("long"),
@@ -573,6 +617,38 @@ def publish_category_register(spark: SparkSession, base: str, out: str | None =
     return read_delimited(spark, path, sep="\t")
 
 
+def publish_food_registers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publish the species and category registers as TSV, and return the published categories with species names.
+
+    The files go to a new folder under ``out``, by default the session's
+    checkpoint folder. The result is what they hold, so it shows a reader's view.
+    """
+    food = _food(spark, base, position=True)
+    species = species_register_of(species_long_of(food, positions=True))
+    categories = category_register_of(facilities_long_of(food), species_long_of(food), species)
+    folder = f"{(out or scratch_root(spark)).rstrip('/')}/food_registers/{uuid.uuid4().hex}"
+    for register, name in ((species.orderBy("food-species"), "species"), (categories, "category")):
+        write_escaped(register, f"{folder}/{name}")
+    names = read_escaped(spark, f"{folder}/species", species.schema).select("food-species", "name")
+    published = read_escaped(spark, f"{folder}/category", categories.schema).join(names, "food-species", "left")
+    return published.select(*[col(c).alias(c.replace("-", "_")) for c in (*categories.columns, "name")])
+
+
+def food_approval_register(spark: SparkSession, base: str) -> DataFrame:
+    """Which approval number covers which register category, each entry under its own key.
+
+    The source doesn't tell which species belongs to which section of a
+    slaughterhouse, so each of its sections takes all its species. Keys carry no
+    meaning, so rows are numbered where they are; the table is stored, which
+    keeps the keys however often the result is read.
+    """
+    food = _food(spark, base, position=True)
+    register = species_register_of(species_long_of(food, positions=True))
+    approved = _approved(facilities_long_of(food), species_long_of(food), (APP,))
+    entries = _with_category(approved, register).select(col(APP).alias("approval_number"), col("food-category").alias("food_category"))
+    return stored(entries.select(F.monotonically_increasing_id().alias("food_approval"), "*"))
+
+
 def refresh_species_register(previous: DataFrame, species_items: DataFrame) -> DataFrame:
     """Refresh a published species register from a new download.
 
@@ -591,6 +667,29 @@ def refresh_species_register(previous: DataFrame, species_items: DataFrame) -> D
     return known.unionByName(_dates(added.select(key, "name")))
 
 
+def flag_species_register_of(food: DataFrame) -> DataFrame:
+    """The species register as it was before the ``Species`` list was read.
+
+    It numbers the flag columns that some row uses, in first-seen order.
+    """
+    flags = columns_between(food, *SPECIES_FLAGS)
+    index = {f: i for i, f in enumerate(flags)}
+    cells = melt(
+        food, [F.col(POSITION)], flags, "Species", "_v", value=clean_cell,
+        extra={"_pos": lambda f: F.lit(index[f])}, keep=lambda v: v.isNotNull(),
+    )
+    return species_register_of(cells)
+
+
+def species_register_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """The register first published from the species flags, refreshed from the ``Species`` lists.
+
+    Species known by their flag keep their ids, and the lists' other names follow.
+    """
+    food = _food(spark, base, position=True)
+    return refresh_species_register(flag_species_register_of(food), species_long_of(food, positions=True))
+
+
 # --------------------------------------------------------------------------
 # Presence matrix
 # --------------------------------------------------------------------------

@@ -243,6 +243,65 @@ r AS (
   FROM f)
 SELECT AppNo, reason, count(*)::BIGINT AS n FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
 
+SPECIES_SOURCE_DIFFERENCES = f"""WITH {SPECIES_CTE}, {FLAGS_CTE},
+n AS (
+  SELECT AppNo, Species AS name, 'list_only' AS side FROM species_long
+  UNION ALL SELECT AppNo, species, 'flag_only' FROM species_from_flags),
+c AS (SELECT DISTINCT AppNo, lower(regexp_replace(name, '{WS}', '', 'g')) AS species, side FROM n)
+SELECT AppNo, species, any_value(side) AS side FROM c WHERE species <> '' GROUP BY AppNo, species HAVING count(*) = 1"""
+
+# Source rows with their position, and list items with the place that orders them.
+ROWS_CTE = "numbered AS (SELECT row_number() OVER () AS r, * FROM food_approvals)"
+SPECIES_ITEMS_CTE = f"""species_items AS (
+  SELECT AppNo, r, i, {utrim('cell[i]')} AS Species
+  FROM (SELECT AppNo, r, cell, unnest(range(1, len(cell) + 1)) AS i
+        FROM (SELECT {clean('AppNo')} AS AppNo, r, string_split({clean('Species')}, ', ') AS cell FROM numbered)))"""
+FACILITY_ITEMS_CTE = f"""facility_cells AS (
+  SELECT AppNo, r, header, {clean('cell')} AS cell
+  FROM (UNPIVOT (SELECT {clean('AppNo')} AS AppNo, r, {', '.join(SECTION_COLUMNS)} FROM numbered)
+        ON {', '.join(SECTION_COLUMNS)} INTO NAME header VALUE cell)),
+facility_lists AS (
+  SELECT AppNo, list(facility ORDER BY header, cell, r, i) AS facility
+  FROM (SELECT *, {facility("string_split(cell, ', ')[i]")} AS facility
+        FROM (SELECT *, unnest(range(1, len(string_split(cell, ', ')) + 1)) AS i FROM facility_cells WHERE cell IS NOT NULL))
+  GROUP BY AppNo)"""
+
+APPROVAL_LISTS = f"""WITH {ROWS_CTE}, {SPECIES_ITEMS_CTE}, {FACILITY_ITEMS_CTE},
+s AS (SELECT AppNo, list(Species ORDER BY r, i) AS species FROM species_items GROUP BY AppNo)
+SELECT s.AppNo, s.species, f.facility FROM s JOIN facility_lists f ON s.AppNo IS NOT DISTINCT FROM f.AppNo"""
+
+FLAG_SPECIES_LISTS = f"""WITH {ROWS_CTE}, {FLAGS_CTE}, {FACILITY_ITEMS_CTE},
+s AS (
+  SELECT AppNo, list(species ORDER BY list_position({list(SPECIES_FLAG_COLUMNS)}, species)) AS species, 1 AS hit
+  FROM species_from_flags GROUP BY AppNo),
+f AS (SELECT *, 1 AS hit FROM facility_lists)
+SELECT CASE WHEN s.hit IS NULL THEN f.AppNo ELSE s.AppNo END AS AppNo,
+       CASE WHEN f.hit IS NULL THEN 'only_species' WHEN s.hit IS NULL THEN 'only_facility' ELSE 'both' END AS side,
+       s.species, f.facility
+FROM s FULL JOIN f ON s.AppNo IS NOT DISTINCT FROM f.AppNo"""
+
+# Approved categories of each approval, with their species ids in first-seen order.
+CATEGORIES_CTE = f"""{ROWS_CTE}, {SPECIES_ITEMS_CTE}, {FACILITIES_CTE},
+ids AS (
+  SELECT Species, 10 + row_number() OVER (ORDER BY first) AS id
+  FROM (SELECT Species, min({{'r': r, 'i': i}}) AS first FROM species_items GROUP BY Species)),
+approved AS (
+  SELECT DISTINCT f.AppNo, f.section, f.facility, CASE WHEN f.facility = 'SH' THEN s.Species END AS Species
+  FROM facilities_long f LEFT JOIN (SELECT *, 1 AS hit FROM species_items) s ON f.AppNo IS NOT DISTINCT FROM s.AppNo
+  WHERE f.facility IS NOT NULL AND (f.facility <> 'SH' OR s.hit = 1)),
+categories AS (
+  SELECT a.*, ids.id, concat_ws(':', a.section, a.facility, coalesce(ids.id::VARCHAR, 'NA')) AS food_category
+  FROM approved a LEFT JOIN ids ON a.Species = ids.Species)"""
+
+PUBLISH_FOOD_REGISTERS = f"""WITH {CATEGORIES_CTE}
+SELECT DISTINCT food_category, section AS food_section, facility AS food_activity, id::BIGINT AS food_species,
+       Species AS name
+FROM categories"""
+
+# The approvals table without its key, whose values carry no meaning.
+FOOD_APPROVAL_ENTRIES = f"""WITH {CATEGORIES_CTE}
+SELECT DISTINCT AppNo AS approval_number, food_category FROM categories"""
+
 # Job name -> reference SQL.
 QUERIES = {
     "facilities_long": FACILITIES_LONG,
@@ -270,4 +329,8 @@ QUERIES = {
     "species_spelling_variants": SPECIES_SPELLING_VARIANTS,
     "species_pair_cooccurrence": SPECIES_PAIR_COOCCURRENCE,
     "food_source_quarantine": FOOD_SOURCE_QUARANTINE,
+    "species_source_differences": SPECIES_SOURCE_DIFFERENCES,
+    "approval_lists": APPROVAL_LISTS,
+    "flag_species_lists": FLAG_SPECIES_LISTS,
+    "publish_food_registers": PUBLISH_FOOD_REGISTERS,
 }

@@ -7,10 +7,9 @@ appended, so an establishment appears many times.
 
 The jobs build the type, operation and outcome registers, the
 establishment fact register that refers to them, and audits of the
-download. The largest table of the project is this one, so every job is
-one scan followed by map-side-combined aggregates; the three register
-lookups are joins against code lists whose size adaptive execution
-measures before choosing a broadcast.
+download. The names of types and operations come from the code list that is
+published beside it (``audit_codes``). The largest table of the project is this
+one, so every job is one scan followed by map-side-combined aggregates.
 """
 
 from __future__ import annotations
@@ -18,16 +17,16 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regforge.functions.dates import parse_day_first
 from regforge.functions.text import CELL_PAD, clean_cell, col, split_on
 from regforge.operators.ids import assign_ids
 from regforge.operators.profile import distinct_estimates, top_values
-from regforge.operators.relate import attach_group_list, count_by, join_null_safe
+from regforge.operators.relate import count_by, join_null_safe, names_by_count
 from regforge.operators.reshape import columns_between, melt
-from regforge.sources.tables import POSITION, read_table, write_side_table
+from regforge.sources.tables import read_table, write_side_table
 
 MEAT = "meat_audits"
 APPROVAL = "ApprovalNumber"
@@ -42,41 +41,18 @@ RELEASED = "ReleasedAt"
 # Trader looked up when none is named.
 DEFAULT_TRADER = "Varnhold Quist Meat Group Ltd"
 
-# Establishment types: id, name, and the Activity code that denotes it.
-ESTABLISHMENT_TYPES = (
-    (1, "Cutting Plant", "CP"),
-    (2, "Cold Store", "CS"),
-    (3, "Slaughterhouse", "SH"),
-)
-# Operations in published order: flag column (acronym) and name. Ids run
-# from 11 in this order.
-OPERATIONS = (
-    ("RSL", "Red Meat Slaughterhouse"),
-    ("PSL", "Poultry Meat Slaughterhouse"),
-    ("GHE", "Game Handling Establishment"),
-    ("RCP", "Red Meat Cutting Plant"),
-    ("PCP", "Poultry Meat Cutting Plant"),
-    ("MIN", "Minced Meat Preparations Establishment"),
-    ("PRO", "Processing Plant"),
-    ("MSM", "Mechanically Separated Meat"),
-    ("CLS", "Cold Store"),
-    ("WMA", "Wholesale Market"),
-    ("Sheep", "Approved to remove spinal cord in sheep and goats over 12 months of age or with a permanent incisor erupted is specified risk material (SRM)"),
-    ("BSETesting", "Testing required in BSE susceptible animals"),
-    ("VC", "Cutting Plants approved to remove vertebral column in cattle older than 30 months"),
-    ("WGP", "Wild Game Cutting"),
-    ("MPrep", "Meat Preparations Establishment"),
-    ("RTE", "Ready To Eat Meats"),
-    ("Fish", "Fishery Products"),
-    ("Wrap", "Re-Wrapping Establishment"),
-    ("Dairy", "Dairy Products"),
-    ("Egg", "Egg Products"),
-)
-OPERATION_FIRST_ID = 11
+# Code list published beside the audits, and its fields of type and operation codes.
+CODES = "audit_codes"
+TYPE_FIELD, OPERATION_FIELD = "Activity", "Operation"
+# The establishment type codes that audits and food approvals share.
+TYPE_CODES = ("CP", "CS", "SH")
+TYPE_FIRST_ID, OPERATION_FIRST_ID = 1, 11
+# Entries of a group's list that one row of work holds when the list goes to each of them.
+LIST_PART = 1000
 
 
-def _meat(spark: SparkSession, base: str, position: bool = False) -> DataFrame:
-    return read_table(spark, base, MEAT, position=position)
+def _meat(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, MEAT)
 
 
 def flag_columns(meat: DataFrame) -> list[str]:
@@ -205,27 +181,37 @@ def column_top_values(spark: SparkSession, base: str) -> DataFrame:
 def operations_per_approval(spark: SparkSession, base: str) -> DataFrame:
     """Operations not marked No per row, with the whole list of its approval and activity.
 
-    The list is built once per (approval, activity) and joined back, so a
-    large group is aggregated, not sorted row by row.
+    The flags are counted per group, and the list repeats each name as often as
+    it was counted, in column order. A group's rows are the entries of its list.
+    Long lists are dealt out in parts before they are written to every row.
     """
-    m = _meat(spark, base, position=True)
-    flags = flag_columns(m)
-    index = {f: i for i, f in enumerate(flags)}
-    cells = melt(
-        m,
-        [clean_cell(col(APPROVAL)).alias(APPROVAL), clean_cell(col("Activity")).alias("Activity"), F.col(POSITION)],
-        flags,
-        "operation",
-        "_v",
-        value=clean_cell,
-        extra={"_flag": lambda f: F.lit(index[f])},
-        keep=lambda v: v != NO,
+    m = _meat(spark, base)
+    keys = [clean_cell(col(k)).alias(k) for k in (APPROVAL, "Activity")]
+    kept = {f: clean_cell(col(f)) != NO for f in flag_columns(m)}
+    groups = m.groupBy(*keys).agg(names_by_count(kept).alias("operations")).where(F.size("operations") > 0)
+    starts = F.explode(F.sequence(F.lit(1), F.size("operations"), F.lit(LIST_PART)))
+    parts = groups.withColumn("_from", starts).hint("rebalance")
+    return parts.select(APPROVAL, "Activity", F.explode(F.slice("operations", F.col("_from"), LIST_PART)).alias("operation"), "operations")
+
+
+def audit_due_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Each audit's due date for the next one, beside the date of the next audit.
+
+    The next audit can be any later one of the approval number, also one without
+    a usable due date. Rows are first reduced to the audit days of each number,
+    so the window sorts days, however often a number was published.
+    """
+    rows = _meat(spark, base).select(
+        clean_cell(col(APPROVAL)).alias(APPROVAL),
+        parse_day_first(clean_cell(col("AuditDate"))).alias("audit_date"),
+        parse_day_first(clean_cell(col("NextAuditDueDate"))).alias("due_date"),
     )
-    kept = cells
-    listed = attach_group_list(
-        kept, [APPROVAL, "Activity"], F.col("operation"), [F.col(POSITION), F.col("_flag")], "operations"
+    days = rows.where(F.col(APPROVAL).isNotNull() & F.col("audit_date").isNotNull()).groupBy(APPROVAL, "audit_date")
+    following = F.lead("audit_date").over(Window.partitionBy(APPROVAL).orderBy("audit_date"))
+    audits = days.agg(F.collect_set("due_date").alias("_due")).withColumn("next_audit_date", following)
+    return audits.select(APPROVAL, "audit_date", F.explode("_due").alias("due_date"), "next_audit_date").withColumn(
+        "days_late", F.date_diff("next_audit_date", "due_date")
     )
-    return listed.select(APPROVAL, "Activity", "operation", "operations")
 
 
 def audit_date_quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -251,8 +237,7 @@ def unknown_activity_codes(spark: SparkSession, base: str) -> DataFrame:
     act = clean_cell(col("Activity"))
     m = _meat(spark, base).select(act.alias("_a")).where(F.col("_a").isNotNull())
     codes = m.select(F.explode(split_on(F.col("_a"), " ")).alias("code"))
-    known = [code for _, _, code in ESTABLISHMENT_TYPES]
-    return count_by(codes.where(~F.col("code").isin(*known)), ["code"])
+    return count_by(codes.where(~F.col("code").isin(*TYPE_CODES)), ["code"])
 
 
 # --------------------------------------------------------------------------
@@ -260,18 +245,42 @@ def unknown_activity_codes(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def type_register(spark: SparkSession) -> DataFrame:
-    """Establishment types with the Activity code used to join them (``Activity``)."""
-    rows = [(i, name, code) for i, name, code in ESTABLISHMENT_TYPES]
-    df = spark.createDataFrame(rows, "`meat-establishment-type` long, name string, Activity string")
-    return _dates(df).select("meat-establishment-type", "name", "start-date", "end-date", "Activity")
+def codes_of(codes: DataFrame, field: str) -> DataFrame:
+    """``(code, name)`` of one field of the published code list."""
+    return codes.where(col("Field") == field).select(col("Code").alias("code"), F.btrim(col("Name"), F.lit(CELL_PAD)).alias("name"))
+
+
+def type_register_of(meat: DataFrame, codes: DataFrame) -> DataFrame:
+    """Published type codes that some audit has, with ids from 1 in code order.
+
+    The window numbers rows of the code list, which is a small published table.
+    """
+    pieces = meat.select(clean_cell(col("Activity")).alias("_a")).distinct().select(F.explode(split_on(F.col("_a"), " ")).alias("code"))
+    seen = codes_of(codes, TYPE_FIELD).join(pieces.distinct(), "code", "left_semi")
+    number = F.row_number().over(Window.orderBy("code")) + (TYPE_FIRST_ID - 1)
+    return seen.select("code", number.cast("long").alias("meat_establishment_type"), "name")
 
 
-def operation_register(spark: SparkSession) -> DataFrame:
-    """Operations with ids from 11 in published order; ``acronym`` is the flag column."""
-    rows = [(OPERATION_FIRST_ID + i, name, acronym) for i, (acronym, name) in enumerate(OPERATIONS)]
-    df = spark.createDataFrame(rows, "`meat-establishment-operation` long, name string, acronym string")
-    return _dates(df).select("meat-establishment-operation", "name", "start-date", "end-date", "acronym")
+def operation_register_of(meat: DataFrame, codes: DataFrame) -> DataFrame:
+    """The flag columns with ids from 11 in table order and their published names, null where the list lacks one."""
+    rows = [(flag, OPERATION_FIRST_ID + i) for i, flag in enumerate(flag_columns(meat))]
+    flags = meat.sparkSession.createDataFrame(rows, "code string, meat_establishment_operation long")
+    return flags.join(codes_of(codes, OPERATION_FIELD), "code", "left")
+
+
+def _as_register(codes: DataFrame) -> DataFrame:
+    none = F.lit(None).cast("date")
+    return codes.drop("code").withColumns({"start_date": none, "end_date": none})
+
+
+def type_register(spark: SparkSession, base: str) -> DataFrame:
+    """The register of establishment types that the audits hold."""
+    return _as_register(type_register_of(_meat(spark, base), read_table(spark, base, CODES)))
+
+
+def operation_register(spark: SparkSession, base: str) -> DataFrame:
+    """The register of operations, one for each flag column of the audits, whatever their rows hold."""
+    return _as_register(operation_register_of(_meat(spark, base), read_table(spark, base, CODES)))
 
 
 def outcome_register_of(meat: DataFrame) -> DataFrame:
@@ -286,28 +295,6 @@ def outcome_register(spark: SparkSession, base: str) -> DataFrame:
     return outcome_register_of(_meat(spark, base))
 
 
-def _register_rows(meat: DataFrame) -> DataFrame:
-    """One row per (audit row, activity code, operation flagged Yes), typed and cleaned.
-
-    Flags are filtered before the activity list is exploded.
-    """
-    flags = flag_columns(meat)
-    ids = [
-        clean_cell(col(APPROVAL)).alias("approved-meat-establishment"),
-        clean_cell(col("TradingName")).alias("company"),
-        clean_cell(col("County")).alias("local-authority"),
-        clean_cell(col("Activity")).alias("_activity"),
-        parse_day_first(clean_cell(col("AuditDate"))).alias("meat-establishment-audit-date"),
-        clean_cell(col("AuditFrequency")).alias("meat-establishment-audit-frequency"),
-        F.lower(clean_cell(col("Outcome"))).alias("_outcome"),
-        parse_day_first(clean_cell(col("NextAuditDueDate"))).alias("meat-establishment-next-audit-due-date"),
-    ]
-    if RELEASED in meat.columns:
-        ids.append(col(RELEASED).alias(RELEASED))
-    cells = melt(meat, ids, flags, "_operation", "_flag", value=clean_cell, keep=lambda v: v == YES)
-    return cells.withColumn("_code", F.explode_outer(split_on(F.col("_activity"), " ")))
-
-
 ESTABLISHMENT_COLUMNS = (
     "approved-meat-establishment", "company", "meat-establishment-type",
     "meat-establishment-operation", "meat-establishment-outcome", "local-authority",
@@ -316,26 +303,49 @@ ESTABLISHMENT_COLUMNS = (
 )
 
 
-def encode_establishments(rows: DataFrame, types: DataFrame, operations: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Swap activity code, operation acronym and outcome for register keys.
+def _flagged(meat: DataFrame) -> Column:
+    """The operations flagged Yes as the bits of one number, in column order."""
+    hits = [F.btrim(col(f), F.lit(CELL_PAD)) == YES for f in flag_columns(meat)]
+    return reduce(operator.add, [F.when(hit, 1 << i).otherwise(0) for i, hit in enumerate(hits)])
 
-    The type and operation registers are fixed code lists (three and twenty
-    rows), so they are broadcast and the melted rows are not shuffled for
-    them. The outcome register comes from the data; adaptive execution
+
+def register_entries_of(
+    meat: DataFrame, types: DataFrame, operations: DataFrame, outcomes: DataFrame, *extra: str
+) -> DataFrame:
+    """Distinct register entries of the audits, with register keys and any ``extra`` columns.
+
+    Rows that differ in their operations only are one group, whose operations
+    are gathered as bits. They become rows after that, so what is shuffled is an
+    audit and not each of its operations. Types and operations come from the
+    published code list and the table's columns, some dozen rows, so they are
+    broadcast. The outcome register comes from the data; adaptive execution
     broadcasts it when its measured size allows.
     """
-    rows = rows.join(
-        F.broadcast(types.select(F.col("Activity").alias("_code"), "meat-establishment-type")), "_code", "left"
+    audits = meat.select(
+        clean_cell(col(APPROVAL)).alias("approved-meat-establishment"),
+        clean_cell(col("TradingName")).alias("company"),
+        clean_cell(col("County")).alias("local-authority"),
+        clean_cell(col("Activity")).alias("_activity"),
+        parse_day_first(clean_cell(col("AuditDate"))).alias("meat-establishment-audit-date"),
+        clean_cell(col("AuditFrequency")).alias("meat-establishment-audit-frequency"),
+        F.lower(clean_cell(col("Outcome"))).alias("_outcome"),
+        parse_day_first(clean_cell(col("NextAuditDueDate"))).alias("meat-establishment-next-audit-due-date"),
+        _flagged(meat).alias("_flags"),
+        *[col(c) for c in extra],
     )
-    rows = rows.join(
-        F.broadcast(operations.select(F.col("acronym").alias("_operation"), "meat-establishment-operation")),
-        "_operation",
-        "left",
+    types = types.select(F.col("code").alias("_code"), F.col("meat_establishment_type").alias("meat-establishment-type"))
+    coded = audits.withColumn("_code", F.explode_outer(split_on(F.col("_activity"), " "))).join(F.broadcast(types), "_code", "left")
+    keys = [c for c in coded.columns if c not in ("_code", "_activity", "_flags")]
+    entries = coded.groupBy(*[col(k) for k in keys]).agg(F.bit_or("_flags").alias("_flags"))
+    entries = join_null_safe(
+        entries, outcomes.select(F.col("name").alias("_outcome"), "meat-establishment-outcome"), ["_outcome"], "left"
     )
-    rows = join_null_safe(
-        rows, outcomes.select(F.col("name").alias("_outcome"), "meat-establishment-outcome"), ["_outcome"], "left"
+    names = [F.when(F.col("_flags").bitwiseAND(1 << i) != 0, f) for i, f in enumerate(flag_columns(meat))]
+    each = entries.withColumn("_operation", F.explode(F.array(*names))).where(F.col("_operation").isNotNull())
+    operations = operations.select(
+        F.col("code").alias("_operation"), F.col("meat_establishment_operation").alias("meat-establishment-operation")
     )
-    return _dates(rows)
+    return _dates(each.join(F.broadcast(operations), "_operation", "left")).select(*ESTABLISHMENT_COLUMNS, *extra)
 
 
 def establishment_register_of(
@@ -351,8 +361,7 @@ def establishment_register_of(
     differ only in a blanked column stay apart. An establishment with no
     operation flagged Yes has no row.
     """
-    coded = encode_establishments(_register_rows(meat), types, operations, outcomes)
-    out = coded.select(*ESTABLISHMENT_COLUMNS).distinct()
+    out = register_entries_of(meat, types, operations, outcomes)
     for c in blank:
         out = out.withColumn(c, F.lit(None).cast("string"))
     return out
@@ -360,8 +369,10 @@ def establishment_register_of(
 
 def establishment_register(spark: SparkSession, base: str) -> DataFrame:
     """The establishment register built from the audit download."""
-    meat = _meat(spark, base)
-    return establishment_register_of(meat, type_register(spark), operation_register(spark), outcome_register_of(meat))
+    meat, codes = _meat(spark, base), read_table(spark, base, CODES)
+    return establishment_register_of(
+        meat, type_register_of(meat, codes), operation_register_of(meat, codes), outcome_register_of(meat)
+    )
 
 
 def county_list(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reference SQL for the meat audit jobs, written for DuckDB.
 
 Each constant states what one job in ``regforge.plans.meat`` returns, over
-a view named ``meat_audits``.
+views named ``meat_audits`` and ``audit_codes``.
 """
 
 from __future__ import annotations
@@ -115,6 +115,38 @@ SELECT row_number() OVER (ORDER BY name ASC NULLS LAST)::BIGINT AS "meat-establi
        NULL::DATE AS "start-date", NULL::DATE AS "end-date"
 FROM (SELECT DISTINCT lower({clean('Outcome')}) AS name FROM meat_audits)"""
 
+_PIECES = f"SELECT unnest(string_split({clean('Activity')}, ' ')) FROM meat_audits"
+
+TYPE_REGISTER = f"""
+SELECT row_number() OVER (ORDER BY Code)::BIGINT AS meat_establishment_type, trim(Name, ' ' || chr(9)) AS name,
+       NULL::DATE AS start_date, NULL::DATE AS end_date
+FROM audit_codes WHERE Field = 'Activity' AND Code IN ({_PIECES})"""
+
+OPERATION_REGISTER = f"""
+SELECT (10 + f.i)::BIGINT AS meat_establishment_operation, trim(c.Name, ' ' || chr(9)) AS name,
+       NULL::DATE AS start_date, NULL::DATE AS end_date
+FROM (SELECT unnest({list(FLAG_COLUMNS)}) AS code, unnest(range(1, {len(FLAG_COLUMNS) + 1})) AS i) f
+LEFT JOIN audit_codes c ON c.Field = 'Operation' AND c.Code = f.code"""
+
+AUDIT_DUE_DATES = f"""WITH m AS (
+  SELECT {clean('ApprovalNumber')} AS n, {parse_day_first(clean('AuditDate'))} AS a,
+         {parse_day_first(clean('NextAuditDueDate'))} AS d
+  FROM meat_audits),
+x AS (SELECT DISTINCT n, a, d, (SELECT min(o.a) FROM m o WHERE o.n = m.n AND o.a > m.a) AS later
+      FROM m WHERE n IS NOT NULL AND a IS NOT NULL AND d IS NOT NULL)
+SELECT n AS ApprovalNumber, a AS audit_date, d AS due_date, later AS next_audit_date,
+       date_diff('day', d, later)::INT AS days_late FROM x"""
+
+OPERATIONS_PER_APPROVAL = f"""WITH c AS (
+  SELECT ApprovalNumber, Activity, operation FROM (
+    UNPIVOT (SELECT {clean('ApprovalNumber')} AS ApprovalNumber, {clean('Activity')} AS Activity,
+                    {", ".join(f"{clean(f)} AS {f}" for f in FLAG_COLUMNS)} FROM meat_audits)
+    ON {_FLAGS} INTO NAME operation VALUE v) WHERE v <> 'No')
+SELECT ApprovalNumber, Activity, operation,
+       list(operation ORDER BY list_position({list(FLAG_COLUMNS)}, operation))
+         OVER (PARTITION BY ApprovalNumber, Activity) AS operations
+FROM c"""
+
 _OPS = ", ".join(f"('{f}', {11 + i})" for i, f in enumerate(FLAG_COLUMNS))
 ESTABLISHMENT_REGISTER = f"""WITH m AS (
   SELECT {clean('ApprovalNumber')} AS a, {clean('TradingName')} AS company, {clean('County')} AS la,
@@ -125,7 +157,9 @@ ESTABLISHMENT_REGISTER = f"""WITH m AS (
   FROM meat_audits),
 y AS (SELECT * EXCLUDE (flag) FROM (UNPIVOT m ON {_FLAGS} INTO NAME op VALUE flag) WHERE flag = 'Yes'),
 e AS (SELECT *, unnest(CASE WHEN act IS NULL THEN [NULL::VARCHAR] ELSE string_split(act, ' ') END) AS code FROM y),
-types(code, id) AS (VALUES ('CP', 1), ('CS', 2), ('SH', 3)),
+types AS (
+  SELECT Code AS code, row_number() OVER (ORDER BY Code) AS id FROM audit_codes
+  WHERE Field = 'Activity' AND Code IN ({_PIECES})),
 ops(acronym, id) AS (VALUES {_OPS}),
 outcomes AS (
   SELECT row_number() OVER (ORDER BY name ASC NULLS LAST) AS id, name
@@ -159,4 +193,8 @@ QUERIES = {
     "outcome_register": OUTCOME_REGISTER,
     "establishment_register": ESTABLISHMENT_REGISTER,
     "county_list": COUNTY_LIST,
+    "type_register": TYPE_REGISTER,
+    "operation_register": OPERATION_REGISTER,
+    "audit_due_dates": AUDIT_DUE_DATES,
+    "operations_per_approval": OPERATIONS_PER_APPROVAL,
 }

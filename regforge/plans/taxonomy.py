@@ -28,7 +28,7 @@ from regforge.functions.linked_data import (
     strip_brackets,
 )
 from regforge.functions.text import clean_cell, col
-from regforge.operators.graph import ancestors, cycle_members
+from regforge.operators.graph import ancestors, cycle_members, distances_to
 from regforge.operators.ids import assign_ids
 from regforge.operators.profile import column_has_null as profile_has_null
 from regforge.operators.profile import value_counts
@@ -284,6 +284,56 @@ def broader_cycles(spark: SparkSession, base: str) -> DataFrame:
     return cycle_members(edges, "iri", "parent")
 
 
+def _iri_pairs(table: DataFrame, column: str) -> DataFrame:
+    """``(concept, other)`` for each IRI item of ``column``, all without brackets."""
+    iris = F.filter(decode_items(clean_cell(col(column))), lambda i: i["kind"] == "iri")
+    return table.select(_concept().alias("concept"), F.explode(iris).alias("_i")).select("concept", F.col("_i.value").alias("other"))
+
+
+def _concept():
+    return strip_brackets(clean_cell(col("iri")))
+
+
+def food_type_allergens_of(concepts: DataFrame, allergens: DataFrame) -> DataFrame:
+    """The allergens of each food type: those that name it or a broader one, with the fewest links between.
+
+    A named food type can be missing from the export, and the types below it count all the same.
+    """
+    named = _iri_pairs(allergens, "def_related_food_types").select(F.col("other").alias("food_type"), F.col("concept").alias("allergen"))
+    broader = _iri_pairs(concepts, "skos_broader").select(F.col("concept").alias("food_type"), F.col("other").alias("broader"))
+    found = distances_to(broader, named, "food_type", "broader", "allergen")
+    return found.join(concepts.select(_concept().alias("food_type")).distinct(), "food_type", "left_semi")
+
+
+def food_type_allergens(spark: SparkSession, base: str) -> DataFrame:
+    """The allergens that concern each food type, directly or through a broader one."""
+    return food_type_allergens_of(_read(spark, base, CONCEPTS), _read(spark, base, ALLERGENS))
+
+
+def food_type_register_of(concepts: DataFrame) -> DataFrame:
+    """Food types with code, English name, parent and first day of validity.
+
+    The parent is looked up among the distinct concepts, so repeated rows don't
+    multiply it, and one that the export lacks is null.
+    """
+    labels = F.filter(decode_items(clean_cell(col("skos_pref_label"))), lambda i: i["lang"] == "en")
+    valid_from = clean_cell(col("foodtype_valid_from"))
+    types = concepts.select(
+        clean_cell(col("iri")).alias("iri"),
+        F.try_element_at(labels, F.lit(1))["value"].alias("name"),
+        first_iri(clean_cell(col("skos_broader"))).alias("_broader"),
+        F.when(valid_from.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), valid_from.try_cast("date")).alias("start_date"),
+    ).dropDuplicates(["iri"])
+    parents = concepts.select(clean_cell(col("iri")).alias("_broader")).distinct()
+    placed = types.join(parents.withColumn("food_type_group", iri_code(F.col("_broader"))), "_broader", "left")
+    return placed.select(iri_code(F.col("iri")).alias("food_type"), "name", "food_type_group", "start_date", F.lit(None).cast("date").alias("end_date"))
+
+
+def food_type_register(spark: SparkSession, base: str) -> DataFrame:
+    """The register of food types from the taxonomy export."""
+    return food_type_register_of(_read(spark, base, CONCEPTS))
+
+
 def allergen_register_of(allergens: DataFrame) -> DataFrame:
     """Allergens numbered from 11 in pre-order, siblings by label; groups referenced by id.
 

@@ -192,6 +192,41 @@ SELECT x.id::BIGINT AS allergen, x.name, g.id::BIGINT AS "allergen-group",
        NULL::DATE AS "start-date", NULL::DATE AS "end-date"
 FROM ids x LEFT JOIN ids g ON x.parent = g.iri"""
 
+
+
+def _iris(table: str, column: str) -> str:
+    return f"""SELECT DISTINCT concept, regexp_extract(i, '{IRI}', 1) AS other FROM (
+    SELECT {strip(clean('iri'))} AS concept, unnest({items(clean(column))}) AS i FROM {table})
+  WHERE regexp_matches(i, '{IRI}')"""
+
+
+# More links than any chain of the taxonomy has; it ends the recursion on cycles.
+LONGEST_CHAIN = 60
+
+FOOD_TYPE_ALLERGENS = f"""WITH RECURSIVE
+links AS ({_iris('food_concepts', 'skos_broader')}),
+named AS ({_iris('allergen_concepts', 'def_related_food_types')}),
+w(food_type, allergen, distance) AS (
+  SELECT other, concept, 0 FROM named
+  UNION
+  SELECT links.concept, w.allergen, w.distance + 1 FROM w JOIN links ON links.other = w.food_type
+  WHERE w.distance < {LONGEST_CHAIN})
+SELECT food_type, allergen, min(distance)::INT AS distance FROM w
+WHERE food_type IN (SELECT {strip(clean('iri'))} FROM food_concepts)
+GROUP BY food_type, allergen"""
+
+FOOD_TYPE_REGISTER = f"""WITH c AS (
+  SELECT DISTINCT {clean('iri')} AS iri, {clean('skos_pref_label')} AS label, {first_iri(clean('skos_broader'))} AS parent,
+         {clean('foodtype_valid_from')} AS since
+  FROM food_concepts)
+SELECT {code('c.iri')} AS food_type,
+       regexp_extract(list_filter({items('label')}, lambda i: regexp_matches(i, '(?s)^''.*''@en$'))[1],
+                      '(?s)^''(.*)''@en$', 1) AS name,
+       CASE WHEN parent IN (SELECT iri FROM c) THEN {code('parent')} END AS food_type_group,
+       CASE WHEN regexp_full_match(since, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(since AS DATE) END AS start_date,
+       NULL::DATE AS end_date
+FROM c"""
+
 # Job name -> reference SQL.
 QUERIES = {
     "hierarchy_parents": HIERARCHY_PARENTS,
@@ -213,4 +248,6 @@ QUERIES = {
     "broader_narrower_consistency": BROADER_NARROWER_CONSISTENCY,
     "broader_cycles": BROADER_CYCLES,
     "allergen_register": ALLERGEN_REGISTER,
+    "food_type_allergens": FOOD_TYPE_ALLERGENS,
+    "food_type_register": FOOD_TYPE_REGISTER,
 }

@@ -30,14 +30,14 @@ from regforge.functions.text import clean_cell, col
 from regforge.operators.relate import join_null_safe
 from regforge.plans.meat import (
     APPROVAL,
-    ESTABLISHMENT_COLUMNS,
+    CODES,
+    MEAT,
     RELEASED,
-    _register_rows,
     any_operation,
-    encode_establishments,
-    operation_register,
+    operation_register_of,
     outcome_register_of,
-    type_register,
+    register_entries_of,
+    type_register_of,
 )
 from regforge.sources.tables import read_table
 
@@ -49,13 +49,9 @@ ENTRY_ATTRIBUTES = (
 )
 
 
-def observations_of(meat: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+def observations_of(meat: DataFrame, types: DataFrame, operations: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Register entries as stated by each release: entry columns plus ``ReleasedAt``."""
-    spark = meat.sparkSession
-    outcomes = outcomes if outcomes is not None else outcome_register_of(meat)
-    coded = encode_establishments(_register_rows(meat), type_register(spark), operation_register(spark), outcomes)
-    cols = [c for c in ESTABLISHMENT_COLUMNS if c not in ("start-date", "end-date")]
-    return coded.select(*[col(c) for c in cols], col(RELEASED)).distinct()
+    return register_entries_of(meat, types, operations, outcomes, RELEASED).drop("start-date", "end-date")
 
 
 def register_history_of(
@@ -116,8 +112,13 @@ def establishment_register_history(spark: SparkSession, base: str) -> DataFrame:
     straight from the download's approval, release and flag columns, so the
     melt of the flags runs once.
     """
-    meat = read_table(spark, base, "meat_audits")
-    return register_history_of(observations_of(meat), releases=release_times_of(meat))
+    meat = read_table(spark, base, MEAT)
+    return register_history_of(observations_of(meat, *registers_of(meat, read_table(spark, base, CODES))), releases=release_times_of(meat))
+
+
+def registers_of(meat: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The type, operation and outcome registers that observations refer to."""
+    return type_register_of(meat, codes), operation_register_of(meat, codes), outcome_register_of(meat)
 
 
 def release_times_of(meat: DataFrame) -> DataFrame:
@@ -126,17 +127,17 @@ def release_times_of(meat: DataFrame) -> DataFrame:
     return listed.select(clean_cell(col(APPROVAL)).alias(ESTABLISHMENT), col(RELEASED)).distinct()
 
 
-def merge_release(observations_path: str, outcomes: DataFrame):
+def merge_release(observations_path: str, registers: tuple[DataFrame, DataFrame, DataFrame]):
     """A ``foreachBatch`` function appending each new download to ``observations_path``.
 
     The table only grows; a reader gets the current history with
     ``register_history_of(spark.read.parquet(observations_path))``.
-    Outcome ids come from a published ``outcomes`` register so that they do
-    not change from batch to batch.
+    Ids come from published ``registers`` (types, operations, outcomes) so that
+    they do not change from batch to batch.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = observations_of(batch, outcomes).withColumn("_batch", F.lit(batch_id))
+        rows = observations_of(batch, *registers).withColumn("_batch", F.lit(batch_id))
         rows.write.mode("append").partitionBy("_batch").parquet(observations_path)
 
     return merge
@@ -147,7 +148,7 @@ def start_register_history_stream(
     downloads: str,
     observations_path: str,
     checkpoint: str,
-    outcomes: DataFrame,
+    registers: tuple[DataFrame, DataFrame, DataFrame],
     schema=None,
 ):
     """Merge every new Parquet file under ``downloads`` as it arrives.
@@ -160,7 +161,7 @@ def start_register_history_stream(
     schema = schema or spark.read.parquet(downloads).schema
     stream = spark.readStream.schema(schema).parquet(downloads)
     return (
-        stream.writeStream.foreachBatch(merge_release(observations_path, outcomes))
+        stream.writeStream.foreachBatch(merge_release(observations_path, registers))
         .option("checkpointLocation", checkpoint)
         .start()
     )

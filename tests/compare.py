@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("food_approvals", "meat_audits", "food_concepts", "concept_links", "allergen_concepts")
+TABLES = ("food_approvals", "meat_audits", "food_concepts", "concept_links", "allergen_concepts", "audit_codes")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

@@ -77,7 +77,7 @@ def test_operations_per_approval_lists(spark, data_dir):
     groups = defaultdict(list)
     for a, act, f in kept:
         groups[(a, act)].append(f)
-    want = Counter((a, act, f, tuple(groups[(a, act)])) for a, act, f in kept)
+    want = Counter((a, act, f, tuple(sorted(groups[(a, act)], key=flags.index))) for a, act, f in kept)
     got = Counter(
         (r["ApprovalNumber"], r["Activity"], r["operation"], tuple(r["operations"]))
         for r in meat.operations_per_approval(spark, f"{data_dir}/sf0.001").collect()

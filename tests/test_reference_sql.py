@@ -2,12 +2,12 @@
 
 import pytest
 
-from regforge.plans import food, food_sql, meat, meat_sql, taxonomy, taxonomy_sql
+from regforge.plans import both, both_sql, food, food_sql, meat, meat_sql, taxonomy, taxonomy_sql
 from tests.compare import diff, duck, duck_rows, spark_rows
 
 CASES = [
     (module, sql_module, name)
-    for module, sql_module in ((food, food_sql), (meat, meat_sql), (taxonomy, taxonomy_sql))
+    for module, sql_module in ((food, food_sql), (meat, meat_sql), (taxonomy, taxonomy_sql), (both, both_sql))
     for name in sql_module.QUERIES
 ]
 

@@ -9,6 +9,7 @@ from regforge.streaming.register_history import (
     RELEASED,
     observations_of,
     register_history_of,
+    registers_of,
     release_times_of,
 )
 
@@ -66,8 +67,9 @@ def test_history_matches_replay(spark):
 
 def test_release_times_are_those_of_the_observations(spark, data_dir):
     for folder in ("sf0.001", "odd"):
-        meat = read_table(spark, f"{data_dir}/{folder}", "meat_audits")
-        want = {tuple(r) for r in observations_of(meat).select(ESTABLISHMENT, RELEASED).distinct().collect()}
+        meat, codes = (read_table(spark, f"{data_dir}/{folder}", t) for t in ("meat_audits", "audit_codes"))
+        registers = registers_of(meat, codes)
+        want = {tuple(r) for r in observations_of(meat, *registers).select(ESTABLISHMENT, RELEASED).distinct().collect()}
         got = [tuple(r) for r in release_times_of(meat).collect()]
         assert len(got) == len(set(got))
         assert set(got) == want

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from regforge.plans import food, meat, taxonomy
+from regforge.plans.meat_sql import FLAG_COLUMNS
 
 SECTIONS = ["PartASectionIUngulates", "PartASectionIIPoultry", "PartBSectionISprouts"]
 
@@ -49,7 +50,7 @@ def test_refresh_keeps_published_ids(spark):
 
 
 def meat_rows(spark):
-    flags = [a for a, _ in meat.OPERATIONS]
+    flags = list(FLAG_COLUMNS)
     base = ["ApprovalNumber", "TradingName", "Town", "County", "Country", "Activity"]
     tail = ["AuditDate", "AuditFrequency", "Outcome", "NextAuditDueDate"]
     given = [
@@ -69,7 +70,14 @@ def test_outcome_and_establishment_registers(spark):
     m = meat_rows(spark)
     outcomes = meat.outcome_register_of(m)
     assert sorted((r[0], r[1]) for r in outcomes.collect()) == [(1, "adequate"), (2, "good"), (3, None)]
-    reg = meat.establishment_register_of(m, meat.type_register(spark), meat.operation_register(spark), outcomes)
+    # Made-up names; no audit has code GL, and no column is called SNL.
+    listed = [("SH", "Activity", "Slaughter "), ("CP", "Activity", "Cutting"), ("GL", "Activity", "Larder"), ("CS", "Activity", "Store"), ("RSL", "Operation", "Red"), ("SNL", "Operation", "Snails")]
+    codes = spark.createDataFrame(listed, "Code string, Field string, Name string")
+    types, operations = meat.type_register_of(m, codes), meat.operation_register_of(m, codes)
+    assert sorted(map(tuple, types.collect())) == [("CP", 1, "Cutting"), ("CS", 2, "Store"), ("SH", 3, "Slaughter")]
+    named = {r["code"]: (r["meat_establishment_operation"], r["name"]) for r in operations.collect()}
+    assert (named["RSL"], named["Egg"], len(named)) == ((11, "Red"), (30, None), 20)
+    reg = meat.establishment_register_of(m, types, operations, outcomes)
     got = sorted(
         (r["approved-meat-establishment"], r["meat-establishment-type"], r["meat-establishment-operation"], r["meat-establishment-outcome"])
         for r in reg.collect()
