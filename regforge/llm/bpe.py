@@ -27,8 +27,8 @@ from regforge.sources.tables import table_path
 LEAF = 1 << 15
 #: Tokens on each side of a join that are encoded again at first. They hold any special token across it.
 WINDOW = 32
-#: Encoded words that a task keeps.
-CACHED = 300_000
+#: Encoded words that a task keeps, and characters of texts that it encodes at a time.
+CACHED, CHUNK = 50_000, 1 << 17
 #: Characters that a tokenizer may count as white space although Python doesn't.
 _SPACES = "\u180e\u200b\ufeff"
 
@@ -52,21 +52,42 @@ class Codec:
         added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         names = {i: name for name, i in self.tokenizer.get_vocab().items()}
         self.texts = [added[i] if i in added else bytes(letters[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
+        self.sizes = np.array([len(t) for t in self.texts])
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, word by word.
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text, word by word, some texts at a time.
 
         A word starts at a space between two other characters, where every text
         is split. Words recur, so most are looked up.
         """
-        words = [_words(text) for text in texts]
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(_words(text))
+            size += len(text)
+            if size > CHUNK:
+                yield from self._looked_up(waiting)
+                waiting, size = [], 0
+        yield from self._looked_up(waiting)
+
+    def _looked_up(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > CACHED:
             self.known.clear()
-        new = list({w for each in words for w in each if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype=np.int32).tobytes()
-        return [np.frombuffer(b"".join([self.known[w] for w in each]), dtype=np.int32) for each in words]
+        new = {word for words in texts for word in words}.difference(self.known)
+        # Words that begin with a space and don't end with one are split the same way in a row.
+        rows = [w for w in new if w[:1] == " " and not _is_space(w[-1])]
+        alone = list(new.difference(rows))
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
+        for ids in self._ids(["".join(rows)] if rows else []):
+            bytes_before = np.cumsum(self.sizes[ids])
+            ends = np.searchsorted(bytes_before, np.cumsum([len(w.encode()) for w in rows])) + 1
+            data = ids.tobytes()
+            self.known.update(zip(rows, (data[a:b] for a, b in zip([0, *(4 * ends).tolist()], (4 * ends).tolist()))))
+        for words in texts:
+            yield np.frombuffer(b"".join([self.known[w] for w in words]), dtype=np.int32)
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(found.ids, dtype=np.int32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join([self.texts[i] for i in ids]).decode("utf-8", "replace")
@@ -144,7 +165,7 @@ def encode(docs: DataFrame, tokenizer: Broadcast, text: str = "text", ids: str =
 
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
-        return _lists(_codec(tokenizer.value).encode(texts.fill_null("").to_pylist()))
+        return _lists(list(_codec(tokenizer.value).encode(text.as_py() or "" for text in texts)))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,19 +195,25 @@ def decoded(ids: Column, tokenizer: Broadcast) -> Column:
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
         codec = _codec(tokenizer.value)
-        return pa.array([codec.decode(x or ()) for x in lists.to_pylist()], pa.string())
+        return pa.array([codec.decode(x.as_py() or ()) for x in lists], pa.string())
 
     return text(ids)
 
 
-def packed(ids: Column) -> Column:
-    """Ids as little-endian integers of 32 bits, one after another."""
+def packed_and_decoded(ids: Column, tokenizer: Broadcast) -> Column:
+    """Of each list of ids, ``packed`` (little-endian integers of 32 bits in a row) and ``text``.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        return pa.array([x.astype("<u4").tobytes() for x in _numbers(lists)], pa.binary())
+    Applied to fresh ids, it runs in the task that encodes them, and they don't leave its Python worker.
+    """
+
+    @F.arrow_udf("packed binary, text string")
+    def both(lists: pa.Array) -> pa.Array:
+        codec = _codec(tokenizer.value)
+        packed = pa.array((x.astype("<u4").tobytes() for x in _numbers(lists)), pa.binary())
+        texts = pa.array((codec.decode(x.tolist()) for x in _numbers(lists)), pa.string())
+        return pa.StructArray.from_arrays([packed, texts], names=["packed", "text"])
 
-    return pack(ids)
+    return both(ids)
 
 
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -197,9 +224,10 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = None
     """
     shared = load(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = encode(spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text"), shared)
-    return docs.select(
+    both = docs.select("doc_id", packed_and_decoded(F.col("ids"), shared).alias("both"))
+    return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), shared).cast("binary"), 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("both.packed") / 4).alias("n_tokens"),
+        F.sha2("both.packed", 256).alias("ids_sha256"),
+        F.sha2(F.col("both.text").cast("binary"), 256).alias("decoded_sha256"),
     )

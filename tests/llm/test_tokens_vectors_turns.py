@@ -31,8 +31,8 @@ def test_joined_leaves_equal_the_whole_text(vocabulary):
         text = "".join(rng.choices(rng.sample(PIECES, rng.randint(1, 12)), k=rng.choice([5, 50, 300])))
         ids = library.encode(text, add_special_tokens=False).ids
         step = rng.choice([1, 9, 80])
-        leaves = codec.encode([text[i : i + step] for i in range(0, len(text), step)])
-        assert codec.encode([text])[0].tolist() == ids == codec.concatenated(leaves).tolist(), text
+        leaves = list(codec.encode(text[i : i + step] for i in range(0, len(text), step)))
+        assert next(codec.encode([text])).tolist() == ids == codec.concatenated(leaves).tolist(), text
         assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
