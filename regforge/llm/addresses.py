@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regforge.llm.names import spare
 from regforge.sources.tables import stored, table_path
 
 #: (verdict, host, path). A rule holds for the host and its subdomains, below the path; the longest one wins.
@@ -80,14 +81,16 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url:
     Scores above the cut are allowed. The cut lies between the mean scores of
     accepted and rejected addresses, nearer to the one with less spread.
     Null addresses and those without ``://`` have an empty host and path, no
-    rule, and score 0, as have all if the rules don't tell both kinds.
+    rule, and score 0, as have all if the rules don't tell both kinds. An empty
+    table gives no rows.
     """
     rule, verdict = by_rule(rules)
     parts = pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))})
     judged = parts.withColumns({"rule": rule, "verdict": verdict}).drop("score")
-    key = F.xxhash64("host", "path").alias("_text")
+    key = F.xxhash64("host", "path")
+    name = spare(judged, "_text")
     texts = judged.groupBy("host", "path", "verdict").agg(F.count(F.lit(1)).alias("n"))
-    letters = texts.select(key, "verdict", "n", F.explode(_letters(F.concat("host", "path"))).alias("letter"))
+    letters = texts.select(key.alias("_text"), "verdict", "n", F.explode(_letters(F.concat("host", "path"))).alias("letter"))
 
     def times(said: str) -> Column:
         return F.sum(F.when(F.col("verdict") == said, F.col("n")).otherwise(0))
@@ -102,11 +105,11 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url:
         cut = (good["mean"] * (bad["spread"] + 1e-9) + bad["mean"] * (good["spread"] + 1e-9)) / (good["spread"] + bad["spread"] + 2e-9)
     score = F.coalesce("score", F.lit(0.0))
     return (
-        judged.withColumn("_text", key)
-        .join(scores.select("_text", "score"), "_text", "left")
+        judged.withColumn(name, key)
+        .join(scores.select(F.col("_text").alias(name), "score"), name, "left")
         .withColumn("verdict", F.coalesce("verdict", F.when(score >= cut, "allow").otherwise("block")))
         .withColumn("score", score)
-        .drop("_text")
+        .drop(name)
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from regforge.llm.names import spare
 from regforge.sources.tables import stored, table_path
 
 #: monotonically_increasing_id() keeps the partition above this bit.
@@ -89,11 +90,12 @@ def draw(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: float = 3
 def mix(docs: DataFrame, id_col: str = "doc_id", copy_col: str = "copy", **options: object) -> DataFrame:
     """The mixed corpus: each taken document once per copy, numbered from 1 in ``copy_col``.
 
-    Takes the options of ``draw``. Rows that share an id are taken equally often.
+    Takes the options of ``draw``. Rows that share an id are taken equally often. An empty table gives no rows.
     """
-    copies = draw(docs, id_col=id_col, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.drop(copy_col).join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
-    return taken.withColumn(copy_col, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_id", "_copies")
+    key, times = spare(docs, "_id"), spare(docs, "_copies")
+    copies = draw(docs, id_col=id_col, **options).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(times)).where(F.col(times) > 0)
+    taken = docs.drop(copy_col).join(copies, F.col(id_col).eqNullSafe(F.col(key)))
+    return taken.withColumn(copy_col, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).drop(key, times)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from regforge.sources.tables import table_path
 
 #: Elements whose text is never shown, or is no prose.
-_SILENT = "script|style|noscript|template|svg|math|iframe|object|select|textarea|button|canvas|head"
+_SILENT = "script|style|noscript|template|svg|iframe|object|select|textarea|button|canvas|head"
 #: Elements that hold no main text wherever they stand; ``header`` only outside an article.
 _ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 #: ARIA roles of such elements.
@@ -34,8 +34,12 @@ _NAMES = set(
     "sidebar footer header masthead comment comments disqus respond reply replies cookie cookies consent gdpr notice popup modal newsletter "
     "subscribe subscription signup login share sharing social related recommended pagination pager widget toolbar skip".split()
 )
+#: Those of them that also name parts of an article, such as its own header; they count outside articles only.
+_LOOSE = {"header", "masthead", "banner", "notice", "promo", "promotion"}
+#: Words that show such an element to be part of an article.
+_PARTS = {"article", "entry", "post", "section", "content", "story", "chapter"}
 #: Elements that stand within a line of text; all others end a block.
-_INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = set("math mrow mi mn mo ms mtext msup msub msubsup mfrac msqrt mroot semantics a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = {"article", "main"}
 #: A form or an element with a telling name that holds this share of the words wraps the page's text.
@@ -85,8 +89,10 @@ class Page:
                 self._add("<" + tag, None)
                 continue
             names = _names(m["attributes"] or "")
-            marked = bool(names & _NAMES) and tag not in _ARTICLE and tag not in ("body", "html")
-            self.opened.append((len(self.kinds), tag in _ASIDE or marked, tag == "header"))
+            telling = names & _NAMES if tag not in _ARTICLE and tag not in ("body", "html") else set()
+            loose = bool(telling) and telling <= _LOOSE
+            marked = bool(telling) and not (loose and names & _PARTS)
+            self.opened.append((len(self.kinds), tag in _ASIDE or marked and not loose, tag == "header" or marked and loose))
             if tag not in _EMPTY:
                 stacks[tag].append(len(self.kinds))
                 if tag not in _INLINE:
@@ -104,9 +110,9 @@ class Page:
         """Which tokens stand in menus, adverts, comments and the like."""
         out = np.zeros(len(self.kinds), dtype=bool)
         wrappers = []
-        for i, aside, header in self.opened:
-            if (aside or header and not any(a < i < b for a, b in self.articles)) and i in self.ends:
-                if self.kinds[i][1:] in _ASIDE - {"form"} or header:
+        for i, aside, loose in self.opened:
+            if (aside or loose and not any(a < i < b for a, b in self.articles)) and i in self.ends:
+                if self.kinds[i][1:] in (_ASIDE | {"header"}) - {"form"}:
                     out[i : self.ends[i] + 1] = True
                 else:
                     wrappers.append((i, self.ends[i]))
@@ -218,7 +224,7 @@ def extract_pages(pages: DataFrame, sample: int = 2000, column: str = "html", te
     """Add the main text of every page; a column of that name is replaced.
 
     A null or empty page and one without words give an empty text. Whole pages
-    are read, however long. The weights come from about ``sample`` pages
+    are read, however long. An empty table stays empty. The weights come from about ``sample`` pages
     that mark their article.
     """
     return pages.withColumn(text, extracted(F.col(column), learn(pages, sample, column)))

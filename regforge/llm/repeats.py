@@ -147,8 +147,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
 
     Words are compared with A-Z lower-cased. Null and empty texts hold nothing,
     rows with a null id are left out, and rows that share an id count as one
-    document, which does not repeat itself.
+    document, which does not repeat itself. An empty table has no passages.
+    ``min_words`` is at least ``SPARSITY``, 16, as shorter ones can lie between the kept suffixes.
     """
+    if min_words < SPARSITY:
+        raise ValueError(f"min_words must be {SPARSITY} or more, not {min_words}")
     length = min_words - SPARSITY + 1
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     ordered = suffixes(rows, length).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)

@@ -131,7 +131,10 @@ class WarcReader(DataSourceReader):
         files = store.get_file_info(fs.FileSelector(root, recursive=True))
         return [InputPartition(f.path) for f in files if f.is_file and re.fullmatch(r"[^._].*\.warc(\.gz)?", f.base_name)]
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            # A folder without archives has no partitions, and Spark asks once all the same.
+            return
         store, _ = folder(self.path)
         rows, size = [], 0
         with store.open_input_file(partition.value) as file:

@@ -52,6 +52,8 @@ def test_one_copy_of_a_passage_in_many_documents_stays(spark):
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     assert sorted((r["doc_id"], r["n_words"], r["other_doc_id"]) for r in repeated_passages(odd_docs).collect()) == [(5, 30_000, 6), (6, 30_000, 5)]
     assert repeated_passages(no_docs).count() == 0
+    with pytest.raises(ValueError, match="min_words"):
+        repeated_passages(no_docs, min_words=15)
 
 
 def test_near_duplicates_equal_brute_force(spark):
@@ -89,6 +91,8 @@ def test_mix_meets_targets(spark):
 def test_mix_of_odd_rows(odd_docs, no_docs):
     assert {r["doc_id"]: r["size"] for r in draw(odd_docs).collect() if r["doc_id"] in (1, 2)} == {1: 0, 2: 0}
     assert mix(no_docs).count() == 0
+    clashing = mix(odd_docs.withColumn("_id", F.lit(1)).withColumn("_copies", F.lit(2)))
+    assert {tuple(r) for r in clashing.select("_id", "_copies").collect()} == {(1, 2)}
 
 
 def test_benchmark_item_is_found_despite_an_edit(spark, odd_docs):
@@ -149,3 +153,17 @@ def test_quality_on_held_out_documents(spark, odd_docs):
     judged = keep_good(spark.createDataFrame(rows, SCHEMA), labels).where("doc_id >= 1000").collect()
     assert sum(r["kept"] == (r["doc_id"] % 5 > 0) for r in judged) >= 0.97 * len(judged)
     assert keep_good(odd_docs, labels.limit(0)).where("kept").count() == odd_docs.count()
+
+
+def test_short_pages_and_edited_copies_lose_their_notice_too(spark):
+    # Made-up pages: ordinary ones, short ones that are mostly notice, and one text copied with edits.
+    notice = "All of this page may be read by anyone who wants to, but it may not be sold or printed"
+    ordinary = {i: " ".join(prose(i, 40)) for i in range(30)}
+    short = {i: " ".join(prose(i, 3)) for i in range(30, 40)}
+    lines = [" ".join(prose(900 + k, 12)) for k in range(9)]
+    copies = {i: "\n".join([*lines[: i % 9], " ".join(prose(i, 12)), *lines[i % 9 + 1 :]]) for i in range(40, 80)}
+    texts = ordinary | short | copies
+    rows = [(i, f"{text}\n{notice}", "s", 0, 0) for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, SCHEMA + ", _id int, _lost int")
+    dropped = drop_recurring(docs)
+    assert {r["doc_id"]: r["text"] for r in dropped.collect()} == texts and dropped.columns == [*docs.columns, "n_dropped"]

@@ -35,6 +35,17 @@ def test_main_text_within_a_wrapper_with_a_telling_name(wrapper, inner):
     assert main_text(source, UNSEEN) == main_text(PAGE, UNSEEN)
 
 
+@pytest.mark.parametrize("title", ['<header class="entry-header"><h2>A  title</h2></header>', '<div class="section-header"><h2>A  title</h2></div>', '<p class="notice-text">A title</p>'])
+def test_titles_and_notes_within_an_article_stay(title):
+    source = PAGE.replace('<div class="text"><h2>A  title</h2>', f"<article>{title}").replace("</ul></div>", "</ul></article>")
+    assert main_text(source, UNSEEN) == main_text(PAGE, UNSEEN)
+
+
+def test_formulas_stay_in_their_line():
+    source = PAGE.replace("that go on.", "that go on with <math><mi>x</mi><mo>+</mo><mn>1</mn></math>.")
+    assert "words that go on with x+1." in main_text(source, UNSEEN)
+
+
 def test_comments_that_are_articles_stay_out():
     source = PAGE.replace('<div class="text">', "<article>").replace("</ul></div>", "</ul></article>").replace("<p>I liked this page a lot</p>", "<article>I liked this page</article>" * 9)
     assert main_text(source, UNSEEN) == main_text(PAGE, UNSEEN)
@@ -62,6 +73,9 @@ def test_archives_round_trip(spark, tmp_path):
     assert (first["record_type"], first["refers_to"], first["payload"], first["payload_bytes"]) == ("revisit", "<urn:page:2>", None, 4000)
     assert second["payload"].decode() == long and first["payload_digest"] == hashlib.sha1(long.encode()).hexdigest()
     assert back["<urn:page:5>"]["payload"] == b"" and back["<urn:page:3>"]["record_type"] == "response"
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    write_archives(with_revisits(none), str(tmp_path / "none"))
+    assert read_archives(spark, str(tmp_path / "none")).count() == 0
     wanted = read_archives(spark, str(tmp_path / "w"), payload=False).where("record_type = 'revisit'")
     assert [r["record_id"] for r in wanted.collect()] == ["<urn:page:1>"]
 
@@ -75,7 +89,9 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
         "http://a.com": ("a.com", "", None, None),
         "nothing": ("", "", None, None),
     }
-    got = {r["url"]: r for r in judge(spark.createDataFrame([(u,) for u in [*urls, None]], "url string")).collect()}
+    judged = judge(spark.createDataFrame([(u, 7) for u in [*urls, None]], "url string, _text int"))
+    got = {r["url"]: r for r in judged.collect()}
+    assert all(r["_text"] == 7 for r in got.values()) and judge(judged.limit(0)).count() == 0
     for url, (host, path, rule, verdict) in urls.items():
         r = got[url]
         assert (r["host"], r["path"], r["rule"]) == (host, path, rule) and r["verdict"] == (verdict or r["verdict"])
