@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regforge.llm.names import spare
 from regforge.operators.relate import by_keys
 from regforge.sources.tables import stored, table_path
 
@@ -41,40 +42,51 @@ def _parts(line: Column, leaf: Column) -> Column:
     return F.when(size >= 8, F.array(leaf, *quarters)).otherwise(F.array(leaf))
 
 
-def _lines(docs: DataFrame, text: str) -> Column:
+def _lines(text: str) -> Column:
     """The distinct masked lines of a text that hold anything."""
-    return F.filter(F.array_distinct(F.split(masked(docs[text]), "\n")), lambda line: F.trim(line) != "")
+    return F.filter(F.array_distinct(F.split(masked(F.col(text)), "\n")), lambda line: F.trim(line) != "")
 
 
-def _without_copies(docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """One document of each text, as the lines of a copied document don't recur by themselves."""
-    bodies = docs.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(id_col, F.xxhash64(text).alias("_body"))
-    copied = bodies.groupBy("_body").agg(F.min(id_col).alias("_first"), F.max(id_col).alias("_last")).where("_first < _last")
-    copies = bodies.join(copied, "_body").where(F.col(id_col) > F.col("_first")).select(id_col)
-    return by_keys(docs, copies, "left_anti")
+def _each(rows: DataFrame, lists: Column | str, *keep: str) -> DataFrame:
+    """A row for each ``item`` of the lists.
 
+    The outer form is used because Spark tests the inner one's lists in a filter
+    first, which works them out again.
+    """
+    return rows.select(*keep, F.explode_outer(lists).alias("item")).where("item is not null")
+
+
+def outlines(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """Per document a hash of its text and, of each line, hash, leaf and length. Stored, as all else begins here."""
+    line = F.transform(_lines(text), lambda x: F.struct(F.xxhash64(x).alias("line"), leaf(x).alias("leaf"), F.length(x).alias("n")))
+    rows = docs.where(F.col(text).isNotNull())
+    return rows.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("body"), line.alias("lines")).transform(stored)
 
-def recurring_lines(docs: DataFrame, min_docs: int, similarity: float, text: str) -> DataFrame:
-    """Hashes (``line``) of the masked lines whose template at least ``min_docs`` documents have."""
-    each = docs.select(_lines(docs, text).alias("lines"))
+
+def recurring_lines(docs: DataFrame, outlined: DataFrame, min_docs: int, similarity: float, id_col: str, text: str) -> DataFrame:
+    """Hashes (``line``) of the masked lines whose ``template`` at least ``min_docs`` different texts have."""
+    # The lines of a copied document don't recur by themselves, so one document of each text counts.
+    named = outlined.where("id is not null")
+    copied = named.groupBy("body").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = named.select("id", "body").join(copied, "body").where("id > first").select(F.col("id").alias(id_col)).transform(stored)
     leaves = (
-        each.select(F.explode(F.array_distinct(F.transform("lines", leaf))).alias("leaf"))
-        .groupBy("leaf")
+        _each(by_keys(outlined.withColumnRenamed("id", id_col), copies, "left_anti"), F.array_distinct("lines.leaf"))
+        .groupBy(F.col("item").alias("leaf"))
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_docs)
         .select("leaf")
     )
     lines = (
-        each.select(F.explode("lines").alias("text"))
-        .withColumn("leaf", leaf(F.col("text")))
+        _each(by_keys(docs.select(id_col, text), copies, "left_anti"), _lines(text))
+        .select(F.col("item").alias("text"), leaf(F.col("item")).alias("leaf"))
         .join(leaves, "leaf")
         .groupBy("leaf", "text")
         .agg(F.count(F.lit(1)).alias("docs"))
         .transform(stored)
     )
-    parted = lines.withColumn("part", F.explode(_parts(F.col("text"), F.col("leaf"))))
+    parted = _each(lines, _parts(F.col("text"), F.col("leaf")), "text", "docs").withColumnRenamed("item", "part")
     often = parted.groupBy("part").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs).select("part")
-    parted = parted.join(often, "part").select("part", "text", "docs")
+    parted = parted.join(often, "part").select("part", "text", "docs").transform(stored)
     common = (
         parted.select("part", "docs", F.posexplode(F.split("text", " ")).alias("place", "token"))
         .groupBy("part", "place", "token")
@@ -85,11 +97,28 @@ def recurring_lines(docs: DataFrame, min_docs: int, similarity: float, text: str
     template = common.groupBy("part").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "top.token"))), lambda x: x["token"]).alias("template"))
     tokens = F.split("text", " ")
     same = F.aggregate(F.zip_with(tokens, "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    followed = parted.join(template, "part").where(same >= similarity * F.size(tokens)).select("part", "text", "docs")
+    followed = parted.join(template, "part").where(same >= similarity * F.size(tokens)).select("part", F.xxhash64("text").alias("line"), "docs").transform(stored)
     recurring = followed.groupBy("part").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs).select("part")
     # A line that recurs as it stands needs no template, even if it follows none.
-    found = followed.join(recurring, "part").select("text").union(lines.where(F.col("docs") >= min_docs).select("text"))
-    return found.select(F.xxhash64("text").alias("line")).distinct()
+    alone = lines.where(F.col("docs") >= min_docs).select(F.xxhash64("text").alias("line"), F.xxhash64("text").alias("template"))
+    return followed.join(recurring, "part").select("line", F.col("part").alias("template")).union(alone).distinct()
+
+
+def notices(outlined: DataFrame, recurring: DataFrame, min_docs: int, fresh: float) -> DataFrame:
+    """``id`` and ``lost``, the hashes of its lines that are notices.
+
+    All lines of a document that is copied with edits recur, though they are its
+    content. So a template is a notice if ``min_docs`` different texts have it of
+    which at least the share ``fresh`` recurs nowhere else.
+    """
+    held = _each(outlined.withColumn("all", F.aggregate("lines.n", F.lit(0), lambda a, b: a + b)), F.col("lines"), "id", "body", "all")
+    hits = held.select("id", "body", "all", "item.line", "item.n").join(recurring.select("line").distinct(), "line").transform(stored)
+    share = hits.groupBy("body").agg((F.sum("n") / F.count_distinct("id") / F.max("all")).alias("share"))
+    witnesses = share.where(F.col("share") <= 1 - fresh).select("body")
+    seen = hits.select("body", "line").distinct().join(witnesses, "body").groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    told = recurring.join(seen, "line").groupBy("template").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+    lines = recurring.join(told.select("template"), "template").select("line").distinct()
+    return hits.join(lines, "line").groupBy("id").agg(F.collect_set("line").alias("lost"))
 
 
 def drop_recurring(
@@ -98,36 +127,30 @@ def drop_recurring(
     text: str = "text",
     min_docs: int = 10,
     similarity: float = 0.7,
-    most: float = 0.5,
+    fresh: float = 0.2,
 ) -> DataFrame:
     """Drop the lines with recurring templates; add ``n_dropped``, how many a document lost.
 
-    A line follows a template if they agree in the share ``similarity``
-    of the places. A document keeps all lines if more than the share ``most``
-    of its characters recur: then the document itself is copied with edits, and
-    its lines are content. Equal documents count as one.
+    A line follows a template if they agree in the share ``similarity`` of the
+    places. Equal documents count as one, and those of which less than the share
+    ``fresh`` is their own don't count, as they are copies with edits. They lose
+    the lines that others show to be notices, as every document does.
 
-    Null and empty texts stay. Rows with the same id lose the same lines. A
-    column called ``n_dropped`` is replaced.
+    Null and empty texts stay, and so does an empty table. Rows with the same id
+    lose the same lines. A column called ``n_dropped`` is replaced.
     """
-    recurring = recurring_lines(_without_copies(docs, id_col, text), min_docs, similarity, text)
-    lines = docs.select(F.col(id_col).alias("_id"), F.length(text).alias("_all"), F.explode(_lines(docs, text)).alias("_text"))
-    lost = (
-        lines.select("_id", "_all", F.length("_text").alias("_n"), F.xxhash64("_text").alias("line"))
-        .join(recurring, "line")
-        .groupBy("_id")
-        .agg(F.collect_set("line").alias("_lost"), F.sum("_n").alias("_n"), F.max("_all").alias("_all"))
-        .where(F.col("_n") <= most * F.col("_all"))
-        .select("_id", "_lost")
-    )
-    split = F.split(text, "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("_lost", F.xxhash64(masked(line))))
+    outlined = outlines(docs, id_col, text)
+    lost = notices(outlined, recurring_lines(docs, outlined, min_docs, similarity, id_col, text), min_docs, fresh)
+    key, gone = spare(docs, "_id"), spare(docs, "_lost")
+    lines = F.split(text, "\n")
+    kept = F.filter(lines, lambda line: ~F.array_contains(gone, F.xxhash64(masked(line))))
+    joined = docs.drop("n_dropped").join(lost.toDF(key, gone), F.col(id_col).eqNullSafe(F.col(key)), "left")
+    left = spare(joined, "_kept")
     return (
-        docs.join(lost, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-        .withColumn("_kept", F.when(F.col("_lost").isNotNull(), kept))
-        .withColumn("n_dropped", F.when(F.col("_kept").isNull(), 0).otherwise(F.size(split) - F.size("_kept")))
-        .withColumn(text, F.when(F.col("_kept").isNull(), F.col(text)).otherwise(F.array_join("_kept", "\n")))
-        .drop("_id", "_lost", "_kept")
+        joined.withColumn(left, F.when(F.col(gone).isNotNull(), kept))
+        .withColumn("n_dropped", F.when(F.col(left).isNull(), 0).otherwise(F.size(lines) - F.size(left)))
+        .withColumn(text, F.when(F.col(left).isNull(), F.col(text)).otherwise(F.array_join(left, "\n")))
+        .drop(key, gone, left)
     )
 
 
