@@ -5,8 +5,8 @@ that start at a minimiser: the smallest hash among some neighbouring runs of
 words. The choice depends on the words alone, so equal passages keep the same
 suffixes. The suffixes are sorted over the whole cluster, each is compared with
 its nearest neighbours from other documents, and matches are extended to the
-left and to the right. Neighbours with a common passage are links, and linked
-suffixes form a group, whose smallest document keeps its copy.
+left and to the right. Neighbours with a common passage follow each other in the
+order, so those who hold it form a run, whose smallest document keeps its copy.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regforge.llm.components import components
 from regforge.llm.words import Words, runs, word_chunks
 from regforge.sources.tables import stored, table_path
 
 #: One suffix is kept among so many neighbouring ones at least.
 SPARSITY = 16
+#: Runs are numbered from here on in each partition.
+_PARTITION_BIT = 40
 _SUFFIX = "doc_id long, at int, suffix binary, before binary"
 _ORDER = ("suffix", "doc_id", "at")
 
@@ -87,53 +89,111 @@ def _blocks(rows: pa.Table) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(new) + 1, [len(doc)]])
 
 
-def _matches(rows: pa.Table, length: int) -> pa.Table:
-    """The passage of each sorted suffix that begins like its nearest one from another document."""
-    bounds = _blocks(rows)
-    doc, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
-    suffix, before = _matrix(rows["suffix"].combine_chunks(), np.uint8), _matrix(rows["before"].combine_chunks(), np.uint16)
-    after = np.ascontiguousarray(suffix[:, 8:]).view(np.uint16)
-    seed = np.ascontiguousarray(suffix[:, :8]).view(np.int64).reshape(-1)
-    block = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    found = []
-    for near in (bounds[block] - 1, bounds[block + 1]):
-        mine = np.flatnonzero((near >= 0) & (near < len(doc)))
-        mine = mine[(suffix[mine, :8] == suffix[near[mine], :8]).all(axis=1)]
-        other = near[mine]
-        left, right = _common(before[mine], before[other]), _common(after[mine], after[other])
-        found.append((doc[mine], at[mine] - left, at[mine] + length + right, doc[other], seed[mine]))
-    return pa.table([pa.array(np.concatenate(x)) for x in zip(*found)], names=["doc_id", "start", "stop", "other_doc_id", "seed"])
-
-
-def neighbours(ordered: DataFrame, length: int) -> DataFrame:
-    """Matches between neighbours in each sorted partition, and the suffixes at the partition's two ends."""
-    kinds = [("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("other_doc_id", pa.int64()), ("seed", pa.int64()), ("at", pa.int32()), ("suffix", pa.binary()), ("before", pa.binary())]
-
-    def out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        columns = [rows[k].cast(kind) if k in rows.column_names else pa.nulls(len(rows), kind) for k, kind in kinds]
-        yield from pa.table(columns, names=[k for k, _ in kinds]).combine_chunks().to_batches()
+class Neighbours:
+    """Sorted suffixes, and what each shares with its nearest ones from other documents."""
+
+    def __init__(self, rows: pa.Table, length: int):
+        self.rows, self.bounds = rows, _blocks(rows)
+        self.doc, self.at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
+        self.block = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+        suffix, before = _matrix(rows["suffix"].combine_chunks(), np.uint8), _matrix(rows["before"].combine_chunks(), np.uint16)
+        after = np.ascontiguousarray(suffix[:, 8:]).view(np.uint16)
+        found = []
+        for near in (self.bounds[self.block] - 1, self.bounds[self.block + 1]):
+            mine = np.flatnonzero((near >= 0) & (near < len(self.doc)))
+            mine = mine[(suffix[mine, :8] == suffix[near[mine], :8]).all(axis=1)]
+            other = near[mine]
+            left, right = _common(before[mine], before[other]), _common(after[mine], after[other])
+            found.append((mine, self.at[mine] - left, self.at[mine] + length + right, other))
+        self.mine, self.start, self.stop, self.other = (np.concatenate(x) for x in zip(*found))
+
+    def linked(self, min_words: int) -> np.ndarray:
+        """Whether each block shares a whole passage with the one before it."""
+        out = np.zeros(len(self.bounds) - 1, dtype=bool)
+        long = self.stop - self.start >= min_words
+        out[np.maximum(self.block[self.mine], self.block[self.other])[long]] = True
+        return out
+
+    def matches(self, runs: np.ndarray, first: int, last: int) -> pa.Table:
+        """The passages in the blocks from ``first`` up to ``last``, with the run of each suffix."""
+        chosen = (self.block[self.mine] >= first) & (self.block[self.mine] < last)
+        mine = self.mine[chosen]
+        columns = [self.doc[mine], self.start[chosen], self.stop[chosen], self.doc[self.other[chosen]], runs[mine]]
+        return pa.table([pa.array(c) for c in columns], names=["doc_id", "start", "stop", "other_doc_id", "run"])
+
+
+_KINDS = [("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("other_doc_id", pa.int64()), ("run", pa.int64()), ("at", pa.int32()), ("suffix", pa.binary()), ("before", pa.binary()), ("joins", pa.int64())]
+_FOUND = "doc_id long, start int, stop int, other_doc_id long, run long, at int, suffix binary, before binary, joins long"
+
+
+def _out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    columns = [rows[k].cast(kind) if k in rows.column_names else pa.nulls(len(rows), kind) for k, kind in _KINDS]
+    yield from pa.table(columns, names=[k for k, _ in _KINDS]).combine_chunks().to_batches()
+
+
+def neighbours(ordered: DataFrame, length: int, min_words: int) -> DataFrame:
+    """Matches between neighbours in each sorted partition, and the suffixes at the partition's two ends.
+
+    All have the ``run`` of neighbours with a common passage that they are in.
+    """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, True
+        # Runs are numbered within the partition.
+        run, done, held = TaskContext.get().partitionId() << _PARTITION_BIT, 0, None
+
+        def compared(rows: pa.Table, last: int) -> tuple[Neighbours, np.ndarray, pa.Table]:
+            found = Neighbours(rows, length)
+            apart = ~found.linked(min_words)
+            apart[0] = False
+            runs = (run + np.cumsum(apart))[found.block]
+            return found, runs, found.matches(runs, done, len(found.bounds) - 1 + last)
+
+        def end(rows: pa.Table, runs: np.ndarray, first: int, stop: int) -> Iterator[pa.RecordBatch]:
+            return _out(rows.slice(first, stop - first).append_column("run", pa.array(runs[first:stop])))
+
+        first = True
         for batch in batches:
             if not batch.num_rows:
                 continue
             held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])]).combine_chunks()
-            bounds = _blocks(held)
-            if len(bounds) < 4:
+            if len(_blocks(held)) < 4:
                 continue
+            # More of the last block can follow, so it waits, with the one before it for comparison.
+            found, runs, matches = compared(held, -1)
             if first:
-                yield from out(held.slice(0, bounds[1]))
+                yield from end(held, runs, 0, found.bounds[1])
                 first = False
-            yield from out(_matches(held, length))
-            # The last block's next neighbour is still to come; the block before it is its previous one.
-            held = held.slice(bounds[-3])
+            yield from _out(matches)
+            run, done, held = int(runs[found.bounds[-3]]), 1, held.slice(found.bounds[-3])
         if held:
-            yield from out(_matches(held, length))
-            bounds = _blocks(held)
-            yield from out(held if first else held.slice(bounds[-2]))
+            found, runs, matches = compared(held, 0)
+            yield from _out(matches)
+            yield from end(held, runs, 0 if first else found.bounds[-2], len(runs))
+
+    return ordered.select("doc_id", "at", "suffix", "before").mapInArrow(compare, _FOUND)
 
-    return ordered.mapInArrow(compare, "doc_id long, start int, stop int, other_doc_id long, seed long, at int, suffix binary, before binary")
+
+def across(ends: DataFrame, length: int, min_words: int) -> DataFrame:
+    """Matches between neighbours that were in different partitions, and which runs they join.
+
+    ``ends`` holds two blocks for each partition, in order, so one task compares them.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [batch for batch in batches if batch.num_rows]
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows).combine_chunks()
+        found, runs = Neighbours(table, length), table["run"].to_numpy()
+        joined = np.concatenate([[False], (found.block[1:] == found.block[:-1]) | found.linked(min_words)[found.block[1:]]])
+        # A chain of joined runs takes the name of its first one.
+        heads: dict[int, int] = {}
+        for i in np.flatnonzero(joined & (runs != np.roll(runs, 1))).tolist():
+            heads[int(runs[i])] = heads.get(int(runs[i - 1]), int(runs[i - 1]))
+        yield from _out(found.matches(runs, 0, len(found.bounds) - 1))
+        yield from _out(pa.table([pa.array(list(heads), pa.int64()), pa.array(list(heads.values()), pa.int64())], names=["run", "joins"]))
+
+    return ends.mapInArrow(compare, _FOUND)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,21 +215,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     length = min_words - SPARSITY + 1
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     ordered = suffixes(rows, length).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    found = neighbours(ordered, length).transform(stored)
-    # Neighbours that were parted meet here: two blocks for each partition.
-    ends = found.where("suffix is not null").select("doc_id", "at", "suffix", "before").repartition(1).sortWithinPartitions(*_ORDER)
-    matches = found.unionByName(neighbours(ends, length)).where("stop is not null")
+    found = neighbours(ordered, length, min_words).transform(stored)
+    ends = found.where("suffix is not null").select("doc_id", "at", "suffix", "before", "run").repartition(1).sortWithinPartitions(*_ORDER)
+    parted = across(ends, length, min_words).transform(stored)
+    matches = found.unionByName(parted).where("stop is not null").select("doc_id", "start", "stop", "other_doc_id", "run")
+    # Few runs go on in another partition; there are as many as partitions at most.
+    heads = F.broadcast(parted.where("joins is not null").select("run", "joins"))
+    matches = matches.join(heads, "run", "left").withColumn("run", F.coalesce("joins", "run")).drop("joins")
     return _merged(_grouped(matches, min_words)).where(F.col("n_words") >= min_words)
 
 
 def _grouped(matches: DataFrame, min_words: int) -> DataFrame:
-    """The matches with the smallest document of their group in place of a larger neighbour."""
-    # The ends of a link share the seed, so the smallest end has the smallest document.
-    mine, other = F.struct("doc_id", "seed"), F.struct(F.col("other_doc_id").alias("doc_id"), "seed")
-    links = matches.where(F.col("stop") - F.col("start") >= min_words).select(mine.alias("a"), other.alias("b"))
-    groups = components(links).select(F.col("node.doc_id").alias("doc_id"), F.col("node.seed").alias("seed"), F.col("component.doc_id").alias("_first"))
+    """The matches with the smallest document of their run in place of a larger neighbour."""
+    firsts = matches.where(F.col("stop") - F.col("start") >= min_words).groupBy("run").agg(F.least(F.min("doc_id"), F.min("other_doc_id")).alias("_first"))
     first = F.when(F.col("_first") < F.col("doc_id"), F.col("_first")).otherwise(F.col("other_doc_id"))
-    return matches.join(groups, ["doc_id", "seed"], "left").withColumn("other_doc_id", first).drop("_first", "seed")
+    return matches.join(firsts, "run", "left").withColumn("other_doc_id", first).drop("_first", "run")
 
 
 def _merged(matches: DataFrame) -> DataFrame:

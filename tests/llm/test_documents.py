@@ -29,6 +29,18 @@ def odd_docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Many partitions and small batches, as in large tables."""
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
 @pytest.fixture(scope="module")
 def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)
@@ -42,13 +54,32 @@ def test_repeated_passage_is_found_between_its_words(spark):
     assert sorted((r["doc_id"], r["start"], r["stop"]) for r in found) == [(i, 40 + i, 100 + i) for i in range(3)]
 
 
-def test_one_copy_of_a_passage_in_many_documents_stays(spark):
+def test_one_copy_of_a_passage_in_many_documents_stays(spark, small_tasks):
     shared = prose(0, 51)
     rows = [(i, " ".join([*prose(100 + i, 30), *shared, *prose(900 + i, 30)]), "s") for i in range(300)]
     found = {r["doc_id"]: r["other_doc_id"] for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert len(found) == 300 and [i for i, other in found.items() if other > i] == [0]
 
 
+def test_repeated_passages_equal_brute_force(spark, small_tasks):
+    """Passages planted in many documents over many partitions, against all runs of 50 words."""
+    rng = random.Random(8)
+    passages = [prose(i, 70) for i in range(25)]
+    words = {}
+    for i in range(400):
+        chosen = rng.sample(passages, rng.choice([0, 1, 1, 2]))
+        words[i] = [w for p in chosen for w in (*prose(1000 * i + len(p), rng.randint(0, 30)), *p)] + prose(7000 + i, 40)
+    holders: dict = {}
+    for i, w in words.items():
+        for k in range(len(w) - 49):
+            holders.setdefault(tuple(w[k : k + 50]), []).append((i, k))
+    later = {(i, k + j) for found in holders.values() for i, k in found if i > found[0][0] for j in range(50)}
+    docs = spark.createDataFrame([(i, " ".join(w), "s") for i, w in words.items()], SCHEMA)
+    got = repeated_passages(docs).collect()
+    gone = {(r["doc_id"], k) for r in got if r["other_doc_id"] < r["doc_id"] for k in range(r["start"], r["stop"])}
+    assert len(later) > 10_000 and gone == later
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     assert sorted((r["doc_id"], r["n_words"], r["other_doc_id"]) for r in repeated_passages(odd_docs).collect()) == [(5, 30_000, 6), (6, 30_000, 5)]
     assert repeated_passages(no_docs).count() == 0
