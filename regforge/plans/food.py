@@ -62,6 +62,10 @@ SLAUGHTERHOUSE_ACTIVITY = "Slaughterhouse"
 # Prefix of the Part A section columns, and Part A's roll-up column.
 PART_A_PREFIX = "PartASection"
 PART_A_ROLLUP = "PartAAllSections"
+# Approvals that the download lists but that belong in no published list.
+UNPUBLISHED = ("DH 003", "MD 018")
+# Columns of an address, in writing order.
+ADDRESS_COLUMNS = ("Address1", "Address2", "Address3", "Town", "County")
 # First id of the species register.
 SPECIES_FIRST_ID = 11
 
@@ -649,6 +653,41 @@ def food_approval_register(spark: SparkSession, base: str) -> DataFrame:
     return stored(entries.select(F.monotonically_increasing_id().alias("food_approval"), "*"))
 
 
+def row_facilities(food: DataFrame) -> Column:
+    """The distinct ``section:facility`` items of a row's section cells, in byte order; an empty list if none."""
+    items = []
+    for header in section_headers_of(food.columns):
+        pieces = F.coalesce(split_on(clean_cell(col(header)), LIST_SEP), _empty())
+        section = F.concat(section_of(F.lit(header)), F.lit(":"))
+        items.append(F.transform(pieces, lambda piece: F.concat(section, facility_of(piece))))
+    return F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.array(*items)))))
+
+
+def public_food_establishments(spark: SparkSession, base: str) -> DataFrame:
+    """Approved establishments with address and activities, for publication.
+
+    A number with any withheld address gives no address on any of its rows, as
+    another row could tell it. Anything but a clear ``no`` counts as withheld.
+    Only numbers with a withheld row are looked up, and a row without a number is
+    judged by itself.
+    """
+    food = _food(spark, base)
+    withheld = F.coalesce(F.lower(clean_cell(col("AddressWitheld"))) != "no", F.lit(False))
+    address = F.nullif(F.concat_ws(", ", *[clean_cell(col(c)) for c in ADDRESS_COLUMNS]), F.lit(""))
+    rows = food.select(
+        *[clean_cell(col(c)).alias(c) for c in (APP, "TradingName")],
+        address.alias("address"),
+        *[clean_cell(col(c)).alias(c) for c in ("Postcode", "X", "Y")],
+        clean_cell(col("GeographicLocalAuthority")).alias("local_authority"),
+        row_facilities(food).alias("activities"),
+        withheld.alias("_withheld"),
+    ).where(F.coalesce(~F.col(APP).isin(*UNPUBLISHED), F.lit(True)))
+    numbers = food.where(withheld).select(clean_cell(col(APP)).alias(APP)).distinct().withColumn("_listed", F.lit(True))
+    hidden = F.col("_withheld") | F.col("_listed").isNotNull()
+    private = {c: F.when(~hidden, F.col(c)) for c in ("address", "Postcode", "X", "Y")}
+    return rows.join(numbers, APP, "left").withColumns(private).drop("_withheld", "_listed").distinct()
+
+
 def refresh_species_register(previous: DataFrame, species_items: DataFrame) -> DataFrame:
     """Refresh a published species register from a new download.
 

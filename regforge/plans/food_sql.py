@@ -302,6 +302,26 @@ FROM categories"""
 FOOD_APPROVAL_ENTRIES = f"""WITH {CATEGORIES_CTE}
 SELECT DISTINCT AppNo AS approval_number, food_category FROM categories"""
 
+_SECTION = "substr(header, 5, 1) || '-' || coalesce(nullif(regexp_extract(substr(header, 13), '([0-9A-Z]+)[A-Z]', 1), ''), 'NA')"
+
+PUBLIC_FOOD_ESTABLISHMENTS = f"""WITH source AS (SELECT row_number() OVER () AS _row, * FROM food_approvals),
+cells AS (
+  SELECT _row, header, {clean('cell')} AS cell
+  FROM (UNPIVOT (SELECT _row, {', '.join(SECTION_COLUMNS)} FROM source) ON {', '.join(SECTION_COLUMNS)} INTO NAME header VALUE cell)),
+pieces AS (SELECT _row, header, unnest(string_split(cell, ', ')) AS piece FROM cells WHERE cell IS NOT NULL),
+items AS (SELECT _row, {_SECTION} || ':' || {facility('piece')} AS item FROM pieces),
+activities AS (SELECT _row, list_sort(list(DISTINCT item)) AS activities FROM items WHERE item IS NOT NULL GROUP BY _row),
+judged AS (
+  SELECT *, {clean('AppNo')} AS number, coalesce(lower({clean('AddressWitheld')}) <> 'no', false) AS withheld FROM source),
+hidden AS (SELECT *, CASE WHEN number IS NULL THEN withheld ELSE bool_or(withheld) OVER (PARTITION BY number) END AS hide FROM judged)
+SELECT DISTINCT number AS AppNo, {clean('TradingName')} AS TradingName,
+       CASE WHEN NOT hide THEN nullif(concat_ws(', ', {', '.join(clean(c) for c in ('Address1', 'Address2', 'Address3', 'Town', 'County'))}), '') END AS address,
+       CASE WHEN NOT hide THEN {clean('Postcode')} END AS Postcode,
+       CASE WHEN NOT hide THEN {clean('X')} END AS X, CASE WHEN NOT hide THEN {clean('Y')} END AS Y,
+       {clean('GeographicLocalAuthority')} AS local_authority, coalesce(activities, []) AS activities
+FROM hidden LEFT JOIN activities USING (_row)
+WHERE number IS NULL OR number NOT IN ('DH 003', 'MD 018')"""
+
 # Job name -> reference SQL.
 QUERIES = {
     "facilities_long": FACILITIES_LONG,
@@ -333,4 +353,5 @@ QUERIES = {
     "approval_lists": APPROVAL_LISTS,
     "flag_species_lists": FLAG_SPECIES_LISTS,
     "publish_food_registers": PUBLISH_FOOD_REGISTERS,
+    "public_food_establishments": PUBLIC_FOOD_ESTABLISHMENTS,
 }

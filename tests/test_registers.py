@@ -6,6 +6,7 @@ import pytest
 
 from regforge.operators.graph import distances_to
 from regforge.plans import both, food, meat, taxonomy
+from regforge.plans.both_sql import COMPANY_ENTRIES
 from regforge.plans.food_sql import FOOD_APPROVAL_ENTRIES, SECTION_COLUMNS, SPECIES_FLAG_COLUMNS
 from regforge.plans.meat_sql import FLAG_COLUMNS
 from regforge.sources.delimited import read_escaped, write_escaped
@@ -80,6 +81,51 @@ def test_species_sources_are_compared_without_case_and_space(spark, downloads):
     assert got == [("1", "rabbit", "flag_only"), ("1", "ratite", "list_only"), ("2", "ratite", "flag_only")]
 
 
+def test_spellings_of_a_company_are_one_entry(spark, downloads):
+    audits = [("1", "Quill Farm  LIMITED"), ("1", "Quill Farm Ltd"), ("2", "Quill Farm Ltd"), (None, "quill farm ltd"), ("3", "Limited Quill"), ("4", "\u00a0")]
+    approvals = [("2", "quill\u00a0farm limited"), ("5", "Quill Farm  LIMITED"), (None, "Other")]
+    base = downloads(
+        meat_audits=(("ApprovalNumber", "TradingName"), [dict(zip(("ApprovalNumber", "TradingName"), r)) for r in audits]),
+        food_approvals=(("AppNo", "TradingName"), [dict(zip(("AppNo", "TradingName"), r)) for r in approvals]),
+    )
+    register = both.company_register(spark, base).collect()
+    assert sorted(tuple(r)[1:3] for r in register) == [("Limited Quill", 1), ("Other", 0), ("Quill Farm  LIMITED", 3)]
+    assert len({r["company"] for r in register} - {None}) == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_companies_match_reference_sql(spark, data_dir, folder):
+    register = both.company_register(spark, f"{data_dir}/{folder}")
+    keys = [r["company"] for r in register.collect()]
+    assert None not in keys and len(keys) == len(set(keys))
+    got, want = spark_rows(register.drop("company")), duck_rows(duck(f"{data_dir}/{folder}"), COMPANY_ENTRIES)
+    assert got == want, diff(got, want)
+
+
+def test_authority_comes_from_the_number_or_else_the_place(spark, downloads):
+    audit = ("ApprovalNumber", "Town", "County")
+    audits = [("1", "Ayle", "Kent"), ("1", "Ayle", "Kent"), ("2", "Ayle", "Kent"), ("3", "Ayle", None), ("4", None, "Kent"), ("5", "Brook", None), (None, "Ayle", "Kent")]
+    approval = ("AppNo", "Town", "County", "GeographicLocalAuthority")
+    approvals = [("1", "X", "Y", "north"), ("2", "Ayle", "Kent", "south"), ("2", "X", "Y", "east"), ("9", "Ayle", "Kent", None), ("8", None, "Kent", "west"), ("7", "Brook", None, "west")]
+    base = downloads(meat_audits=(audit, [dict(zip(audit, r)) for r in audits]), food_approvals=(approval, [dict(zip(approval, r)) for r in approvals]))
+    assert {tuple(r) for r in both.establishment_local_authorities(spark, base).collect()} == {
+        ("1", "Ayle", "Kent", "north", "number"), ("2", "Ayle", "Kent", "south", "place"), ("3", "Ayle", None, None, None),
+        ("4", None, "Kent", None, None), ("5", "Brook", None, "west", "place"),
+    }
+
+
+def test_withheld_addresses_stay_private_on_all_rows_of_a_number(spark, downloads):
+    columns = (*FOOD, "TradingName", "Address1", "Address2", "Address3", "Town", "County", "Postcode", "X", "Y", "GeographicLocalAuthority", "AddressWitheld")
+    place = {"Address1": "1 Low Road", "Town": "Ayle", "Postcode": "ZZ1", "X": "1", "Y": "2"}
+    rows = [
+        {"AppNo": "1", **place, "AddressWitheld": "Yes"}, {"AppNo": " 1", **place, "TradingName": "b"}, {"AppNo": "DH 003", **place},
+        {"AppNo": "2", **place, "AddressWitheld": "No", "PartASectionIUngulates": "SH (a), CP (b), SH (c), XX"}, {**place}, {**place, "AddressWitheld": "?"},
+    ]
+    got = {(r["AppNo"], r["TradingName"], r["address"], r["X"], *r["activities"]) for r in food.public_food_establishments(spark, downloads(food_approvals=(columns, rows))).collect()}
+    where = "1 Low Road, Ayle"
+    assert got == {("1", None, None, None), ("1", "b", None, None), ("2", None, where, "1", "A-I:CP", "A-I:SH"), (None, None, where, "1"), (None, None, None, None)}
+
+
 ODD_TEXTS = ["NA", "", None, "\\NA", "a\tb", 'the "Old" farm', '"', "a\nb\r\n", "\\", "\\t", "\\\\t\t", " x ", "\0", "\\0", "#", "é\u2028"]
 
 
