@@ -35,3 +35,8 @@ def test_each_release_updates_the_list(spark, tmp_path):
     assert release(7, {"ApprovalNumber": "1"}, {"ApprovalNumber": "1", "TradingName": "b"}) == {("1", None, 7), ("1", "b", 7), ("2", None, 5)}
     late = release(6, first, {"ApprovalNumber": "2", "Egg": "yes"}, {"ApprovalNumber": "3"})
     assert late == {("1", None, 7), ("1", "b", 7), ("2", None, 6), ("3", None, 6)}
+
+
+def test_empty_download_gives_an_empty_list(spark, data_dir, tmp_path):
+    spark.read.parquet(f"{data_dir}/sf0.001/meat_audits.parquet").limit(0).write.parquet(f"{tmp_path}/meat_audits.parquet")
+    assert current_establishments(spark, str(tmp_path)).count() == 0
