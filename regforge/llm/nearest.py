@@ -26,6 +26,8 @@ from regforge.sources.tables import stored, table_path
 
 #: Vectors in a page and in a leaf, about; queries that are searched together.
 PAGE, LEAF, BLOCK = 4096, 256, 4096
+#: Shares that the pages are dealt out to, at most. Each gets one copy of all queries, however many pages there are.
+SHARES = 128
 #: Upper routing vectors: at most so many, taken from the rows with the smallest hashes.
 ROUTES = 256
 #: Above this, products are added up as integers, as floating point would round them.
@@ -218,7 +220,9 @@ def top_k(rows: DataFrame, asks: Column, k: int = 20, scale: int = 64, id_col: s
         return pa.table([[v] for v in row], names=["homes", "names", "queries", "worst"])
 
     blocks = queries.groupBy(block.alias("block")).applyInArrow(bundle, "homes binary, names binary, queries binary, worst binary").transform(stored)
-    everywhere = blocks.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    shares = min(last + 1, SHARES)
+    everywhere = blocks.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    shared = pages.drop("asks").withColumn("share", F.col("page") % shares)
 
     def others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the other pages have to offer, unless they are too far away."""
@@ -238,7 +242,9 @@ def top_k(rows: DataFrame, asks: Column, k: int = 20, scale: int = 64, id_col: s
                     last, leaves = page, Leaves(_numbers(batch["ids"][row]), _unpacked(batch["vectors"][row], width), longest)
                 yield _hits(list(leaves.search(names[near], x[near], worst[near], k, longest)))
 
-    rest = everywhere.join(pages.drop("asks"), "page").mapInArrow(others, _HIT)
+    # The copies are far larger than the stored queries, by whose size Spark would broadcast them. A merge join
+    # also meets one page after the other, each with all queries.
+    rest = shared.join(everywhere.hint("merge"), "share").mapInArrow(others, _HIT)
     ranked = first.union(rest).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -132,3 +132,21 @@ def test_repeated_queries_equal_brute_force(spark, monkeypatch):
         best = sorted((-int(whole[i] @ whole[q]), i) for i in ids if i != q)[:5]
         want += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
     assert sorted(map(tuple, got)) == want
+
+
+def test_queries_are_not_broadcast_once_per_page(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PAGE", 16)
+    monkeypatch.setattr(nearest, "SHARES", 3)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 4))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest.top_k(rows, F.col("vec_id") % 20 == 0, k=5)
+    whole = np.floor(64 * x).astype(int)
+    want = []
+    for q in range(0, 200, 20):
+        scores = whole @ whole[q]
+        order = [i for i in np.lexsort((np.arange(200), -scores)) if i != q][:5]
+        want += [(q, r + 1, i, scores[i]) for r, i in enumerate(order)]
+    assert sorted(tuple(r) for r in found.collect()) == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [share" in plan and "BroadcastHashJoin" not in plan
