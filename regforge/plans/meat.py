@@ -309,19 +309,9 @@ def _flagged(meat: DataFrame) -> Column:
     return reduce(operator.add, [F.when(hit, 1 << i).otherwise(0) for i, hit in enumerate(hits)])
 
 
-def register_entries_of(
-    meat: DataFrame, types: DataFrame, operations: DataFrame, outcomes: DataFrame, *extra: str
-) -> DataFrame:
-    """Distinct register entries of the audits, with register keys and any ``extra`` columns.
-
-    Rows that differ in their operations only are one group, whose operations
-    are gathered as bits. They become rows after that, so what is shuffled is an
-    audit and not each of its operations. Types and operations come from the
-    published code list and the table's columns, some dozen rows, so they are
-    broadcast. The outcome register comes from the data; adaptive execution
-    broadcasts it when its measured size allows.
-    """
-    audits = meat.select(
+def audits_of(meat: DataFrame, *extra: str) -> DataFrame:
+    """The audits' cells that register entries are made of, with the operations as bits and any ``extra`` columns."""
+    return meat.select(
         clean_cell(col(APPROVAL)).alias("approved-meat-establishment"),
         clean_cell(col("TradingName")).alias("company"),
         clean_cell(col("County")).alias("local-authority"),
@@ -333,6 +323,19 @@ def register_entries_of(
         _flagged(meat).alias("_flags"),
         *[col(c) for c in extra],
     )
+
+
+def entries_of(audits: DataFrame, flags: list[str], types: DataFrame, operations: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Distinct register entries of ``audits_of`` rows, whose bits stand for ``flags``, with register keys.
+
+    Rows that differ in their operations only are one group, whose operations
+    are gathered as bits. They become rows after that, so what is shuffled is an
+    audit and not each of its operations. Types and operations come from the
+    published code list and the table's columns, some dozen rows, so they are
+    broadcast. The outcome register comes from the data; adaptive execution
+    broadcasts it when its measured size allows. Audits that are already dealt
+    out by establishment stay where they are.
+    """
     types = types.select(F.col("code").alias("_code"), F.col("meat_establishment_type").alias("meat-establishment-type"))
     coded = audits.withColumn("_code", F.explode_outer(split_on(F.col("_activity"), " "))).join(F.broadcast(types), "_code", "left")
     keys = [c for c in coded.columns if c not in ("_code", "_activity", "_flags")]
@@ -340,12 +343,20 @@ def register_entries_of(
     entries = join_null_safe(
         entries, outcomes.select(F.col("name").alias("_outcome"), "meat-establishment-outcome"), ["_outcome"], "left"
     )
-    names = [F.when(F.col("_flags").bitwiseAND(1 << i) != 0, f) for i, f in enumerate(flag_columns(meat))]
+    names = [F.when(F.col("_flags").bitwiseAND(1 << i) != 0, f) for i, f in enumerate(flags)]
     each = entries.withColumn("_operation", F.explode(F.array(*names))).where(F.col("_operation").isNotNull())
     operations = operations.select(
         F.col("code").alias("_operation"), F.col("meat_establishment_operation").alias("meat-establishment-operation")
     )
-    return _dates(each.join(F.broadcast(operations), "_operation", "left")).select(*ESTABLISHMENT_COLUMNS, *extra)
+    return each.join(F.broadcast(operations), "_operation", "left").drop("_operation", "_outcome", "_flags")
+
+
+def register_entries_of(
+    meat: DataFrame, types: DataFrame, operations: DataFrame, outcomes: DataFrame, *extra: str
+) -> DataFrame:
+    """Distinct register entries of the audits, with register keys and any ``extra`` columns."""
+    entries = entries_of(audits_of(meat, *extra), flag_columns(meat), types, operations, outcomes)
+    return _dates(entries).select(*ESTABLISHMENT_COLUMNS, *extra)
 
 
 def establishment_register_of(

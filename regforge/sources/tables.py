@@ -18,6 +18,8 @@ from regforge.functions.text import col
 
 # Column holding a row's position in its source: (file path, row index).
 POSITION = "_ord"
+#: Rows of a source table that one task groups, sorts or joins at a time.
+TASK_ROWS = 100_000
 
 
 def table_path(base: str, name: str) -> str:
@@ -54,6 +56,15 @@ def read_table(
     return out.repartition(partitions) if partitions else out
 
 
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks to deal a source table out to, so that the memory of one doesn't grow with the table.
+
+    Adaptive execution goes by compressed bytes, which are a small part of what
+    similar rows take in memory. Counting reads the files' footers only.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // TASK_ROWS))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder for checkpoints, which every executor can reach.
 

@@ -34,12 +34,15 @@ from regforge.plans.meat import (
     MEAT,
     RELEASED,
     any_operation,
+    audits_of,
+    entries_of,
+    flag_columns,
     operation_register_of,
     outcome_register_of,
     register_entries_of,
     type_register_of,
 )
-from regforge.sources.tables import read_table
+from regforge.sources.tables import read_table, tasks_for
 
 ESTABLISHMENT = "approved-meat-establishment"
 ENTRY_KEY = (ESTABLISHMENT, "meat-establishment-type", "meat-establishment-operation")
@@ -68,34 +71,53 @@ def register_history_of(
     with the same attributes; a release may state it with several. Rows without
     an establishment can't be followed, so each is a version without an end.
 
-    Windows are partitioned by entry or by establishment, never globally; each establishment's release times are listed once to find
-    the release that follows each observation. ``releases`` gives the
-    distinct (snapshot columns, time) pairs when they are cheaper to get
-    elsewhere; by default they are taken from ``observed``.
+    Windows are partitioned by entry or by establishment, never globally.
+    ``releases`` gives the (snapshot columns, time) pairs when they are known
+    from elsewhere; by default they are those of ``observed``.
     """
     key, attributes, snapshot = list(key), list(attributes), list(snapshot)
-    observed = observed.select(*[col(c) for c in (*key, *attributes, time)]).distinct()
-    if releases is None:
-        releases = observed.select(*[col(c) for c in snapshot], col(time)).distinct()
+    fact = [*key, *attributes]
+    observed = observed.select(*[col(c) for c in (*fact, time)]).distinct()
     unnamed = observed.where(" or ".join(f"`{c}` is null" for c in snapshot))
     observed = observed.where(" and ".join(f"`{c}` is not null" for c in snapshot))
-    releases = releases.where(" and ".join(f"`{c}` is not null" for c in snapshot))
-    by_snapshot = Window.partitionBy(*[col(c) for c in snapshot]).orderBy(col(time))
-    releases = releases.withColumn("_next", F.lead(col(time)).over(by_snapshot))
-    obs = join_null_safe(observed, releases, [*snapshot, time], "left")
-    fact = [col(c) for c in (*key, *attributes)]
-    by_key = Window.partitionBy(*fact).orderBy(col(time))
-    continued = F.lag("_next").over(by_key).eqNullSafe(col(time))
-    marked = obs.withColumn("_new", F.when(continued, 0).otherwise(1))
-    running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if releases is None:
+        followed = with_next_release(observed, snapshot, time)
+    else:
+        releases = with_next_release(releases.distinct(), snapshot, time)
+        followed = join_null_safe(observed, releases, [*snapshot, time], "left")
+    return _history(versions_of(followed, fact, time), unnamed, fact, time)
+
+
+def with_next_release(rows: DataFrame, snapshot: Sequence[str] = (ESTABLISHMENT,), time: str = RELEASED) -> DataFrame:
+    """``rows`` with ``_next``, the time of the release that follows in their snapshot, null for the last one."""
+    latest_first = Window.partitionBy(*[col(c) for c in snapshot]).orderBy(col(time).desc())
+    later = F.lag(col(time)).over(latest_first)
+    # Only a release's first row has another release before it; the others take over what it found.
+    rows = rows.withColumn("_later", F.when(~later.eqNullSafe(col(time)), later))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_next", F.last("_later", ignorenulls=True).over(so_far)).drop("_later")
+
+
+def versions_of(followed: DataFrame, fact: Sequence[str], time: str = RELEASED) -> DataFrame:
+    """Runs of consecutive releases that state the same ``fact``, from distinct rows of ``with_next_release``."""
+    facts = [col(c) for c in fact]
+    by_fact = Window.partitionBy(*facts).orderBy(col(time))
+    continued = F.lag("_next").over(by_fact).eqNullSafe(col(time))
+    marked = followed.withColumn("_new", F.when(continued, 0).otherwise(1))
+    running = by_fact.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = marked.withColumn("_version", F.sum("_new").over(running))
-    versions = marked.groupBy(*fact, "_version").agg(
+    return marked.groupBy(*facts, "_version").agg(
         F.min(col(time)).alias("start_time"),
         F.max_by(F.col("_next"), col(time)).alias("end_time"),
-    )
-    alone = unnamed.select(*fact, col(time).alias("start_time"), F.lit(None).cast("timestamp").alias("end_time"))
-    return versions.drop("_version").unionByName(alone).select(
-        *fact,
+    ).drop("_version")
+
+
+def _history(versions: DataFrame, unnamed: DataFrame, fact: Sequence[str], time: str = RELEASED) -> DataFrame:
+    """The versions and the observations without an establishment, as entries with start and end."""
+    facts = [col(c) for c in fact]
+    alone = unnamed.select(*facts, col(time).alias("start_time"), F.lit(None).cast("timestamp").alias("end_time"))
+    return versions.unionByName(alone).select(
+        *facts,
         F.lit(None).cast("string").alias("local-authority"),
         "start_time",
         "end_time",
@@ -108,12 +130,18 @@ def establishment_register_history(spark: SparkSession, base: str) -> DataFrame:
     """Establishment register versions over all releases of the audit download.
 
     An establishment's releases are those in which one of its rows flags an
-    operation Yes, since exactly those rows give observations. They are read
-    straight from the download's approval, release and flag columns, so the
-    melt of the flags runs once.
+    operation Yes, since exactly those rows give observations. The audits are
+    dealt out by establishment once, before they become an entry for each type
+    and operation, and all later steps run where they are.
     """
     meat = read_table(spark, base, MEAT)
-    return register_history_of(observations_of(meat, *registers_of(meat, read_table(spark, base, CODES))), releases=release_times_of(meat))
+    registers = registers_of(meat, read_table(spark, base, CODES))
+    audits = audits_of(meat.where(any_operation(meat)), RELEASED).drop("local-authority")
+    establishment = col(ESTABLISHMENT)
+    named = with_next_release(audits.where(establishment.isNotNull()).repartition(tasks_for(meat), establishment))
+    stated, unnamed = (entries_of(rows, flag_columns(meat), *registers) for rows in (named, audits.where(establishment.isNull())))
+    fact = (*ENTRY_KEY, *ENTRY_ATTRIBUTES)
+    return _history(versions_of(stated, fact), unnamed, fact)
 
 
 def registers_of(meat: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

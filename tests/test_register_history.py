@@ -1,12 +1,14 @@
 """The register history matches a release-by-release replay on small hand-built releases."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 from regforge.sources.tables import read_table
 from regforge.streaming.register_history import (
     ESTABLISHMENT,
     RELEASED,
+    establishment_register_history,
     observations_of,
     register_history_of,
     registers_of,
@@ -73,3 +75,21 @@ def test_release_times_are_those_of_the_observations(spark, data_dir):
         got = [tuple(r) for r in release_times_of(meat).collect()]
         assert len(got) == len(set(got))
         assert set(got) == want
+
+
+def test_history_of_a_download_is_that_of_its_observations(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        base = f"{data_dir}/{folder}"
+        meat, codes = (read_table(spark, base, t) for t in ("meat_audits", "audit_codes"))
+        want = register_history_of(observations_of(meat, *registers_of(meat, codes)), releases=release_times_of(meat))
+        got = establishment_register_history(spark, base)
+        assert got.dtypes == want.dtypes
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_entries_of_an_establishment_are_not_shuffled_one_by_one(spark, data_dir):
+    history = establishment_register_history(spark, f"{data_dir}/sf0.001")
+    history.collect()
+    plan = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Exchange hashpartitioning(approved-meat-establishment" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*meat-establishment-operation", plan)
