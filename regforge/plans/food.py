@@ -42,7 +42,7 @@ from regforge.operators.profile import value_counts
 from regforge.operators.relate import collect_ordered, count_by, join_null_safe, names_by_count
 from regforge.operators.reshape import columns_between, melt, nest_rows
 from regforge.sources.delimited import read_delimited, read_escaped, write_escaped, write_register
-from regforge.sources.tables import POSITION, read_table, scratch_root, stored, write_side_table
+from regforge.sources.tables import POSITION, read_table, scratch_root, stored, tasks_for, write_side_table
 
 FOOD = "food_approvals"
 APP = "AppNo"
@@ -550,14 +550,23 @@ def _dates(df: DataFrame) -> DataFrame:
     return df.withColumn("start-date", F.lit(None).cast("date")).withColumn("end-date", F.lit(None).cast("date"))
 
 
+def _first_seen(species_items: DataFrame) -> DataFrame:
+    """Each species ``name`` with the place where it is listed first.
+
+    The first row for each file and place in the list is a number, which is kept
+    per group; the smallest struct would need all items sorted.
+    """
+    file, row = F.col(POSITION)["file"], F.col(POSITION)["row"]
+    rows = species_items.groupBy(F.col("Species").alias("name"), file.alias("_file"), "_pos").agg(F.min(row).alias("_row"))
+    return rows.groupBy("name").agg(F.min(F.struct("_file", "_row", "_pos")).alias("_first"))
+
+
 def species_register_of(species_items: DataFrame, first_id: int = SPECIES_FIRST_ID) -> DataFrame:
     """Distinct species numbered in first-seen order from ``first_id``.
 
     ``species_items`` is ``species_long_of(food, positions=True)``.
     """
-    first = species_items.groupBy(F.col("Species").alias("name")).agg(
-        F.min(F.struct(F.col(POSITION), F.col("_pos"))).alias("_first")
-    )
+    first = _first_seen(species_items)
     ids = assign_ids(first, [F.col("_first")], first_id, "food-species")
     return _dates(ids.select("food-species", "name"))
 
@@ -567,23 +576,29 @@ def species_register(spark: SparkSession, base: str) -> DataFrame:
     return species_register_of(species_long_of(_food(spark, base, position=True), positions=True))
 
 
-def _approved(facilities: DataFrame, species: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _approved(facilities: DataFrame, species: DataFrame, keep: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
     """Distinct ``keep``, section, facility and Species combinations that are approved.
 
     Species matter only for slaughterhouses; a slaughterhouse without
     species and a row without a facility are left out. Both sides are
     deduplicated before the join, and only slaughterhouse rows meet the species.
+    Rows are dealt out by approval number to so many ``tasks`` first, and then
+    grouped and joined where they are.
     """
     f = F.col("facility")
-    plain = facilities.where(f.isNotNull() & (f != SLAUGHTERHOUSE)).select(
-        *keep, "section", "facility", F.lit(None).cast("string").alias("Species")
-    ).distinct()
-    sh = facilities.where(f == SLAUGHTERHOUSE).select(APP, "section").distinct()
-    sp = species.select(APP, "Species").distinct()
-    slaughter = join_null_safe(sh, sp, [APP], "inner").select(
-        *keep, "section", F.lit(SLAUGHTERHOUSE).alias("facility"), "Species"
-    ).distinct()
-    return plain.unionByName(slaughter)
+    # A cleaned number is never empty, so that text can stand for a missing one.
+    facilities, species = (rows.withColumn(APP, F.coalesce(APP, F.lit(""))) for rows in (facilities, species))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, APP) if tasks else rows.repartition(APP)
+
+    plain = facilities.where(f.isNotNull() & (f != SLAUGHTERHOUSE)).select(*keep, "section", "facility")
+    plain = (dealt(plain) if APP in keep else plain).distinct().withColumn("Species", F.lit(None).cast("string"))
+    sh = dealt(facilities.where(f == SLAUGHTERHOUSE).select(APP, "section")).distinct()
+    sp = dealt(species.select(APP, "Species")).distinct()
+    slaughter = sh.join(sp, APP).select(*keep, "section", F.lit(SLAUGHTERHOUSE).alias("facility"), "Species").distinct()
+    approved = plain.unionByName(slaughter)
+    return approved.withColumn(APP, F.nullif(APP, F.lit(""))) if APP in keep else approved
 
 
 def _with_category(approved: DataFrame, register: DataFrame) -> DataFrame:
@@ -593,9 +608,9 @@ def _with_category(approved: DataFrame, register: DataFrame) -> DataFrame:
     return keyed.withColumn("food-category", composite_key(F.col("section"), F.col("facility"), F.col("food-species")))
 
 
-def category_register_of(facilities: DataFrame, species: DataFrame, register: DataFrame) -> DataFrame:
+def category_register_of(facilities: DataFrame, species: DataFrame, register: DataFrame, tasks: int | None = None) -> DataFrame:
     """Approved (section, facility, species) combinations with a composite key, sorted by it."""
-    return _with_category(_approved(facilities, species), register).select(
+    return _with_category(_approved(facilities, species, tasks=tasks), register).select(
         "food-category",
         F.col("section").alias("food-section"),
         F.col("facility").alias("food-activity"),
@@ -607,7 +622,7 @@ def category_register(spark: SparkSession, base: str) -> DataFrame:
     """The category register: section, facility and species combinations, keyed and sorted."""
     food = _food(spark, base, position=True)
     register = species_register_of(species_long_of(food, positions=True))
-    return category_register_of(facilities_long_of(food), species_long_of(food), register)
+    return category_register_of(facilities_long_of(food), species_long_of(food), register, tasks_for(food))
 
 
 def publish_category_register(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -629,7 +644,7 @@ def publish_food_registers(spark: SparkSession, base: str, out: str | None = Non
     """
     food = _food(spark, base, position=True)
     species = species_register_of(species_long_of(food, positions=True))
-    categories = category_register_of(facilities_long_of(food), species_long_of(food), species)
+    categories = category_register_of(facilities_long_of(food), species_long_of(food), species, tasks_for(food))
     folder = f"{(out or scratch_root(spark)).rstrip('/')}/food_registers/{uuid.uuid4().hex}"
     for register, name in ((species.orderBy("food-species"), "species"), (categories, "category")):
         write_escaped(register, f"{folder}/{name}")
@@ -648,7 +663,7 @@ def food_approval_register(spark: SparkSession, base: str) -> DataFrame:
     """
     food = _food(spark, base, position=True)
     register = species_register_of(species_long_of(food, positions=True))
-    approved = _approved(facilities_long_of(food), species_long_of(food), (APP,))
+    approved = _approved(facilities_long_of(food), species_long_of(food), (APP,), tasks_for(food))
     entries = _with_category(approved, register).select(col(APP).alias("approval_number"), col("food-category").alias("food_category"))
     return stored(entries.select(F.monotonically_increasing_id().alias("food_approval"), "*"))
 
@@ -697,9 +712,7 @@ def refresh_species_register(previous: DataFrame, species_items: DataFrame) -> D
     """
     key = "food-species"
     known = previous.select(key, "name", "start-date", "end-date")
-    first = species_items.groupBy(F.col("Species").alias("name")).agg(
-        F.min(F.struct(F.col(POSITION), F.col("_pos"))).alias("_first")
-    )
+    first = _first_seen(species_items)
     fresh = join_null_safe(first, known.select("name"), ["name"], "left_anti")
     top = known.agg(F.max(key).alias("_top")).first()["_top"]
     added = assign_ids(fresh, [F.col("_first")], (top or SPECIES_FIRST_ID - 1) + 1, key)
