@@ -14,7 +14,7 @@ from regforge.functions.text import clean_cell, col, split_on, squash_unicode_sp
 from regforge.operators.relate import join_null_safe
 from regforge.plans.food import APP, FOOD, facilities_long_of
 from regforge.plans.meat import APPROVAL, MEAT, TYPE_CODES
-from regforge.sources.tables import read_table, stored
+from regforge.sources.tables import read_table, stored, tasks_for
 
 
 def audit_approval_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -77,16 +77,21 @@ def establishment_local_authorities(spark: SparkSession, base: str) -> DataFrame
     """The local authority of each audited establishment, by its approval number or else by its place.
 
     A number that was reused under several authorities is settled by its place.
-    Both lookups have one row per key, so they never multiply the audits.
+    Both lookups have one row per key, so they never multiply the audits. Numbers
+    are nearly unique, so rows are dealt out by them before they are grouped;
+    places are few and are grouped where they are read.
     """
     place = ["Town", "County"]
     cells = [clean_cell(col(c)).alias(c) for c in place]
-    audited = read_table(spark, base, MEAT).select(clean_cell(col(APPROVAL)).alias(APPROVAL), *cells).distinct()
-    food = read_table(spark, base, FOOD).select(
-        clean_cell(col(APP)).alias(APPROVAL), *cells, clean_cell(col("GeographicLocalAuthority")).alias("authority")
-    )
-    by_number = _only_authority(food.where(F.col(APPROVAL).isNotNull()), [APPROVAL], "_by_number")
-    by_place = _only_authority(food.where(F.col("Town").isNotNull()), place, "_by_place")
-    found = join_null_safe(audited.where(F.col(APPROVAL).isNotNull()).join(by_number, APPROVAL, "left"), by_place, place, "left")
+    meat, food = read_table(spark, base, MEAT), read_table(spark, base, FOOD)
+    tasks = max(tasks_for(meat), tasks_for(food))
+    audits = meat.select(clean_cell(col(APPROVAL)).alias(APPROVAL), *cells).where(F.col(APPROVAL).isNotNull())
+    audited = audits.repartition(tasks, APPROVAL).distinct()
+    food = food.select(clean_cell(col(APP)).alias(APPROVAL), *cells, clean_cell(col("GeographicLocalAuthority")).alias("authority"))
+    food = food.where(F.col("authority").isNotNull())
+    numbers = food.where(F.col(APPROVAL).isNotNull()).select(APPROVAL, "authority").repartition(tasks, APPROVAL)
+    by_number = _only_authority(numbers, [APPROVAL], "_by_number")
+    by_place = _only_authority(food.where(F.col("Town").isNotNull()).select(*place, "authority").distinct(), place, "_by_place")
+    found = join_null_safe(audited.join(by_number, APPROVAL, "left"), by_place, place, "left")
     basis = F.when(F.col("_by_number").isNotNull(), "number").when(F.col("_by_place").isNotNull(), "place")
     return found.select(APPROVAL, *place, F.coalesce("_by_number", "_by_place").alias("local_authority"), basis.alias("basis"))
