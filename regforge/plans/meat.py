@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regforge.functions.dates import parse_day_first
-from regforge.functions.text import CELL_PAD, clean_cell, col, split_on
+from regforge.functions.text import CELL_PAD, NULL_TOKENS, clean_cell, col, split_on
 from regforge.operators.ids import assign_ids
 from regforge.operators.profile import distinct_estimates, top_values
 from regforge.operators.relate import count_by, join_null_safe, names_by_count
 from regforge.operators.reshape import columns_between, melt
-from regforge.sources.tables import read_table, write_side_table
+from regforge.sources.tables import read_table, tasks_for, write_side_table
 
 MEAT = "meat_audits"
 APPROVAL = "ApprovalNumber"
@@ -183,14 +183,19 @@ def operations_per_approval(spark: SparkSession, base: str) -> DataFrame:
 
     The flags are counted per group, and the list repeats each name as often as
     it was counted, in column order. A group's rows are the entries of its list.
-    Long lists are dealt out in parts before they are written to every row.
+    Most groups have few rows, so rows are brought together before they are
+    counted, with their flags as the bits of one number. Long lists are dealt out
+    in parts before they are written to every row.
     """
     m = _meat(spark, base)
     keys = [clean_cell(col(k)).alias(k) for k in (APPROVAL, "Activity")]
-    kept = {f: clean_cell(col(f)) != NO for f in flag_columns(m)}
-    groups = m.groupBy(*keys).agg(names_by_count(kept).alias("operations")).where(F.size("operations") > 0)
+    flags = flag_columns(m)
+    bits = reduce(operator.add, [F.when(~F.btrim(col(f), F.lit(CELL_PAD)).isin(NO, *NULL_TOKENS), 1 << i).otherwise(0) for i, f in enumerate(flags)])
+    rows = m.select(*keys, bits.alias("_kept")).repartition(tasks_for(m), APPROVAL, "Activity")
+    kept = {f: F.col("_kept").bitwiseAND(1 << i) != 0 for i, f in enumerate(flags)}
+    groups = rows.groupBy(APPROVAL, "Activity").agg(names_by_count(kept).alias("operations"), F.bit_or("_kept").alias("_any"))
     starts = F.explode(F.sequence(F.lit(1), F.size("operations"), F.lit(LIST_PART)))
-    parts = groups.withColumn("_from", starts).hint("rebalance")
+    parts = groups.where(F.col("_any") != 0).drop("_any").withColumn("_from", starts).hint("rebalance")
     return parts.select(APPROVAL, "Activity", F.explode(F.slice("operations", F.col("_from"), LIST_PART)).alias("operation"), "operations")
 
 

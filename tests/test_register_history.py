@@ -4,6 +4,9 @@ import datetime as dt
 import re
 from collections import defaultdict
 
+import pytest
+
+from regforge.plans.meat_sql import FLAG_COLUMNS
 from regforge.sources.tables import read_table
 from regforge.streaming.register_history import (
     ESTABLISHMENT,
@@ -77,19 +80,34 @@ def test_release_times_are_those_of_the_observations(spark, data_dir):
         assert set(got) == want
 
 
-def test_history_of_a_download_is_that_of_its_observations(spark, data_dir):
-    for folder in ("sf0.001", "odd"):
-        base = f"{data_dir}/{folder}"
-        meat, codes = (read_table(spark, base, t) for t in ("meat_audits", "audit_codes"))
-        want = register_history_of(observations_of(meat, *registers_of(meat, codes)), releases=release_times_of(meat))
-        got = establishment_register_history(spark, base)
-        assert got.dtypes == want.dtypes
-        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
-
-
-def test_entries_of_an_establishment_are_not_shuffled_one_by_one(spark, data_dir):
-    history = establishment_register_history(spark, f"{data_dir}/sf0.001")
+@pytest.fixture
+def download(spark, tmp_path):
+    """A folder with a download of audits, made up for the test: repeated, without a number, and without operations."""
+    columns = ("ApprovalNumber", "TradingName", "County", "Activity", *FLAG_COLUMNS, "AuditDate", "AuditFrequency", "Outcome", "NextAuditDueDate")
+    rows = []
+    for i in range(120):
+        cells = {"ApprovalNumber": (None, "1", " 2", "3", "NA")[i % 5], "TradingName": "ab"[i % 7 == 0], "County": "xy"[i % 2], "Activity": ("CP", "CP SH", "??", None)[i % 4]}
+        cells |= {"RSL": ("Yes", "No")[i % 3 == 0], "Egg": ("Yes ", None)[i % 2], "AuditDate": "1/2/2018", "Outcome": ("Good", None)[i % 11 == 0]}
+        rows.append((*[cells.get(c) for c in columns], t(1 + i // 5 % 20)))
+    schema = ", ".join(f"{c} string" for c in columns) + ", ReleasedAt timestamp"
+    spark.createDataFrame(rows + rows[:9], schema).write.parquet(f"{tmp_path}/meat_audits.parquet")
+    codes = [("Activity", "CP", "Cutting"), ("Activity", "SH", "Slaughter"), ("Operation", "RSL", "Red"), ("Operation", "Egg", "Eggs")]
+    spark.createDataFrame(codes, "Field string, Code string, Name string").write.parquet(f"{tmp_path}/audit_codes.parquet")
+    return str(tmp_path)
+
+
+def test_history_of_a_download_is_that_of_its_observations(spark, download):
+    meat, codes = (read_table(spark, download, t) for t in ("meat_audits", "audit_codes"))
+    want = register_history_of(observations_of(meat, *registers_of(meat, codes)), releases=release_times_of(meat))
+    got = establishment_register_history(spark, download)
+    assert got.dtypes == want.dtypes
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+
+
+def test_entries_of_an_establishment_are_not_shuffled_one_by_one(spark, download):
+    history = establishment_register_history(spark, download)
     history.collect()
     plan = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "Exchange hashpartitioning(approved-meat-establishment" in plan
-    assert not re.search(r"Exchange hashpartitioning\([^\n]*meat-establishment-operation", plan)
+    named = [x for x in re.findall(r"Exchange hashpartitioning\([^\n]*", plan) if "meat-establishment-operation" in x]
+    assert not named

@@ -1,6 +1,7 @@
 """Registers and comparisons on small downloads, whose rows are made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -10,6 +11,7 @@ from regforge.plans.both_sql import COMPANY_ENTRIES
 from regforge.plans.food_sql import FOOD_APPROVAL_ENTRIES, SECTION_COLUMNS, SPECIES_FLAG_COLUMNS
 from regforge.plans.meat_sql import FLAG_COLUMNS
 from regforge.sources.delimited import read_escaped, write_escaped
+from regforge.sources import tables
 from regforge.sources.tables import read_table
 from tests.compare import diff, duck, duck_rows, spark_rows
 
@@ -182,3 +184,19 @@ def test_food_types_and_their_allergens(spark):
     allergens = spark.createDataFrame([("<v/1>", "<u/A>|<u/gone>"), ("<v/2>", "text"), ("<v/3>", "<u/B>")], "iri string, def_related_food_types string")
     found = sorted(map(tuple, taxonomy.food_type_allergens_of(concepts, allergens).collect()))
     assert found == [("u/A", "v/1", 0), ("u/B", "v/1", 1), ("u/B", "v/3", 0), ("u/C", "v/1", 1)]
+
+
+@pytest.mark.parametrize(
+    "query, key",
+    [(both.establishment_local_authorities, "ApprovalNumber"), (food.food_approval_register, "AppNo"), (meat.operations_per_approval, "ApprovalNumber")],
+)
+def test_tasks_grow_with_the_rows_that_are_grouped(spark, downloads, monkeypatch, query, key):
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    monkeypatch.setattr(food, "stored", lambda df: df)
+    audits = [{"ApprovalNumber": str(i), "Activity": "CP", "RSL": "Yes", "Town": "a"} for i in range(200)]
+    approvals = [{"AppNo": str(i), "PartASectionIUngulates": "SH, CP", "Species": "Ovine", "Town": "a"} for i in range(200)]
+    place = ("Town", "County")
+    base = downloads(meat_audits=((*MEAT, *place), audits), food_approvals=((*FOOD, *place, "GeographicLocalAuthority"), approvals))
+    plan = query(spark, base)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(rf"Exchange hashpartitioning\({key}#\d+[^)]*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt and set(dealt) == {"20"}
