concept_triples: shuffle only the triples of repeated concepts

Symptom: The job shuffled 74 MB to drop repeated triples from an export of some 6 MB.
Evidence: Every decoded item went through the distinct, 3.14 million rows over 321,647 concepts, of which it dropped 0.4 %.
Fix: Rows share triples only if they share their subject. Subjects are counted by hash first, and only rows whose subject recurs go through the distinct; repeats within a cell go where it is split. The recurring hashes are broadcast up to 500,000, and joined by a shuffle beyond.
Effect: at 1 GB of input CPU 528 -> 408 s, shuffle 0.80 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 638 -> 42 MB; at 6 GB of input CPU 2948 -> 1732 s, shuffle 2.66 -> 0.26 GB, spill 2.08 -> 0.00 GB, read 0.36 -> 0.81 GB, longest task 145 -> 89 s, peak JVM execution memory of a task 2550 -> 168 MB; with hot keys, at 1 GB of input CPU 480 -> 482 s, shuffle 0.80 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.13 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 638 -> 42 MB.

@@ -4,7 +4,7 @@ Registers treat a missing key as a value: a null outcome still finds the
 register row whose name is null. Spark's ``=`` never matches null, so the
 joins here use ``<=>``, which still plans as a hash or sort-merge join.
 They leave the choice of a broadcast to adaptive execution, which measures the
-sides at run time. Only ``by_keys`` asks for one, after it has counted the keys.
+sides at run time. Only ``counted_keys`` asks for one, after it has counted the keys.
 """
 
 from __future__ import annotations
@@ -98,6 +98,11 @@ def by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     Up to ``BROADCAST_KEYS`` distinct keys go to the rows, which then stay where
     they are; more are joined by a shuffle.
     """
+    return rows.join(counted_keys(keys), keys.columns, how)
+
+
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """The distinct keys, computed now, and broadcast by a join if they are no more than ``BROADCAST_KEYS``."""
     distinct = keys.distinct().transform(stored)
     few = distinct.count() <= BROADCAST_KEYS
-    return rows.join(F.broadcast(distinct) if few else distinct, keys.columns, how)
+    return F.broadcast(distinct) if few else distinct

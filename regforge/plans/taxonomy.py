@@ -32,7 +32,7 @@ from regforge.operators.graph import ancestors, cycle_members, distances_to
 from regforge.operators.ids import assign_ids
 from regforge.operators.profile import column_has_null as profile_has_null
 from regforge.operators.profile import value_counts
-from regforge.operators.relate import count_by
+from regforge.operators.relate import count_by, counted_keys
 from regforge.sources.tables import read_table, saved
 
 CONCEPTS = "food_concepts"
@@ -231,24 +231,37 @@ def concept_duplicates(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def concept_triples_of(table: DataFrame, source: str) -> DataFrame:
-    """``(source, subject, predicate, kind, value, lang)`` for every decoded cell item."""
-    predicates = [c for c in table.columns if c != "iri"]
-    subject = strip_brackets(clean_cell(col("iri")))
+def _triples(table: DataFrame, source: str, predicates: list[str]) -> DataFrame:
+    """``(source, subject, predicate, kind, value, lang)`` for every item of a row's cells, once for each cell."""
     cells = F.array(
-        *[F.struct(F.lit(p).alias("predicate"), split_items(clean_cell(col(p))).alias("items")) for p in predicates]
+        *[F.struct(F.lit(p).alias("predicate"), F.array_distinct(split_items(clean_cell(col(p)))).alias("items")) for p in predicates]
     )
-    per_cell = table.select(subject.alias("subject"), F.inline(cells))
+    per_cell = table.select(_concept().alias("subject"), F.inline(cells))
     items = per_cell.select("subject", "predicate", F.explode("items").alias("item"))
     return items.select(F.lit(source).alias("source"), "subject", "predicate", decode_item(F.col("item")).alias("_i")).select(
         "source", "subject", "predicate", "_i.kind", "_i.value", "_i.lang"
     )
 
 
+def concept_triples_of(table: DataFrame, source: str) -> DataFrame:
+    """The distinct ``(source, subject, predicate, kind, value, lang)`` of all decoded cell items.
+
+    Rows can only have a triple in common if they have the same subject. An
+    export has most concepts on one row, so only the triples of the others are
+    shuffled. Subjects are compared by hash, and two that share one by chance
+    are treated like one on several rows.
+    """
+    predicates = [c for c in table.columns if c != "iri"]
+    rows = table.withColumn("_subject", F.xxhash64(_concept()))
+    repeated = counted_keys(count_by(rows, ["_subject"]).where(F.col("n") > 1).select("_subject"))
+    alone, others = (_triples(rows.join(repeated, "_subject", how), source, predicates) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(others.distinct())
+
+
 def concept_triples(spark: SparkSession, base: str) -> DataFrame:
     """Both concept exports in long form, one row per decoded cell item."""
     parts = [concept_triples_of(_read(spark, base, t), t) for t in (ALLERGENS, CONCEPTS)]
-    return parts[0].unionByName(parts[1]).distinct()
+    return parts[0].unionByName(parts[1])
 
 
 def _item_pairs(table: DataFrame, column: str) -> DataFrame:

@@ -30,6 +30,13 @@ def test_melts_do_not_shuffle(spark, data_dir):
         assert "Exchange" not in plan(df)
 
 
+def test_triples_of_unrepeated_concepts_do_not_shuffle(spark):
+    concepts = spark.createDataFrame([(f"<u/{i}>", "a|b|a") for i in range(9)], "iri string, label string")
+    triples = taxonomy.concept_triples_of(concepts, "concepts")
+    assert len(triples.collect()) == 18
+    assert "Exchange hashpartitioning" not in plan(triples).split("== Initial Plan ==")[0]
+
+
 def test_parent_tables_read_the_links_once(spark, data_dir):
     for job in (taxonomy.hierarchy_parents, taxonomy.hierarchy_parents_optional):
         assert plan(job(spark, f"{data_dir}/sf0.001")).count("FileScan parquet") == 2

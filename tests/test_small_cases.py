@@ -98,6 +98,20 @@ def test_parents_in_every_hierarchy(spark):
     assert sorted(map(tuple, taxonomy.hierarchy_parents_of(concepts, links, required=False).collect())) == placed + rest
 
 
+def test_triples_are_distinct_across_rows(spark):
+    rows = [
+        ("<u/a>", "'x'@en|'x'@en|y", "p:q"), ("<u/b>", "y", "p:q"), ("u/b", "y|z", None), ("<u/b>", "y", "p:q"),
+        (None, "y", ""), ("NA", "y| ", None), ("<u/c>", None, "NA"),
+    ]
+    got = taxonomy.concept_triples_of(spark.createDataFrame(rows, "iri string, label string, kind string"), "t").collect()
+    wanted = [
+        ("u/a", "label", "literal", "x", "en"), ("u/a", "label", "text", "y", None), ("u/a", "kind", "name", "p:q", None),
+        ("u/b", "label", "text", "y", None), ("u/b", "label", "text", "z", None), ("u/b", "kind", "name", "p:q", None),
+        (None, "label", "text", "y", None),
+    ]
+    assert sorted(map(tuple, got), key=str) == sorted((("t", *row) for row in wanted), key=str)
+
+
 def test_published_register_reads_back(spark, data_dir, tmp_path):
     base = f"{data_dir}/sf0.001"
     register = food.category_register(spark, base)
