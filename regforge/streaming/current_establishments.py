@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regforge.functions.dates import parse_day_first
 from regforge.functions.text import clean_cell, col
-from regforge.plans.meat import APPROVAL, MEAT, RELEASED, YES, flag_columns
+from regforge.plans.meat import APPROVAL, MEAT, RELEASED, flag_columns, flagged
 from regforge.sources.tables import scratch_root, table_path
 
 #: Columns of the stored list; ``_released_at`` tells which rows are current.
@@ -29,14 +29,15 @@ LIST_SCHEMA = (
 )
 # Version of the list that a stored row belongs to: the number of the batch that made it.
 VERSION = "_batch"
+# The write that stored a row; a batch that is replayed after a failure has several.
+WRITE = "_write"
 
 
 def entries_of(meat: DataFrame) -> DataFrame:
-    """Audit rows with an approval number, as entries of the list."""
-    flags = [F.when(clean_cell(col(f)) == YES, F.lit(f)) for f in flag_columns(meat)]
+    """Audit rows with an approval number, as entries of the list whose operations are still the bits of ``_flags``."""
     return meat.select(
         *[clean_cell(col(c)).alias(c) for c in (APPROVAL, "TradingName", "Town", "County", "Activity")],
-        F.array_compact(F.array(*flags)).alias("operations"),
+        flagged(meat).alias("_flags"),
         F.lower(clean_cell(col("Outcome"))).alias("outcome"),
         parse_day_first(clean_cell(col("NextAuditDueDate"))).alias("next_audit_due_date"),
         F.to_date(col(RELEASED)).alias("released"),
@@ -44,24 +45,33 @@ def entries_of(meat: DataFrame) -> DataFrame:
     ).where(F.col(APPROVAL).isNotNull())
 
 
-def latest_of(entries: DataFrame) -> DataFrame:
+def latest_of(entries: DataFrame, flags: list[str]) -> DataFrame:
     """The distinct entries with the latest release time of their approval number.
 
     Each task keeps only its own latest rows of a number before they are
-    shuffled, so a number with very many rows makes no large group.
+    shuffled, so a number with very many rows makes no large group. The bits of
+    ``_flags`` become the names in ``flags`` after that; entries from a stored
+    list have names already and no bits.
     """
     newest = Window.partitionBy(APPROVAL).orderBy(F.desc_nulls_last("_released_at"))
-    return entries.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank").distinct()
+    latest = entries.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
+    names = F.array_compact(F.array(*[F.when(F.col("_flags").bitwiseAND(1 << i) != 0, f) for i, f in enumerate(flags)]))
+    stored = [F.col("operations")] if "operations" in entries.columns else []
+    return latest.withColumn("operations", F.coalesce(*stored, names)).drop("_flags").distinct()
 
 
 def read_list(spark: SparkSession, path: str, version: int) -> DataFrame:
     """One stored version of the list.
 
-    A batch that is replayed after a failure may store its rows again, so they
-    are read as a set.
+    A batch that is replayed after a failure may store its rows again, so those
+    of several writes, or of unknown ones, are read as a set. The rows of one
+    write are distinct.
     """
-    stored = spark.read.schema(f"{LIST_SCHEMA}, {VERSION} long").parquet(path)
-    return stored.where(F.col(VERSION) == version).drop(VERSION).distinct()
+    stored = spark.read.schema(f"{LIST_SCHEMA}, {WRITE} string, {VERSION} long").parquet(path)
+    rows = stored.where(F.col(VERSION) == version)
+    writes = rows.select(WRITE).distinct().head(2)
+    rows = rows.drop(VERSION, WRITE)
+    return rows if len(writes) == 1 and writes[0][0] else rows.distinct()
 
 
 def update_list(path: str):
@@ -74,8 +84,9 @@ def update_list(path: str):
     def update(batch: DataFrame, batch_id: int) -> None:
         entries = entries_of(batch)
         if batch_id:
-            entries = entries.unionByName(read_list(batch.sparkSession, path, batch_id - 1))
-        latest_of(entries).withColumn(VERSION, F.lit(batch_id)).write.mode("append").partitionBy(VERSION).parquet(path)
+            entries = entries.unionByName(read_list(batch.sparkSession, path, batch_id - 1), allowMissingColumns=True)
+        latest = latest_of(entries, flag_columns(batch)).withColumns({VERSION: F.lit(batch_id), WRITE: F.lit(uuid.uuid4().hex)})
+        latest.write.mode("append").partitionBy(VERSION).parquet(path)
 
     return update
 
