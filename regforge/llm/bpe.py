op11_token_digests: encode by token ranks where that gives the same ids

Symptom: Encoding 0.51 GB of documents took 934 CPU seconds a GB, 874 task seconds a GB of them in Python.
Evidence: Over 35 million characters, encoding took 46 CPU seconds and decoding 2. Most of it went into the tokenizers library and into splitting texts to look up known words, which spared little.
Fix: A tokenizer whose merges follow the order of its ids, and make every token from its own letters, is encoded by tiktoken, which takes 10 seconds for the same texts. Any other tokenizer is encoded as before. Long texts are still cut into leaves and joined in pairs.
Effect: at 0.6 GB of input CPU 871 -> 461 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7074 -> 2585 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 142 -> 46 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 319 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,12 +9,14 @@ encode their own text, the joined one is then the same as that of the whole.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ WINDOW = 32
 CACHED, CHUNK = 50_000, 1 << 17
 #: Characters that a tokenizer may count as white space although Python doesn't.
 _SPACES = "\u180e\u200b\ufeff"
+#: How a byte-level tokenizer splits a text into words.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _letters() -> dict[str, int]:
@@ -40,8 +44,32 @@ def _letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def ranked(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same tokenizer in a form that encodes several times as fast, or None if it has none.
+
+    That form knows no merges and joins the two neighbours that make the token
+    of the lowest id. The result is the same if the merges are in the order of
+    the ids and make every token from its own letters.
+    """
+    parts = json.loads(tokenizer.to_str())
+    model, split, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    odd_model = model["type"] != "BPE" or any(model[k] for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    odd_split = parts["normalizer"] or split.get("type") != "ByteLevel" or not split["use_regex"] or split["add_prefix_space"]
+    odd_added = len(added) > 1 or any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip"))
+    if odd_model or odd_split or odd_added:
+        return None
+    special, letters = {t["content"]: t["id"] for t in added}, _letters()
+    names = {name: i for name, i in model["vocab"].items() if name not in special}
+    made = [names.get("".join(merge), -1) for merge in model["merges"]]
+    in_order = all(a < b for a, b in zip([-1, *made], made))
+    if not in_order or not letters.keys() <= names.keys() or any([t.id for t in tokenizer.model.tokenize(name)] != [i] for name, i in names.items()):
+        return None
+    ranks = {bytes([letters[c] for c in name]): i for name, i in names.items()}
+    return tiktoken.Encoding("ranked", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
 class Codec:
-    """A byte-level tokenizer with a memory of the words that it has encoded."""
+    """A byte-level tokenizer. One that can't be ``ranked`` has a memory of the words that it has encoded."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,8 +82,19 @@ class Codec:
         self.texts = [added[i] if i in added else bytes(letters[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
         self.sizes = np.array([len(t) for t in self.texts])
         self.known: dict[str, bytes] = {}
+        self.ranked = ranked(self.tokenizer)
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return map(self._whole, texts) if self.ranked else self._by_words(texts)
+
+    def _whole(self, text: str) -> np.ndarray:
+        # The ranked form runs out of stack in about a million characters of white space.
+        if self.ranked and len(text) <= LEAF:
+            return self.ranked.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        return next(self._ids([text]))
+
+    def _by_words(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, word by word, some texts at a time.
 
         A word starts at a space between two other characters, where every text
@@ -104,7 +143,7 @@ class Codec:
             except UnicodeDecodeError:
                 # It begins or ends within a character.
                 continue
-            found = np.array(self.tokenizer.encode(window, add_special_tokens=False).ids, dtype=np.int32)
+            found = self._whole(window)
             # How white space is split depends on what follows, so the window doesn't end with it.
             ends = not rest[1] or found[-1] == last[-1] and not _is_space(window[-1])
             if ends and (not rest[0] or found[0] == first[0]):

@@ -1,6 +1,7 @@
 """Tokens, whitened vectors and repaired conversations against plain computations, on made-up rows."""
 
 import hashlib
+import json
 import os
 import random
 
@@ -23,10 +24,13 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_joined_leaves_equal_the_whole_text(vocabulary):
+@pytest.mark.parametrize("by_rank", [True, False])
+def test_joined_leaves_equal_the_whole_text(vocabulary, by_rank):
     library, rng = Tokenizer.from_file(vocabulary), random.Random(4)
-    with open(vocabulary, encoding="utf-8") as file:
-        codec = Codec(file.read())
+    if not by_rank:
+        library.add_special_tokens(["<|made up|>"])
+    codec = Codec(library.to_str())
+    assert bool(codec.ranked) == by_rank
     for _ in range(2000):
         text = "".join(rng.choices(rng.sample(PIECES, rng.randint(1, 12)), k=rng.choice([5, 50, 300])))
         ids = library.encode(text, add_special_tokens=False).ids
@@ -36,6 +40,25 @@ def test_joined_leaves_equal_the_whole_text(vocabulary):
         assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("merges, ids, by_rank", [("ab bc abc", "ab bc abc", True), ("ab bc", "bc ab", False), ("bc ab abc", "bc ab abc", False)])
+def test_ranks_stand_for_merges_only_where_they_give_the_same(vocabulary, merges, ids, by_rank):
+    """Made-up vocabularies: one in order, one with other ids, and one that can't make "abc" from its letters."""
+    with open(vocabulary, encoding="utf-8") as file:
+        parts = json.load(file)
+    letters = [name for name in parts["model"]["vocab"] if len(name) == 1]
+    parts["model"] |= {"vocab": {name: i for i, name in enumerate([*letters, *ids.split()])}, "merges": [f"{m[:-1]} {m[-1]}" for m in merges.split()]}
+    parts["added_tokens"] = []
+    codec, library = Codec(json.dumps(parts)), Tokenizer.from_str(json.dumps(parts))
+    assert bool(codec.ranked) == by_rank
+    for text in ("abc", "abcabc ab", "bcabc", "é abc"):
+        assert next(codec.encode([text])).tolist() == library.encode(text).ids
+
+
+def test_white_space_of_any_length_is_encoded(vocabulary):
+    library, text = Tokenizer.from_file(vocabulary), " " * 1_100_000 + "a"
+    assert next(Codec(library.to_str()).encode([text])).tolist() == library.encode(text).ids
+
+
 def test_encoded_tables_decode_to_their_texts(spark, vocabulary):
     texts = [None, "", "short", "short", "a" * 5000, "no split " * 900, "é漢" * 2000, "é漢" * 2000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "_key int, text string, ids string")
